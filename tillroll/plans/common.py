@@ -1,0 +1,42 @@
+"""Helpers shared by the jobs: scratch locations and materialisation."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    Jobs that materialise intermediate results write there, so the folder must
+    be on storage every executor can reach. It is never chosen here.
+    """
+    found = spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir to a folder on shared storage"
+    )
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh folder name under the checkpoint folder for one run's tables."""
+    return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Cuts the lineage, so later passes (quantile brackets, counts, the final
+    write) read the stored rows instead of recomputing them, and a lost
+    executor does not force a rerun from the raw input.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
