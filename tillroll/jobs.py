@@ -571,7 +571,8 @@ def restore_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_paths(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
     root = scratch_path(spark, "stream-ingest")
     return ingest.IngestPaths(
-        source=table_path(data_dir, SALES),
+        source=data_dir,
+        pattern=f"{SALES}.parquet",
         sale_table=os.path.join(root, "sale"),
         quarantine_table=os.path.join(root, "quarantine"),
         checkpoints=os.path.join(root, "checkpoints"),

@@ -23,8 +23,16 @@ CAMPAIGN = "campaign"
 TABLES = (CUSTOMER, PRODUCT, STORE, CAMPAIGN, SALE)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "STRING": T.StringType(), "DATE": T.DateType()}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Schema from ``"name TYPE, name TYPE"`` with the four types the warehouse uses."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Star schema; the first column of each table is its primary key.
