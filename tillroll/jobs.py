@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,21 +81,37 @@ def build(spark: SparkSession, data_dir: str) -> Build:
             return _BUILDS[key]
         root = scratch_path(spark, "tillroll-build")
         paths = {n: os.path.join(root, "prepared", n) for n in ("customers", "products", "sales")}
-        customer_plan.prepare_customers_frame(feed(spark, data_dir, CUSTOMERS, snake_case=True), keep_order=True).write.mode(
-            "overwrite"
-        ).parquet(paths["customers"])
-        product_plan.prepare_products_frame(feed(spark, data_dir, PRODUCTS, snake_case=True), keep_order=True).write.mode(
-            "overwrite"
-        ).parquet(paths["products"])
-        run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
-        prepared = run.prepared
-        if prepared.isEmpty():
-            raise ValueError("sales preparation left no rows; nothing written")
-        prepared.write.mode("overwrite").parquet(paths["sales"])
         quarantine = os.path.join(root, "quarantine", "sales")
-        run.quarantine.write.mode("overwrite").parquet(quarantine)
         audit = os.path.join(root, "audit", "sales")
-        run.audit.write.mode("overwrite").parquet(audit)
+
+        def customers() -> None:
+            raw = feed(spark, data_dir, CUSTOMERS, snake_case=True)
+            customer_plan.prepare_customers_frame(raw, keep_order=True).write.mode("overwrite").parquet(
+                paths["customers"]
+            )
+
+        def products() -> None:
+            raw = feed(spark, data_dir, PRODUCTS, snake_case=True)
+            product_plan.prepare_products_frame(raw, keep_order=True).write.mode("overwrite").parquet(
+                paths["products"]
+            )
+
+        def sales() -> DataFrame:
+            run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
+            prepared = run.prepared
+            if prepared.isEmpty():
+                raise ValueError("sales preparation left no rows; nothing written")
+            prepared.write.mode("overwrite").parquet(paths["sales"])
+            run.quarantine.write.mode("overwrite").parquet(quarantine)
+            run.audit.write.mode("overwrite").parquet(audit)
+            return run.staged
+
+        # The three feeds are independent: prepare them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [pool.submit(customers), pool.submit(products), pool.submit(sales)]
+            staged = futures[2].result()
+            for f in futures[:2]:
+                f.result()
         wh = Warehouse(spark, os.path.join(root, "warehouse"))
         warehouse_load.load_star_warehouse(
             wh,
@@ -108,7 +125,7 @@ def build(spark: SparkSession, data_dir: str) -> Build:
             name: read_parquet_table(spark, table_path(data_dir, name), SCHEMAS[name]).count()
             for name in (CUSTOMERS, PRODUCTS, SALES)
         }
-        b = Build(root, paths["customers"], paths["products"], paths["sales"], quarantine, audit, run.staged, wh, raw_counts)
+        b = Build(root, paths["customers"], paths["products"], paths["sales"], quarantine, audit, staged, wh, raw_counts)
         _BUILDS[key] = b
         return b
 

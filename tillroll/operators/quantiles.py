@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import attach_small_table
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_BRACKET_ROWS = 100_000
+DEFAULT_MAX_BRACKET_ROWS = 1_000_000
 HISTOGRAM_BINS = 1024
+LOCAL_TABLE_ROWS = 10_000
 _GROUP = "_qgrp"
 
 
@@ -66,8 +67,18 @@ def quantile_target(q: float) -> RankTarget:
     return RankTarget(hint=float(q), kind="quantile", param=float(q))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _store(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate table.
+
+    Up to ``LOCAL_TABLE_ROWS`` rows it becomes a local relation (no later job
+    reads it again); larger tables are written under the checkpoint folder.
+    """
+    rows = df.limit(LOCAL_TABLE_ROWS + 1).collect()
+    if len(rows) <= LOCAL_TABLE_ROWS:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    from tillroll.plans.common import materialize
+
+    return materialize(df, "quantile-brackets")
 
 
 def _prepare(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -87,6 +98,31 @@ def _prepare(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, l
     return data, [_GROUP]
 
 
+def _targets_long(stats: DataFrame, keys: list[str], targets: Sequence[RankTarget]) -> DataFrame:
+    """One row per (group, target): the ranks to read and the interpolation weight."""
+    parts = []
+    for i, t in enumerate(targets):
+        pos = t.position(F.col("_n"))
+        pos = F.least(F.greatest(pos, F.lit(0.0)), (F.col("_n") - 1).cast("double"))
+        rlo = F.floor(pos).cast("bigint")
+        parts.append(
+            stats.select(
+                *keys,
+                F.lit(i).alias("_t"),
+                F.col("_n"),
+                rlo.alias("_rlo"),
+                F.least(rlo + 1, F.col("_n") - 1).alias("_rhi"),
+                (pos - rlo.cast("double")).alias("_frac"),
+                F.col("_mn"),
+                F.col("_mx"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def order_statistics(
     df: DataFrame,
     value: str,
@@ -105,92 +141,53 @@ def order_statistics(
     if not targets:
         raise ValueError("no targets given")
     data, keys = _prepare(df, value, by)
-    n_targets = len(targets)
-    margin = 3.0 / accuracy
-    probs: list[float] = []
-    for t in targets:
-        probs += [max(0.0, t.hint - margin), min(1.0, t.hint + margin)]
 
-    # Pass 1: count, range and approximate bracket ends per group.
-    stats = data.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.min("_x").alias("_mn"),
-        F.max("_x").alias("_mx"),
-        F.percentile_approx("_x", probs, accuracy).alias("_ap"),
+    # Pass 1: size and range of every group.
+    stats = _store(
+        data.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     )
-    small = F.col("_n") <= F.lit(max_bracket_rows)
-    wide = [F.col(k) for k in keys] + [F.col("_n"), F.col("_mn"), F.col("_mx")]
-    for i, t in enumerate(targets):
-        pos = t.position(F.col("_n"))
-        pos = F.least(F.greatest(pos, F.lit(0.0)), (F.col("_n") - 1).cast("double"))
-        rlo = F.floor(pos).cast("bigint")
-        wide += [
-            rlo.alias(f"_rlo{i}"),
-            F.least(rlo + 1, F.col("_n") - 1).alias(f"_rhi{i}"),
-            (pos - rlo.cast("double")).alias(f"_frac{i}"),
-            F.when(small, F.col("_mn")).otherwise(F.col("_ap")[2 * i]).alias(f"_lo{i}"),
-            F.when(small, F.col("_mx")).otherwise(F.col("_ap")[2 * i + 1]).alias(f"_hi{i}"),
-        ]
-    brackets_wide = _checkpoint(stats.select(*wide))
-
-    # Pass 2: exact counts below and inside each approximate bracket.
-    joined = attach_small_table(data, brackets_wide, keys)
-    aggs = []
-    for i in range(n_targets):
-        aggs += [
-            F.sum(F.when(F.col("_x") < F.col(f"_lo{i}"), 1).otherwise(0)).alias(f"_below{i}"),
-            F.sum(
-                F.when(F.col("_x").between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), 1).otherwise(0)
-            ).alias(f"_inside{i}"),
-        ]
-    counts = joined.groupBy(*keys).agg(*aggs)
-    with_counts = brackets_wide.join(counts, keys, "left")
-
-    long_parts = []
-    for i in range(n_targets):
-        below = F.coalesce(F.col(f"_below{i}"), F.lit(0)).cast("bigint")
-        inside = F.coalesce(F.col(f"_inside{i}"), F.lit(0)).cast("bigint")
-        rlo, rhi = F.col(f"_rlo{i}"), F.col(f"_rhi{i}")
-        ok = (below <= rlo) & (rhi < below + inside)
-        long_parts.append(
-            with_counts.select(
-                *[F.col(k) for k in keys],
-                F.lit(i).alias("_t"),
-                F.col("_n"),
-                rlo.alias("_rlo"),
-                rhi.alias("_rhi"),
-                F.col(f"_frac{i}").alias("_frac"),
-                F.when(ok, F.col(f"_lo{i}")).otherwise(F.col("_mn")).alias("_lo"),
-                F.when(ok, F.col(f"_hi{i}")).otherwise(F.col("_mx")).alias("_hi"),
-                F.when(ok, below).otherwise(F.lit(0).cast("bigint")).alias("_below"),
-                F.when(ok, inside).otherwise(F.col("_n")).alias("_inside"),
-            )
-        )
-    brackets = long_parts[0]
-    for part in long_parts[1:]:
-        brackets = brackets.unionByName(part)
-    brackets = _checkpoint(brackets)
-
-    # Pass 3 (only for very large groups): histogram narrowing.
-    def open_brackets(b: DataFrame) -> Column:
-        return (F.col("_inside") > F.lit(max_bracket_rows)) & (F.col("_lo") < F.col("_hi"))
-
-    for _ in range(max_rounds):
-        if brackets.where(open_brackets(brackets)).isEmpty():
-            break
-        brackets = _checkpoint(_narrow(data, brackets, keys, open_brackets(brackets)))
-
-    # Pass 4: rank the rows left inside each bracket.
-    resolved = brackets.where(F.col("_lo") == F.col("_hi")).select(
-        *keys, "_t", "_n", F.col("_lo").alias("value")
+    wanted = _targets_long(stats, keys, targets)
+    full_range = wanted.select(
+        *keys,
+        "_t",
+        "_n",
+        "_rlo",
+        "_rhi",
+        "_frac",
+        F.col("_mn").alias("_lo"),
+        F.col("_mx").alias("_hi"),
+        F.lit(0).cast("bigint").alias("_below"),
+        F.col("_n").cast("bigint").alias("_inside"),
     )
+    large = stats.where(F.col("_n") > F.lit(max_bracket_rows))
+    if large.isEmpty():
+        brackets = _store(full_range)
+    else:
+        brackets = _approximate_brackets(data, keys, targets, wanted, full_range, large, accuracy, max_bracket_rows)
+
+        def is_open(b: DataFrame) -> Column:
+            return (F.col("_inside") > F.lit(max_bracket_rows)) & (F.col("_lo") < F.col("_hi"))
+
+        for _ in range(max_rounds):
+            if brackets.where(is_open(brackets)).isEmpty():
+                break
+            brackets = _store(_narrow(data, brackets, keys, is_open(brackets)))
+
+    # Final pass: rank the rows of each distinct bracket once and read the
+    # target ranks. A bracket holding one distinct value needs no ranking.
+    resolved = brackets.where(F.col("_lo") == F.col("_hi")).select(*keys, "_t", "_n", F.col("_lo").alias("value"))
     pending = brackets.where(F.col("_lo") < F.col("_hi"))
-    inside = attach_small_table(data, pending, keys, condition=F.col("_x").between(F.col("_lo"), F.col("_hi")))
-    w = Window.partitionBy(*keys, "_t").orderBy("_x")
-    ranked = inside.withColumn("_rank", F.col("_below") + F.row_number().over(w) - 1).where(
+    distinct_brackets = pending.select(*keys, "_lo", "_hi", "_below").distinct()
+    inside = attach_small_table(
+        data, distinct_brackets, keys, condition=F.col("_x").between(F.col("_lo"), F.col("_hi"))
+    )
+    w = Window.partitionBy(*keys, "_lo", "_hi").orderBy("_x")
+    ranked = inside.select(*keys, "_lo", "_hi", "_x", (F.col("_below") + F.row_number().over(w) - 1).alias("_rank"))
+    needed = pending.select(*keys, "_lo", "_hi", "_t", "_n", "_rlo", "_rhi", "_frac")
+    hits = ranked.join(needed, [*keys, "_lo", "_hi"]).where(
         (F.col("_rank") == F.col("_rlo")) | (F.col("_rank") == F.col("_rhi"))
     )
-    picked = ranked.groupBy(*keys, "_t", "_n", "_frac").agg(
+    picked = hits.groupBy(*keys, "_t", "_n", "_frac").agg(
         F.max(F.when(F.col("_rank") == F.col("_rlo"), F.col("_x"))).alias("_vlo"),
         F.max(F.when(F.col("_rank") == F.col("_rhi"), F.col("_x"))).alias("_vhi"),
     )
@@ -205,6 +202,83 @@ def order_statistics(
     return out.select(*group_cols, "_t", "n", "value")
 
 
+def _approximate_brackets(
+    data: DataFrame,
+    keys: list[str],
+    targets: Sequence[RankTarget],
+    wanted: DataFrame,
+    full_range: DataFrame,
+    large: DataFrame,
+    accuracy: int,
+    max_bracket_rows: int,
+) -> DataFrame:
+    """Brackets for the large groups from approximate quantiles, checked by an
+    exact count; small groups keep their whole range."""
+    margin = 3.0 / accuracy
+    probs: list[float] = []
+    for t in targets:
+        probs += [max(0.0, t.hint - margin), min(1.0, t.hint + margin)]
+    big = attach_small_table(data, large.select(*keys), keys)
+    approx = _store(big.groupBy(*keys).agg(F.percentile_approx("_x", probs, accuracy).alias("_ap")))
+    idx = (F.col("_t") * 2 + 1).cast("int")
+    candidate = wanted.join(approx, keys).select(
+        *keys,
+        "_t",
+        "_n",
+        "_rlo",
+        "_rhi",
+        "_frac",
+        "_mn",
+        "_mx",
+        F.element_at("_ap", idx).alias("_lo"),
+        F.element_at("_ap", idx + 1).alias("_hi"),
+    )
+    candidate = _store(candidate)
+    # Exact counts below and inside each candidate bracket, one pass.
+    n_targets = len(targets)
+    wide = candidate.groupBy(*keys).pivot("_t", list(range(n_targets))).agg(
+        F.first("_lo").alias("lo"), F.first("_hi").alias("hi")
+    )
+    joined = attach_small_table(big, wide, keys)
+    aggs = []
+    for i in range(n_targets):
+        lo, hi = F.col(f"{i}_lo"), F.col(f"{i}_hi")
+        aggs += [
+            F.sum(F.when(F.col("_x") < lo, 1).otherwise(0)).alias(f"_below{i}"),
+            F.sum(F.when(F.col("_x").between(lo, hi), 1).otherwise(0)).alias(f"_inside{i}"),
+        ]
+    counts = joined.groupBy(*keys).agg(*aggs)
+    stacked = counts.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_t"), F.col(f"_below{i}").alias("_cb"), F.col(f"_inside{i}").alias("_ci"))
+                    for i in range(n_targets)
+                ]
+            )
+        ).alias("_c"),
+    ).select(*keys, "_c._t", "_c._cb", "_c._ci")
+    checked = candidate.join(stacked, [*keys, "_t"], "left")
+    below = F.coalesce(F.col("_cb"), F.lit(0)).cast("bigint")
+    inside = F.coalesce(F.col("_ci"), F.lit(0)).cast("bigint")
+    ok = (below <= F.col("_rlo")) & (F.col("_rhi") < below + inside)
+    large_brackets = checked.select(
+        *keys,
+        "_t",
+        "_n",
+        "_rlo",
+        "_rhi",
+        "_frac",
+        F.when(ok, F.col("_lo")).otherwise(F.col("_mn")).alias("_lo"),
+        F.when(ok, F.col("_hi")).otherwise(F.col("_mx")).alias("_hi"),
+        F.when(ok, below).otherwise(F.lit(0).cast("bigint")).alias("_below"),
+        F.when(ok, inside).otherwise(F.col("_n").cast("bigint")).alias("_inside"),
+    )
+    small_brackets = full_range.join(large.select(*keys), keys, "left_anti")
+    return _store(small_brackets.unionByName(large_brackets))
+
+
 def _narrow(data: DataFrame, brackets: DataFrame, keys: list[str], is_open: Column) -> DataFrame:
     """One histogram round: shrink every open bracket to the bins holding its ranks."""
     active = brackets.where(is_open)

@@ -31,12 +31,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from it.
 
     Cuts the lineage, so later passes (quantile brackets, counts, the final
     write) read the stored rows instead of recomputing them, and a lost
-    executor does not force a rerun from the raw input.
+    executor does not force a rerun from the raw input. Parquet keeps column
+    statistics and lets each later pass read only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

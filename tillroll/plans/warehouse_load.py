@@ -23,7 +23,7 @@ from tillroll.operators.columns import drop_if_present, rename_columns, select_i
 from tillroll.operators.dedup import dedup_keep_first, duplicate_count
 from tillroll.operators.synth import randomize_dates
 from tillroll.plans.common import materialize
-from tillroll.sources.feeds import ORDER, order_column
+from tillroll.sources.feeds import ORDER, with_file_order
 from tillroll.sources.warehouse import (
     CAMPAIGN,
     CUSTOMER,
@@ -44,7 +44,7 @@ def with_order(df: DataFrame) -> DataFrame:
     """``df`` with ``_ord``: kept if present, else its own file order."""
     if ORDER in df.columns:
         return df
-    return df.select(*[F.col(f"`{c}`") for c in df.columns], order_column())
+    return with_file_order(df)
 
 
 def sale_fact(prepared_sales: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Raw retail feeds and reference dimensions.
 
-Each feed is read with its declared schema. A hidden order column ``_ord`` =
-(file name, row position within the file) records file order, which decides
-which copy of a repeated key is "first". For Parquet the row position comes from
-the scan's ``_metadata.row_index``; it is stable under any split of the files.
+Each feed is read with its declared schema. A hidden order column ``_ord``
+records file order, which decides which copy of a repeated key is "first": the
+rank of the file's name among the table's files, shifted left by 40 bits, plus
+the row's position in its file (the scan's ``_metadata.row_index``, stable
+under any split of the files). A single BIGINT keeps keep-first windows and
+``min(_ord)`` aggregates on Spark's hash-based, code-generated paths.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +94,39 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+ROW_BITS = 40
+# Beyond this many files the name-to-rank lookup is a broadcast join rather
+# than a literal map in the plan.
+LITERAL_RANK_FILES = 1000
+
+
+def file_names(df: DataFrame) -> list[str]:
+    """Sorted names of the files behind a file-scan DataFrame."""
+    return sorted({unquote(os.path.basename(urlparse(f).path)) for f in df.inputFiles()})
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """``df`` (a Parquet scan) with ``_ord`` = file rank << 40 | row position."""
+    names = file_names(df)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    row = F.col("_metadata.row_index")
+    if len(names) <= 1:
+        return df.select(*cols, row.cast("bigint").alias(ORDER))
+    if len(names) <= LITERAL_RANK_FILES:
+        pairs = []
+        for i, n in enumerate(names):
+            pairs += [F.lit(n), F.lit(i)]
+        rank = F.element_at(F.create_map(*pairs), F.col("_metadata.file_name"))
+        return df.select(*cols, (F.shiftleft(rank.cast("bigint"), ROW_BITS) + row).alias(ORDER))
+    ranks = df.sparkSession.createDataFrame(list(enumerate(names)), "_rank bigint, _file string")
+    tagged = df.select(*cols, F.col("_metadata.file_name").alias("_file"), row.alias("_row"))
+    joined = tagged.join(F.broadcast(ranks), "_file")
+    return joined.select(*cols, (F.shiftleft(F.col("_rank"), ROW_BITS) + F.col("_row")).alias(ORDER))
+
+
 def order_column() -> "F.Column":
-    """(file name, row position) of each Parquet row, as a sortable struct."""
-    return F.struct(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    ).alias(ORDER)
+    """Row position of a single-file scan (use ``with_file_order`` for tables)."""
+    return F.col("_metadata.row_index").cast("bigint").alias(ORDER)
 
 
 def read_parquet_table(
@@ -108,7 +138,7 @@ def read_parquet_table(
         reader = reader.schema(schema)
     df = reader.parquet(path)
     if with_order:
-        df = df.select(*[F.col(f"`{c}`") for c in df.columns], order_column())
+        df = with_file_order(df)
     return df
 
 
