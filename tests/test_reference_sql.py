@@ -11,7 +11,7 @@ from tillroll.plans.reference_sql import REFERENCE_SQL
 NAMES = sorted(REFERENCE_SQL)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)

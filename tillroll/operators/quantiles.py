@@ -14,7 +14,11 @@ value at a rank is found by narrowing a bracket around it:
    inside it (equal-width bins with exact counts) narrows it. A bracket holding
    one distinct value is resolved at once, however many rows repeat it.
 4. The few rows left in each bracket are ranked with a window partitioned by
-   (group, target), so no task ever sorts more than ``max_bracket_rows`` rows.
+   bracket, so no task ever sorts more than ``max_bracket_rows`` rows.
+
+When every group holds at most ``max_bracket_rows`` values (checked by a first
+count pass), Spark's exact ``percentile`` aggregate is bounded too and answers
+plain quantiles in one pass.
 
 Quantiles interpolate linearly at zero-based position ``q * (n - 1)`` of the
 sorted values, the definition used by NumPy, pandas and DuckDB's
@@ -160,7 +164,16 @@ def order_statistics(
         F.col("_n").cast("bigint").alias("_inside"),
     )
     large = stats.where(F.col("_n") > F.lit(max_bracket_rows))
-    if large.isEmpty():
+    group_cols = [F.col(f"{_GROUP}.`{b}`").alias(b) for b in by]
+    small_everywhere = large.isEmpty()
+    if small_everywhere and all(t.kind == "quantile" for t in targets):
+        # Every group holds at most max_bracket_rows values, so Spark's exact
+        # percentile (one value map per group) stays bounded: one aggregate.
+        qs = F.array(*[F.lit(t.param) for t in targets])
+        agg = data.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile("_x", qs).alias("_v"))
+        exploded = agg.select(*keys, "n", F.posexplode("_v").alias("_t", "value"))
+        return exploded.select(*group_cols, "_t", "n", "value")
+    if small_everywhere:
         brackets = _store(full_range)
     else:
         brackets = _approximate_brackets(data, keys, targets, wanted, full_range, large, accuracy, max_bracket_rows)
@@ -198,7 +211,6 @@ def order_statistics(
         (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"),
     )
     out = resolved.unionByName(interpolated).withColumnRenamed("_n", "n")
-    group_cols = [F.col(f"{_GROUP}.`{b}`").alias(b) for b in by]
     return out.select(*group_cols, "_t", "n", "value")
 
 

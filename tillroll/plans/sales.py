@@ -17,9 +17,9 @@ Rules, in order (a row leaves at the first rule it fails):
    or GiftCard; other rows go (``unknown_payment_method``).
 8. ``campaign_id`` becomes a whole number.
 
-One aggregate over the nine stored columns does the duplicate removal: it
-combines on the map side and keeps, per distinct row, its copy count and the
-file position of its first copy. Every later rule runs on that aggregate, which
+One aggregate over the nine stored columns does the duplicate removal and
+keeps, per distinct row, its copy count and the file position of its first
+copy. Every later rule runs on that aggregate, which
 is materialised once; the quantile passes, the prepared rows, the quarantine
 and the audit counts are all read from it, so the raw feed is scanned once.
 """
@@ -192,8 +192,13 @@ class SalesPreparation:
 def run_sales_preparation(raw: DataFrame) -> SalesPreparation:
     """Apply the rules to a raw sales feed read with snake_case names, stored
     values (missing tokens not yet nulled) and ``_ord``."""
-    stored = raw.groupBy(*SNAKE_COLUMNS).agg(
-        F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER)
+    # Identical rows are rare, so a map-side partial aggregate would not shrink
+    # the shuffle; hash-partition on the whole row and aggregate once instead.
+    parts = raw.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    stored = (
+        raw.repartition(int(parts), *SNAKE_COLUMNS)
+        .groupBy(*SNAKE_COLUMNS)
+        .agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
     )
     flagged = materialize(row_rules(stored))
     reaches_6 = ~F.col("_missing") & F.col("_discount_ok")

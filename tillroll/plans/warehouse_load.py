@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_iso_date
 from tillroll.operators.checks import KeyViolation, primary_key_violations
 from tillroll.operators.columns import drop_if_present, rename_columns, select_if_present
-from tillroll.operators.dedup import dedup_keep_first, duplicate_count
+from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
 from tillroll.plans.common import materialize
 from tillroll.sources.feeds import ORDER, with_file_order
@@ -126,23 +126,23 @@ def load_star_warehouse(
 ) -> DataFrame:
     """Load the star warehouse and return the sale fact as written.
 
-    Creates absent tables, reports repeated customer ids, checks every primary
-    key of the five tables before any write (raising ``KeyViolation`` and
+    Creates absent tables, checks every primary key of the five tables before
+    any write (repeated customer ids are reported from that check) (raising ``KeyViolation`` and
     writing nothing on failure) and overwrites each table. ``stop_after`` ends
     the load right after writing the named table, to exercise restarts.
     """
     warehouse.create_tables()
-    repeats = duplicate_count(prepared_customers, "customer_id")
-    if repeats:
-        log.warning("prepared customers repeat %d customer ids", repeats)
     star = build_star(
         prepared_customers, prepared_products, prepared_sales, stores, campaigns, randomize_sale_dates_seed
     )
     star.sale = materialize(star.sale)
     tables = star.as_dict()
-    bad = key_violations(tables)
-    if not bad.isEmpty():
-        sample = [r.asDict() for r in bad.limit(20).collect()]
+    bad = key_violations(tables).limit(1000).collect()
+    repeated_customers = [r["key_value"] for r in bad if r["table_name"] == CUSTOMER]
+    if repeated_customers:
+        log.warning("repeated customer ids before loading: %s", repeated_customers[:20])
+    if bad:
+        sample = [r.asDict() for r in bad[:20]]
         raise KeyViolation(f"primary key violations, nothing written: {sample}")
     for name in TABLES:
         warehouse.overwrite(name, tables[name])
