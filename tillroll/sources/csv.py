@@ -25,10 +25,16 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading: an unquoted empty field is NULL and a quoted ``""`` is the empty
+# string. The reader compares every parsed value with ``nullValue``, so it is
+# set to a control character that the writer never produces; the parser itself
+# reports unquoted empty fields with that same value.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
