@@ -220,3 +220,26 @@ def test_lenient_scan(spark, scratch):
         fh.write(b"not parquet at all")  # made-up corrupt file for the test
     bad = csv_io.scan_lenient(spark, junk, SCHEMAS[CUSTOMERS])
     assert bad.count() == 0 and bad.columns == [f.name for f in SCHEMAS[CUSTOMERS].fields]
+
+
+def _title_runs_reference(s):
+    out, prev_letter = [], False
+    for ch in s:
+        if ch.isalpha():
+            out.append(ch.lower() if prev_letter else ch.upper())
+            prev_letter = True
+        else:
+            out.append(ch)
+            prev_letter = False
+    return "".join(out)
+
+
+def test_title_case_matches_reference_on_random_text(spark):
+    import random
+
+    rnd = random.Random(11)
+    alphabet = list("abcXYZ") + ["é", "Ø", "ü", "Å"] + list("09 -'.,\t") + ["\u0001", " "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(title_case_runs(F.col("s"))).collect()]
+    assert got == [_title_runs_reference(t) for t in texts]

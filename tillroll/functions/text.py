@@ -28,16 +28,22 @@ def normalize_case(c: Column, case: str = "lower") -> Column:
     return t
 
 
+# Control character used to mark where a letter run may start; it is not a
+# letter, so case mapping leaves it alone.
+_RUN_MARK = "\u0001"
+
+
 def title_case_runs(c: Column) -> Column:
     """Capitalise every maximal run of letters: first letter upper, rest lower.
 
     Non-letters are kept and split runs, so ``south-west`` gives ``South-West``,
     ``o'neil`` gives ``O'Neil`` and ``3rd ave`` gives ``3Rd Ave``. Spark's
-    ``initcap`` alone only starts words after spaces, so the text is cut into
-    letter and non-letter runs, each run is capitalised and the runs are joined.
+    ``initcap`` starts words only after spaces, so a marker and a space are put
+    after every non-letter, ``initcap`` runs, and the marker-space pairs are
+    removed again. All three steps are code-generated string expressions.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1" + _RUN_MARK + " ")
+    return F.regexp_replace(F.initcap(spaced), _RUN_MARK + " ", "")
 
 
 def lookup(c: Column, mapping: Mapping[str, str]) -> Column:

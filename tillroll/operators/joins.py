@@ -159,3 +159,16 @@ def lookup_join(
         if field.name != key:
             nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
     return joined.unionByName(nulls.select(*joined.columns))
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner join of a fact to one dimension: NULL or unknown keys drop out."""
+    return lookup_join(fact, dim, key, "inner")
+
+
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Inner joins of a fact to several dimensions, one key each."""
+    out = fact
+    for dim, key in dims:
+        out = join_dimension(out, dim, key)
+    return out

@@ -140,6 +140,18 @@ def default_invalid_dates(
     return df.withColumn(column, F.when(parse_date(c, formats).isNull(), F.lit(fixed_date)).otherwise(c))
 
 
+def parse_date_column(
+    df: DataFrame,
+    column: str,
+    new_column: str | None = "parsed_date",
+    formats: Sequence[str] = DEFAULT_FALLBACK_FORMATS,
+) -> DataFrame:
+    """Parse ``column`` into a DATE in ``new_column`` (or in place when None);
+    unreadable values become NULL."""
+    require_columns(df, [column])
+    return df.withColumn(new_column or column, parse_date(col(column), formats))
+
+
 def cast_column(df: DataFrame, column: str, data_type: str) -> DataFrame:
     """Strict cast: bad values raise (ANSI), a float to an integer truncates."""
     require_columns(df, [column])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import truncate_toward_zero
-from tillroll.functions.text import lookup, normalize_case, title_case_runs, trim_space
+from tillroll.functions.text import title_case_runs, trim_space
+from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.repairs import fill_constant
@@ -45,14 +46,14 @@ def prepare_customers_frame(raw: DataFrame, keep_order: bool = False) -> DataFra
     filled = filled.withColumn("loyalty_points", F.col("loyalty_points").cast("double"))
     staged = materialize(filled)
     capped, _ = quantile_cap(staged, "loyalty_points", POINTS_QUANTILE, 0.0)
-    style = F.coalesce(lookup(normalize_case(F.col("engagement_style")), ENGAGEMENT_STYLES), F.lit(UNKNOWN_STYLE))
-    out = capped.select(
+    styled = map_categories(capped, "engagement_style", ENGAGEMENT_STYLES, UNKNOWN_STYLE)
+    out = styled.select(
         F.col("customer_id"),
         F.col("name"),
         F.col("region"),
         F.col("join_date"),
         truncate_toward_zero(F.col("loyalty_points")).cast("bigint").alias("loyalty_points"),
-        style.alias("engagement_style"),
+        F.col("engagement_style"),
         F.col(ORDER),
     )
     return out if keep_order else out.drop(ORDER)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import truncate_toward_zero
-from tillroll.functions.text import lookup, normalize_case, title_case_runs, trim_space
+from tillroll.functions.text import title_case_runs, trim_space
+from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.repairs import fill_constant, replace_infinite
@@ -41,14 +42,14 @@ def prepare_products_frame(raw: DataFrame, keep_order: bool = False) -> DataFram
     whole = repaired.withColumn("stock_level", truncate_toward_zero(F.col("stock_level").cast("double")))
     staged = materialize(whole)
     capped, _ = quantile_cap(staged, "stock_level", STOCK_QUANTILE, 0.0)
-    tier = F.coalesce(lookup(normalize_case(F.col("supplier_tier")), SUPPLIER_TIERS), F.lit(DEFAULT_TIER))
-    out = capped.select(
+    tiered = map_categories(capped, "supplier_tier", SUPPLIER_TIERS, DEFAULT_TIER)
+    out = tiered.select(
         "product_id",
         "product_name",
         "category",
         F.col("unit_price").cast("double").alias("unit_price"),
         F.col("stock_level").cast("bigint").alias("stock_level"),
-        tier.alias("supplier_tier"),
+        F.col("supplier_tier"),
         ORDER,
     )
     return out if keep_order else out.drop(ORDER)

@@ -35,6 +35,7 @@ from tillroll.functions.dates import DEFAULT_FALLBACK_FORMATS, parse_date
 from tillroll.functions.missing import is_missing
 from tillroll.functions.numbers import plain_decimal
 from tillroll.functions.text import lookup
+from tillroll.operators.categories import without_spaces_lower
 from tillroll.operators.filters import quantile_cap
 from tillroll.plans.common import materialize
 from tillroll.sources.feeds import ORDER, SALES, SCHEMAS, read_feed
@@ -80,7 +81,7 @@ AUDIT_STEPS = [
 
 def payment_label(c: Column) -> Column:
     """Standard payment label, or NULL for a method that is not accepted."""
-    return lookup(F.lower(F.replace(c, F.lit(" "), F.lit(""))), PAYMENT_METHODS)
+    return lookup(without_spaces_lower(c), PAYMENT_METHODS)
 
 
 def sale_date(c: Column) -> Column:

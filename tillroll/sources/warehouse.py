@@ -122,6 +122,12 @@ class Warehouse:
         self.schemas[table] = schema
         conform(df, schema).write.mode("overwrite").parquet(self.path(table))
 
+    def seed(self, table: str, rows: list[tuple]) -> DataFrame:
+        """Replace ``table`` with literal rows, e.g. a fixed list of stores."""
+        df = self.spark.createDataFrame(rows, self.schemas[table])
+        self.overwrite(table, df)
+        return self.table(table)
+
     def truncate(self, table: str) -> None:
         self.spark.createDataFrame([], self.schemas[table]).write.mode("overwrite").parquet(self.path(table))
 
