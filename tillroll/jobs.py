@@ -378,6 +378,25 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def sales_by_store_and_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_by_store_and_payment_method(_prepared_sales(spark, data_dir, keep_order=True), _stores(spark, data_dir))
+
+
+def customer_first_purchase_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_first_purchase_cohort(_fact(spark, data_dir))
+
+
+def unparsed_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present raw sale-date spellings that cannot be read (they fall back to the
+    default date in preparation), with their row counts."""
+    from tillroll.functions.dates import parse_date
+    from tillroll.functions.missing import is_missing_text
+
+    raw = _raw(spark, data_dir, SALES, with_order=False, null_missing=False)
+    bad = raw.where(~is_missing_text(F.col("SaleDate")) & parse_date(F.col("SaleDate")).isNull())
+    return bad.groupBy(F.col("SaleDate").alias("sale_date_text")).agg(F.count("*").cast("bigint").alias("rows"))
+
+
 # ----------------------------------------------------------- sale amounts
 
 

@@ -670,6 +670,29 @@ GROUP BY transaction_id HAVING count(*) > 1 OR transaction_id IS NULL"""
 
 EXPORT_PREPARED_CSV = PREPARE_CUSTOMERS
 
+SALES_BY_STORE_AND_PAYMENT_METHOD = WITH_SALES + f"""
+, firsts AS (SELECT * FROM prepared_sales QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY pos) = 1)
+SELECT f.store_id, any_value(s.store_name) AS store_name, any_value(s.region) AS region, f.payment_method,
+       count(*) AS sales, {_cents('f.sale_amount')} AS total_sales
+FROM firsts f LEFT JOIN stores_data s ON f.store_id = s.store_id GROUP BY f.store_id, f.payment_method"""
+
+CUSTOMER_FIRST_PURCHASE_COHORT = WITH_FACT + f"""
+, per AS (
+  SELECT customer_id, min(sale_date) AS first_sale, count(*) AS n, sum(CAST(sale_amount AS DECIMAL(38,6))) AS amount
+  FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT CAST(date_trunc('month', first_sale) AS DATE) AS cohort_month, count(*) AS customers, sum(n) AS sales,
+       CAST(round(sum(amount), 2) AS DOUBLE) AS total_sales
+FROM per GROUP BY 1"""
+
+UNPARSED_SALE_DATES = f"""
+SELECT SaleDate AS sale_date_text, count(*) AS rows FROM sales_data
+WHERE NOT {_missing('SaleDate', True)}
+  AND CASE WHEN regexp_full_match(SaleDate, '{ISO_DATE_TIME}')
+           THEN try_strptime(substr(SaleDate, 1, 10), '%Y-%m-%d') END IS NULL
+  AND try_strptime(SaleDate, '%m/%d/%Y') IS NULL
+GROUP BY SaleDate"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "prepare_customers": PREPARE_CUSTOMERS,
@@ -728,4 +751,7 @@ REFERENCE_SQL: dict[str, str] = {
     "rerun_warehouse_load": RERUN_WAREHOUSE_LOAD,
     "recreate_sale_table": RECREATE_SALE_TABLE,
     "export_prepared_csv": EXPORT_PREPARED_CSV,
+    "sales_by_store_and_payment_method": SALES_BY_STORE_AND_PAYMENT_METHOD,
+    "customer_first_purchase_cohort": CUSTOMER_FIRST_PURCHASE_COHORT,
+    "unparsed_sale_dates": UNPARSED_SALE_DATES,
 }

@@ -262,3 +262,35 @@ def sales_wide_view(
         "campaign_id",
         "campaign_name",
     )
+
+
+def sales_by_store_and_payment_method(prepared_sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales and total per store and standard payment method, over the rows
+    behind the fact; unknown stores keep NULL name and region."""
+    rows = first_sale_rows(prepared_sales)
+    per = rows.groupBy("store_id", "payment_method").agg(
+        F.count("*").cast("bigint").alias("sales"), exact_sum(F.col("sale_amount")).alias("_amount")
+    )
+    joined = lookup_join(per, stores.select("store_id", "store_name", "region"), "store_id", "left")
+    return joined.select(
+        "store_id", "store_name", "region", "payment_method", "sales", cents(F.col("_amount")).alias("total_sales")
+    )
+
+
+def customer_first_purchase_cohort(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first sale: how many, their
+    sales and total over the whole fact."""
+    per_customer = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("sale_date").alias("_first"),
+            F.count("*").alias("_rows"),
+            exact_sum(F.col("sale_amount")).alias("_amount"),
+        )
+    )
+    return per_customer.groupBy(F.trunc("_first", "month").alias("cohort_month")).agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.sum("_rows").cast("bigint").alias("sales"),
+        cents(F.sum("_amount")).alias("total_sales"),
+    )
