@@ -243,3 +243,14 @@ def test_title_case_matches_reference_on_random_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(title_case_runs(F.col("s"))).collect()]
     assert got == [_title_runs_reference(t) for t in texts]
+
+
+def test_positions_within_hot_keys_match_a_window(spark):
+    from pyspark.sql import Window
+
+    # key 7 holds most rows, spread over several partitions
+    rows = [(7 if i % 4 else i % 50, (i * 7919) % 100_003) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint").repartition(6)
+    got = dedup.position_within_key(df, "k", "o")
+    expected = df.withColumn("occurrence", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("bigint"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())

@@ -42,12 +42,54 @@ def dedup_keep_first(df: DataFrame, subset: Sequence[str] | str, order_col: str)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def position_within_key(
+    df: DataFrame, subset: Sequence[str] | str, order_col: str, name: str = "occurrence"
+) -> DataFrame:
+    """Number the rows of each key from 1 in ``order_col`` order.
+
+    Ordinary keys use a window partitioned by key. Keys that may carry a large
+    share of the rows (found by a frequent-items sketch) are numbered without
+    gathering them in one task: their rows are range-partitioned and sorted
+    globally, each row gets its position within its sorted partition, and a
+    small table of per-(partition, key) starts and counts carries the position
+    across partition boundaries. ``order_col`` must be unique within a key.
+    """
+    from tillroll.operators.joins import _key_in, hot_keys
+    from tillroll.plans.common import materialize
+
+    keys = _keys(subset)
+    require_columns(df, keys + [order_col])
+    kcols = [col(k) for k in keys]
+    hot = hot_keys(df, keys)
+    w = Window.partitionBy(*kcols).orderBy(col(order_col))
+    if not hot:
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    is_hot = _key_in(keys, hot)
+    cold = df.where(~is_hot | is_hot.isNull()).withColumn(name, F.row_number().over(w).cast("bigint"))
+    # The sorted positions must not change between the passes that read them,
+    # so the sorted rows are stored once.
+    ordered = (
+        df.where(is_hot)
+        .orderBy(*kcols, col(order_col))
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    stored = materialize(ordered, "positions")
+    spans = stored.groupBy("_part", *kcols).agg(F.min("_pos").alias("_start"), F.count("*").alias("_cnt"))
+    before = Window.partitionBy(*kcols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_carry", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    numbered = stored.join(spans, ["_part", *keys]).withColumn(
+        name, (F.col("_pos") - F.col("_start") + F.col("_carry") + 1).cast("bigint")
+    )
+    return cold.unionByName(numbered.select(*df.columns, name))
+
+
 def duplicate_rows(df: DataFrame, subset: Sequence[str] | str, order_col: str | None = None) -> DataFrame:
     """Every row whose key occurs more than once, all copies included.
 
     Key counts are aggregated map-side first; only keys that repeat are joined
     back. With ``order_col`` an ``occurrence`` column numbers the copies of each
-    key in that order, starting at 1.
+    key in that order, starting at 1 (see ``position_within_key``).
     """
     keys = _keys(subset)
     require_columns(df, keys)
@@ -57,8 +99,7 @@ def duplicate_rows(df: DataFrame, subset: Sequence[str] | str, order_col: str |
     dups = df.join(repeated, keys, "left_semi")
     if order_col is None:
         return dups
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(order_col))
-    return dups.withColumn("occurrence", F.row_number().over(w).cast("bigint"))
+    return position_within_key(dups, keys, order_col)
 
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | str) -> int:
