@@ -96,31 +96,40 @@ def build(spark: SparkSession, data_dir: str) -> Build:
                 paths["products"]
             )
 
-        def sales() -> DataFrame:
+        def sales():
             run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
             prepared = run.prepared
             if prepared.isEmpty():
                 raise ValueError("sales preparation left no rows; nothing written")
             prepared.write.mode("overwrite").parquet(paths["sales"])
+            return run
+
+        def rejects(run) -> None:
             run.quarantine.write.mode("overwrite").parquet(quarantine)
             run.audit.write.mode("overwrite").parquet(audit)
-            return run.staged
 
-        # The three feeds are independent: prepare them as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        # The three feeds are independent: prepare them as concurrent Spark jobs;
+        # the quarantine and audit are written while the warehouse loads.
+        pool = ThreadPoolExecutor(max_workers=3)
+        try:
             futures = [pool.submit(customers), pool.submit(products), pool.submit(sales)]
-            staged = futures[2].result()
+            run = futures[2].result()
             for f in futures[:2]:
                 f.result()
-        wh = Warehouse(spark, os.path.join(root, "warehouse"))
-        warehouse_load.load_star_warehouse(
-            wh,
-            _read(spark, paths["customers"]),
-            _read(spark, paths["products"]),
-            _read(spark, paths["sales"]),
-            dimension(spark, data_dir, STORES),
-            dimension(spark, data_dir, CAMPAIGNS),
-        )
+            side = pool.submit(rejects, run)
+            staged = run.staged
+            wh = Warehouse(spark, os.path.join(root, "warehouse"))
+            warehouse_load.load_star_warehouse(
+                wh,
+                _read(spark, paths["customers"]),
+                _read(spark, paths["products"]),
+                _read(spark, paths["sales"]),
+                dimension(spark, data_dir, STORES),
+                dimension(spark, data_dir, CAMPAIGNS),
+            )
+            side.result()
+        finally:
+            pool.shutdown(wait=True)
         raw_counts = {
             name: read_parquet_table(spark, table_path(data_dir, name), SCHEMAS[name]).count()
             for name in (CUSTOMERS, PRODUCTS, SALES)
@@ -553,22 +562,26 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, extra rows per key and extra identical rows, from one whole-row aggregate per feed."""
+    """Rows, extra rows per key and extra identical rows per feed.
+
+    One chain per feed: whole-row counts (combined map-side), then per key the
+    rows and distinct rows it carries, then the totals.
+    """
     parts = []
     for name, df in _raw_feeds(spark, data_dir).items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("_c"))
-        per_key = distinct_rows.groupBy(KEYS[name]).agg(F.sum("_c").alias("_k"))
+        whole = df.groupBy(*df.columns).agg(F.count("*").alias("_c"))
+        per_key = whole.groupBy(KEYS[name]).agg(F.sum("_c").alias("_rows"), F.count("*").alias("_distinct"))
         totals = per_key.agg(
-            F.sum("_k").cast("bigint").alias("rows"),
+            F.sum("_rows").cast("bigint").alias("rows"),
             F.count("*").cast("bigint").alias("_keys"),
+            F.sum("_distinct").cast("bigint").alias("_distinct"),
         )
-        distinct_n = distinct_rows.agg(F.count("*").cast("bigint").alias("_distinct"))
         parts.append(
-            totals.crossJoin(distinct_n).select(
+            totals.select(
                 F.lit(name).alias("table_name"),
-                "rows",
-                (F.col("rows") - F.col("_keys")).alias("extra_key_rows"),
-                (F.col("rows") - F.col("_distinct")).alias("extra_identical_rows"),
+                F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"),
+                F.coalesce(F.col("rows") - F.col("_keys"), F.lit(0).cast("bigint")).alias("extra_key_rows"),
+                F.coalesce(F.col("rows") - F.col("_distinct"), F.lit(0).cast("bigint")).alias("extra_identical_rows"),
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
