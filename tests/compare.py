@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL."""
+"""Order-insensitive comparison of Spark results with DuckDB SQL of the expected result."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def assert_same_rows(spark_rows, spark_cols, duck_cols, duck_rows_, rel=1e-6, ab
     assert list(spark_cols) == list(duck_cols), f"columns differ: {spark_cols} vs {duck_cols}"
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     right = sorted((tuple(_norm(v) for v in r) for r in duck_rows_), key=_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs expected {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
         for j, (x, y) in enumerate(zip(a, b)):
-            assert _close(x, y, rel, abs_tol), f"row {i} column {spark_cols[j]}: spark {x!r} vs reference {y!r}\n{a}\n{b}"
+            assert _close(x, y, rel, abs_tol), f"row {i} column {spark_cols[j]}: spark {x!r} vs expected {y!r}\n{a}\n{b}"

@@ -1,4 +1,4 @@
-"""Every job with a determined answer matches its DuckDB reference SQL."""
+"""Every job with a determined answer matches the DuckDB SQL of its expected result."""
 
 import os
 
@@ -6,16 +6,16 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_rows
 from tillroll import jobs
-from tillroll.plans.reference_sql import REFERENCE_SQL
+from tillroll.plans.expected_sql import EXPECTED_SQL
 
-NAMES = sorted(REFERENCE_SQL)
+NAMES = sorted(EXPECTED_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, data_dir)
     got = df.collect()
-    cols, expected = duck_rows(REFERENCE_SQL[name], data_dir)
+    cols, expected = duck_rows(EXPECTED_SQL[name], data_dir)
     assert_same_rows(got, df.columns, cols, expected)

@@ -222,7 +222,7 @@ def test_lenient_scan(spark, scratch):
     assert bad.count() == 0 and bad.columns == [f.name for f in SCHEMAS[CUSTOMERS].fields]
 
 
-def _title_runs_reference(s):
+def _title_runs_python(s):
     out, prev_letter = [], False
     for ch in s:
         if ch.isalpha():
@@ -234,7 +234,7 @@ def _title_runs_reference(s):
     return "".join(out)
 
 
-def test_title_case_matches_reference_on_random_text(spark):
+def test_title_case_matches_python_on_random_text(spark):
     import random
 
     rnd = random.Random(11)
@@ -242,7 +242,7 @@ def test_title_case_matches_reference_on_random_text(spark):
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(title_case_runs(F.col("s"))).collect()]
-    assert got == [_title_runs_reference(t) for t in texts]
+    assert got == [_title_runs_python(t) for t in texts]
 
 
 def test_positions_within_hot_keys_match_a_window(spark):

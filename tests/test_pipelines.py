@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck_rows
 from tillroll import jobs
 from tillroll.plans import enrichment, warehouse_load
-from tillroll.plans.reference_sql import REFERENCE_SQL
+from tillroll.plans.expected_sql import EXPECTED_SQL
 from tillroll.sources.feeds import CAMPAIGNS, CUSTOMERS, SALES, STORES, dimension, table_path
 from tillroll.sources.warehouse import SALE, TABLES, Warehouse
 from tillroll.streaming import ingest
@@ -79,10 +79,10 @@ def test_stream_ingest_survives_restarts_and_replays(spark, sf, scratch):
     run()
 
     got = ingest.read_sale_table(spark, paths.sale_table)
-    cols, expected = duck_rows(REFERENCE_SQL["stream_sales_ingest"], sf)
+    cols, expected = duck_rows(EXPECTED_SQL["stream_sales_ingest"], sf)
     assert_same_rows(got.collect(), got.columns, cols, expected)
     totals = spark.read.parquet(paths.store_totals)
-    cols, expected = duck_rows(REFERENCE_SQL["stream_sales_by_store"], sf)
+    cols, expected = duck_rows(EXPECTED_SQL["stream_sales_by_store"], sf)
     assert_same_rows(totals.collect(), totals.columns, cols, expected)
     rejects = spark.read.parquet(paths.quarantine_table)
     assert rejects.where(F.col("reason").isNull()).count() == 0

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the raw tables.
+"""Expected results of the jobs, stated as DuckDB SQL over the raw tables.
 
 Each constant states, in plain SQL over views named like the raw tables
 (``customers_data``, ``products_data``, ``sales_data``, ``stores_data``,
@@ -693,8 +693,8 @@ WHERE NOT {_missing('SaleDate', True)}
   AND try_strptime(SaleDate, '%m/%d/%Y') IS NULL
 GROUP BY SaleDate"""
 
-# Job name -> reference SQL.
-REFERENCE_SQL: dict[str, str] = {
+# Job name -> SQL stating its expected result.
+EXPECTED_SQL: dict[str, str] = {
     "prepare_customers": PREPARE_CUSTOMERS,
     "prepare_products": PREPARE_PRODUCTS,
     "prepare_sales": PREPARE_SALES,

@@ -1,7 +1,7 @@
 """Star warehouse loads.
 
 ``load_star_warehouse`` builds the five tables from the prepared feeds and the
-two reference dimensions, checks every primary key before writing anything,
+two lookup dimensions, checks every primary key before writing anything,
 then overwrites each table. Because every table is replaced, not appended to,
 a rerun, or a restart after a stop between writes, leaves exactly one copy of
 each row. The sale fact is materialised once: the key check and the write

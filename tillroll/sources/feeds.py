@@ -1,4 +1,4 @@
-"""Raw retail feeds and reference dimensions.
+"""Raw retail feeds and lookup dimensions.
 
 Each feed is read with its declared schema. A hidden order column ``_ord``
 records file order, which decides which copy of a repeated key is "first": the
@@ -170,7 +170,7 @@ def read_feed(
 
 
 def read_dimension(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a clean reference dimension (stores or campaigns)."""
+    """Read a clean lookup dimension (stores or campaigns)."""
     return read_parquet_table(spark, path, SCHEMAS[name])
 
 
