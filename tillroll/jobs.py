@@ -209,9 +209,8 @@ def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = staged.where(
         ~F.col("_missing") & F.col("_discount_ok") & ~F.coalesce(F.col("_reason") == sales_plan.BAD_AMOUNT, F.lit(False))
     )
-    return reached.groupBy("payment_method").agg(
-        F.first("_payment").alias("label"), F.count("*").cast("bigint").alias("rows")
-    )
+    counts = reached.groupBy("payment_method").agg(F.count("*").cast("bigint").alias("rows"))
+    return counts.select("payment_method", sales_plan.payment_label(F.col("payment_method")).alias("label"), "rows")
 
 
 def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
