@@ -34,8 +34,13 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows+1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    An exact, distributed count: each task counts its rows and only the counts
+    meet (a Parquet scan is counted from file metadata). A ``limit(n)`` check
+    would instead funnel up to n rows per task into a single partition.
+    """
+    return df.count() <= max_rows
 
 
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
