@@ -19,11 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.missing import nulls_for_missing
 from tillroll.functions.numbers import extract_first_decimal
 from tillroll.functions.text import normalize_case
 from tillroll.operators import checks, dedup, filters, profile, repairs
-from tillroll.operators.columns import snake_case_columns
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.plans import customers as customer_plan
 from tillroll.plans import enrichment, reports
