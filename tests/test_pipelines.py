@@ -199,3 +199,46 @@ def test_approximate_jobs_within_their_error(spark, sf):
     for r in jobs.approx_distinct_customers_by_store(spark, sf).collect():
         e = exact[r["store_id"]]
         assert abs(r["customers"] - e) <= 0.05 * max(e, 1)
+
+
+@pytest.mark.parametrize(
+    "table,number,label,planted,labels",
+    [
+        ("products_data", "StockLevel", "SupplierTier", (-50.0, "Preferred ", "UnknownTier"), {"Basic", "Preferred", "Premium"}),
+        ("sales_data", "DiscountPercent", "PaymentMethod", (150.0, "Credit Card", "Bitcoin"), {"CreditCard", "PayPal", "WireTransfer", "GiftCard"}),
+    ],
+)
+def test_enrichment_of_products_and_sales(spark, sf, table, number, label, planted, labels):
+    src = table_path(sf, table)
+    raw = spark.read.parquet(src)
+    n = raw.count()
+    rows = enrichment.enrich_feed(spark, src, table, seed=5).collect()
+    assert len(rows) == n
+    assert rows[0][number] == planted[0]
+    assert rows[1][label] == planted[1] and rows[2][label] == planted[2]
+    assert set(r[label] for r in rows[3:] if r[label] is not None) == labels
+    k_num, k_lab = round(0.03 * n), round(0.02 * n)
+    assert k_num - 1 <= sum(r[number] is None for r in rows) <= k_num
+    assert k_lab - 2 <= sum(r[label] is None for r in rows) <= k_lab
+    present = [r[number] for r in rows[1:] if r[number] is not None]
+    if table == "sales_data":
+        assert all(0 <= v < 30 and round(v, 2) == v for v in present)
+    else:
+        assert all(100 <= v <= 1000 and v == int(v) for v in present)
+
+
+def test_randomize_sale_dates_query(spark, sf):
+    dated = jobs.randomize_sale_dates(spark, sf)
+    fact = jobs.load_star_warehouse(spark, sf)
+    assert dated.count() == fact.count() == dated.select("sale_id").distinct().count()
+    years = {r[0] for r in dated.select(F.year("sale_date")).distinct().collect()}
+    assert years == {2025}
+
+
+def test_load_mapped_tables_follows_its_rules(spark, sf):
+    summary = {r["table_name"]: r for r in jobs.load_mapped_tables(spark, sf).collect()}
+    b = jobs.build(spark, sf)
+    assert summary["sales"]["columns"].startswith("sale_id, date, customer_id")
+    assert "sales_amount" in summary["sales"]["columns"] and "_ord" not in summary["sales"]["columns"]
+    assert summary["sales"]["row_count"] == spark.read.parquet(b.sales).count()
+    assert summary["customers"]["row_count"] == spark.read.parquet(b.customers).count()
