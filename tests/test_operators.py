@@ -13,6 +13,7 @@ from tillroll.functions.text import normalize_case, title_case_runs, trim_space
 from tillroll.operators import checks, columns, dedup, filters, profile, repairs
 from tillroll.sources import csv as csv_io
 
+# made-up people for the test
 PEOPLE = [(" Alice ", 25.0, 90), ("Bob", 30.0, 85), ("Alice ", 25.0, 90), (None, None, 100)]
 
 
