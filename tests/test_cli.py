@@ -50,3 +50,14 @@ def test_restore_refuses_to_overwrite_its_input(spark, data_root, scratch):
     assert spark.read.parquet(out).columns == [
         "TransactionID", "SaleDate", "CustomerID", "ProductID", "StoreID", "CampaignID", "SaleAmount"
     ]
+
+
+def test_preparation_removes_its_staging_tables(spark, data_root, scratch):
+    from tillroll.plans.common import checkpoint_dir
+
+    root = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    src = os.path.join(data_root, "sf0.001", "customers_data.parquet")
+    assert main(["prepare-customers", "--input", src, "--output", os.path.join(scratch, "c")]) == 0
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert not [p for p in after - before if p.startswith(("stage-", "quantile-brackets-"))]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextvars
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Staging folders created inside the current ``staging_scope``.
+_CREATED: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("tillroll_staging", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
@@ -42,4 +48,27 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    created = _CREATED.get()
+    if created is not None:
+        created.append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the staging tables that ``materialize`` creates inside the block.
+
+    Use it around a job whose outputs are fully written before the block ends;
+    only folders created by this run inside the block are deleted.
+    """
+    created: list[str] = []
+    token = _CREATED.set(created)
+    try:
+        yield created
+    finally:
+        _CREATED.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)

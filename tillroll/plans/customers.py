@@ -21,7 +21,7 @@ from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.repairs import fill_constant
-from tillroll.plans.common import materialize
+from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import CUSTOMERS, ORDER, read_feed
 
 # Normalised spelling (trimmed, lower case) -> engagement style label.
@@ -65,8 +65,8 @@ def prepare_customers(spark: SparkSession, input_path: str, output_path: str | N
     Returns the prepared rows (read back from ``output_path`` when written).
     """
     raw = read_feed(spark, input_path, CUSTOMERS, snake_case=True)
-    prepared = prepare_customers_frame(raw)
     if output_path is None:
-        return prepared
-    prepared.write.mode("overwrite").parquet(output_path)
+        return prepare_customers_frame(raw)
+    with staging_scope(spark):
+        prepare_customers_frame(raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)

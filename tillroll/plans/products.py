@@ -21,7 +21,7 @@ from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.repairs import fill_constant, replace_infinite
-from tillroll.plans.common import materialize
+from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import ORDER, PRODUCTS, read_feed
 
 # Normalised spelling (trimmed, lower case) -> supplier tier label.
@@ -58,10 +58,10 @@ def prepare_products_frame(raw: DataFrame, keep_order: bool = False) -> DataFram
 def prepare_products(spark: SparkSession, input_path: str, output_path: str | None = None) -> DataFrame:
     """Read the raw product feed, prepare it and, if given, overwrite ``output_path``."""
     raw = read_feed(spark, input_path, PRODUCTS, snake_case=True)
-    prepared = prepare_products_frame(raw)
     if output_path is None:
-        return prepared
-    prepared.write.mode("overwrite").parquet(output_path)
+        return prepare_products_frame(raw)
+    with staging_scope(spark):
+        prepare_products_frame(raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -37,7 +37,7 @@ from tillroll.functions.numbers import plain_decimal
 from tillroll.functions.text import lookup
 from tillroll.operators.categories import without_spaces_lower
 from tillroll.operators.filters import quantile_cap
-from tillroll.plans.common import materialize
+from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import ORDER, SALES, SCHEMAS, read_feed
 
 # Payment spelling with spaces removed, lower case -> standard label.
@@ -233,13 +233,14 @@ def prepare_sales(
     table keeps ``_ord`` so later loads can tell which copy of a transaction
     came first; the returned rows have exactly the prepared columns.
     """
-    run = run_sales_preparation(read_raw_sales(spark, input_path))
-    prepared = run.prepared
     if output_path is None:
-        return prepared.drop(ORDER)
-    if prepared.isEmpty():
-        raise ValueError("sales preparation left no rows; nothing written")
-    prepared.write.mode("overwrite").parquet(output_path)
-    if quarantine_path is not None:
-        run.quarantine.write.mode("overwrite").parquet(quarantine_path)
+        return run_sales_preparation(read_raw_sales(spark, input_path)).prepared.drop(ORDER)
+    with staging_scope(spark):
+        run = run_sales_preparation(read_raw_sales(spark, input_path))
+        prepared = run.prepared
+        if prepared.isEmpty():
+            raise ValueError("sales preparation left no rows; nothing written")
+        prepared.write.mode("overwrite").parquet(output_path)
+        if quarantine_path is not None:
+            run.quarantine.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(output_path).drop(ORDER)

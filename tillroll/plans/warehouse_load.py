@@ -22,7 +22,7 @@ from tillroll.operators.checks import KeyViolation, primary_key_violations
 from tillroll.operators.columns import drop_if_present, rename_columns, select_if_present
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
-from tillroll.plans.common import materialize
+from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import ORDER, with_file_order
 from tillroll.sources.warehouse import (
     CAMPAIGN,
@@ -135,19 +135,20 @@ def load_star_warehouse(
     star = build_star(
         prepared_customers, prepared_products, prepared_sales, stores, campaigns, randomize_sale_dates_seed
     )
-    star.sale = materialize(star.sale)
-    tables = star.as_dict()
-    bad = key_violations(tables).limit(1000).collect()
-    repeated_customers = [r["key_value"] for r in bad if r["table_name"] == CUSTOMER]
-    if repeated_customers:
-        log.warning("repeated customer ids before loading: %s", repeated_customers[:20])
-    if bad:
-        sample = [r.asDict() for r in bad[:20]]
-        raise KeyViolation(f"primary key violations, nothing written: {sample}")
-    for name in TABLES:
-        warehouse.overwrite(name, tables[name])
-        if stop_after == name:
-            break
+    with staging_scope(warehouse.spark):
+        star.sale = materialize(star.sale, "sale-fact")
+        tables = star.as_dict()
+        bad = key_violations(tables).limit(1000).collect()
+        repeated_customers = [r["key_value"] for r in bad if r["table_name"] == CUSTOMER]
+        if repeated_customers:
+            log.warning("repeated customer ids before loading: %s", repeated_customers[:20])
+        if bad:
+            sample = [r.asDict() for r in bad[:20]]
+            raise KeyViolation(f"primary key violations, nothing written: {sample}")
+        for name in TABLES:
+            warehouse.overwrite(name, tables[name])
+            if stop_after == name:
+                break
     return warehouse.table(SALE)
 
 
