@@ -255,3 +255,19 @@ def test_positions_within_hot_keys_match_a_window(spark):
     got = dedup.position_within_key(df, "k", "o")
     expected = df.withColumn("occurrence", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("bigint"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_sales_rows_equal_up_to_signed_zero_are_one_row(spark):
+    from tillroll.plans.sales import run_sales_preparation
+
+    # made-up sales rows: the same sale twice, once with a discount of -0.0
+    base = (1, "2024-01-01", 10, 20, 401, 0.0, "10.00", 0.0, "CreditCard")
+    rows = [base + (i,) for i in range(2)]
+    rows[1] = rows[1][:7] + (-0.0,) + rows[1][8:]
+    schema = (
+        "transaction_id bigint, sale_date string, customer_id bigint, product_id bigint, store_id bigint, "
+        "campaign_id double, sale_amount string, discount_percent double, payment_method string, _ord bigint"
+    )
+    df = spark.createDataFrame(rows, schema).repartition(2, "_ord")
+    audit = {r["step"]: r["rows_affected"] for r in run_sales_preparation(df).audit.collect()}
+    assert audit["duplicates_dropped"] == 1 and audit["written"] == 1

@@ -195,9 +195,13 @@ def run_sales_preparation(raw: DataFrame) -> SalesPreparation:
     values (missing tokens not yet nulled) and ``_ord``."""
     # Identical rows are rare, so a map-side partial aggregate would not shrink
     # the shuffle; hash-partition on the whole row and aggregate once instead.
-    parts = raw.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # No partition count is fixed, so adaptive execution can size the shuffle.
+    # The shuffle hashes the stored values while grouping treats -0.0 and 0.0 as
+    # one value; adding 0.0 turns -0.0 into 0.0 so equal rows meet in one task.
+    doubles = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "double"}
+    raw = raw.select(*[(F.col(c) + F.lit(0.0)).alias(c) if c in doubles else F.col(c) for c in raw.columns])
     stored = (
-        raw.repartition(int(parts), *SNAKE_COLUMNS)
+        raw.repartition(*SNAKE_COLUMNS)
         .groupBy(*SNAKE_COLUMNS)
         .agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
     )

@@ -11,6 +11,7 @@ read the stored copy.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -145,10 +146,16 @@ def load_star_warehouse(
         if bad:
             sample = [r.asDict() for r in bad[:20]]
             raise KeyViolation(f"primary key violations, nothing written: {sample}")
-        for name in TABLES:
-            warehouse.overwrite(name, tables[name])
-            if stop_after == name:
-                break
+        if stop_after is None:
+            # The five writes are independent: run them as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+                for f in [pool.submit(warehouse.overwrite, name, tables[name]) for name in TABLES]:
+                    f.result()
+        else:
+            for name in TABLES:
+                warehouse.overwrite(name, tables[name])
+                if stop_after == name:
+                    break
     return warehouse.table(SALE)
 
 
