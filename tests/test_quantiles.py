@@ -44,11 +44,15 @@ def _rows(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("max_rows,accuracy", [(1_000_000, 10_000), (50, 100), (7, 10)])
-def test_grouped_quantiles_match_brute_force(spark, seed, max_rows, accuracy):
+@pytest.mark.parametrize(
+    "max_rows,accuracy,use_percentile", [(1_000_000, 10_000, True), (1_000_000, 10_000, False), (50, 100, True), (7, 10, True)]
+)
+def test_grouped_quantiles_match_brute_force(spark, seed, max_rows, accuracy, use_percentile):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "g string, x double").repartition(4)
-    got = exact_quantiles(df, "x", QS, by=["g"], accuracy=accuracy, max_bracket_rows=max_rows).collect()
+    got = exact_quantiles(
+        df, "x", QS, by=["g"], accuracy=accuracy, max_bracket_rows=max_rows, use_percentile=use_percentile
+    ).collect()
     by_group = {}
     for g, x in rows:
         if x is not None and not math.isnan(x):

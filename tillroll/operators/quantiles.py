@@ -135,12 +135,15 @@ def order_statistics(
     accuracy: int = DEFAULT_ACCURACY,
     max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
     max_rounds: int = 64,
+    use_percentile: bool = True,
 ) -> DataFrame:
     """Exact order statistics per group.
 
     Returns one row per (group, target index ``_t``) for groups with at least
     one value: the group columns, ``_t``, ``n`` (values in the group) and
     ``value``. Ranks beyond the group size are clamped to its last value.
+    ``use_percentile`` answers plain quantiles of small groups with Spark's
+    exact ``percentile`` (one aggregate, faster); False ranks them with a window.
     """
     if not targets:
         raise ValueError("no targets given")
@@ -166,7 +169,7 @@ def order_statistics(
     large = stats.where(F.col("_n") > F.lit(max_bracket_rows))
     group_cols = [F.col(f"{_GROUP}.`{b}`").alias(b) for b in by]
     small_everywhere = large.isEmpty()
-    if small_everywhere and all(t.kind == "quantile" for t in targets):
+    if small_everywhere and use_percentile and all(t.kind == "quantile" for t in targets):
         # Every group holds at most max_bracket_rows values, so Spark's exact
         # percentile (one value map per group) stays bounded: one aggregate.
         qs = F.array(*[F.lit(t.param) for t in targets])
@@ -346,6 +349,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
+    use_percentile: bool = True,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
@@ -353,7 +357,7 @@ def exact_quantiles(
     absent.
     """
     targets = [quantile_target(q) for q in qs]
-    stats = order_statistics(df, value, targets, by, accuracy, max_bracket_rows)
+    stats = order_statistics(df, value, targets, by, accuracy, max_bracket_rows, use_percentile=use_percentile)
     q_of_t = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), (F.col("_t") + 1).cast("int"))
     return stats.select(*by, q_of_t.alias("q"), "value")
 
