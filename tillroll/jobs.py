@@ -83,16 +83,14 @@ def build(spark: SparkSession, data_dir: str) -> Build:
         audit = os.path.join(root, "audit", "sales")
 
         def customers() -> None:
-            raw = feed(spark, data_dir, CUSTOMERS, snake_case=True)
-            customer_plan.prepare_customers_frame(raw, keep_order=True).write.mode("overwrite").parquet(
-                paths["customers"]
-            )
+            run = customer_plan.run_customer_preparation(feed(spark, data_dir, CUSTOMERS, snake_case=True))
+            run.prepared(keep_order=True).write.mode("overwrite").parquet(paths["customers"])
+            run.audit.write.mode("overwrite").parquet(os.path.join(root, "audit", "customers"))
 
         def products() -> None:
-            raw = feed(spark, data_dir, PRODUCTS, snake_case=True)
-            product_plan.prepare_products_frame(raw, keep_order=True).write.mode("overwrite").parquet(
-                paths["products"]
-            )
+            run = product_plan.run_product_preparation(feed(spark, data_dir, PRODUCTS, snake_case=True))
+            run.prepared(keep_order=True).write.mode("overwrite").parquet(paths["products"])
+            run.audit.write.mode("overwrite").parquet(os.path.join(root, "audit", "products"))
 
         def sales():
             run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
@@ -201,6 +199,16 @@ def sales_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, build(spark, data_dir).audit)
 
 
+def customer_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, dropped, filled and written by the customer preparation run."""
+    return _read(spark, os.path.join(build(spark, data_dir).root, "audit", "customers"))
+
+
+def product_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, dropped, filled, repaired and written by the product preparation run."""
+    return _read(spark, os.path.join(build(spark, data_dir).root, "audit", "products"))
+
+
 def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payment spellings reaching the payment rule, their label and row counts."""
     staged = build(spark, data_dir).sales_staged

@@ -12,7 +12,9 @@ Steps, in order (each threshold depends on the rows that survive before it):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import truncate_toward_zero
@@ -38,25 +40,70 @@ POINTS_QUANTILE = 0.99
 COLUMNS = ["customer_id", "name", "region", "join_date", "loyalty_points", "engagement_style"]
 
 
-def prepare_customers_frame(raw: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Prepared customers from a raw feed read with snake_case names and ``_ord``."""
+AUDIT_STEPS = ["read", "duplicates_dropped", "points_filled", "points_dropped", "styles_unknown", "written"]
+
+
+@dataclass
+class CustomerPreparation:
+    """One customer preparation run: the staged rows (first per customer,
+    regions title-cased, cells filled; stored once) and the points cap."""
+
+    raw_rows: DataFrame
+    staged: DataFrame
+    points_cap: float | None
+
+    def _kept(self) -> Column:
+        if self.points_cap is None:
+            return F.lit(False)
+        return F.col("loyalty_points").between(F.lit(0.0), F.lit(self.points_cap))
+
+    def prepared(self, keep_order: bool = False) -> DataFrame:
+        styled = map_categories(self.staged.where(self._kept()), "engagement_style", ENGAGEMENT_STYLES, UNKNOWN_STYLE)
+        out = styled.select(
+            F.col("customer_id"),
+            F.col("name"),
+            F.col("region"),
+            F.col("join_date"),
+            truncate_toward_zero(F.col("loyalty_points")).cast("bigint").alias("loyalty_points"),
+            F.col("engagement_style"),
+            F.col(ORDER),
+        )
+        return out if keep_order else out.drop(ORDER)
+
+    @property
+    def audit(self) -> DataFrame:
+        """Rows read, dropped, filled and written at each step, from one aggregate
+        over the staged rows plus the raw row count."""
+        kept = self._kept()
+        unknown = map_categories(self.staged, "engagement_style", ENGAGEMENT_STYLES, UNKNOWN_STYLE)
+        counts = unknown.agg(
+            F.count("*").cast("bigint").alias("_first"),
+            F.count_if(F.col("_points_missing")).cast("bigint").alias("points_filled"),
+            F.count_if(~kept).cast("bigint").alias("points_dropped"),
+            F.count_if(kept & (F.col("engagement_style") == UNKNOWN_STYLE)).cast("bigint").alias("styles_unknown"),
+            F.count_if(kept).cast("bigint").alias("written"),
+        )
+        read = F.lit(self.raw_rows.count()).cast("bigint")
+        wide = counts.withColumn("read", read).withColumn("duplicates_dropped", F.col("read") - F.col("_first"))
+        stack = ", ".join(f"'{k}', `{k}`" for k in AUDIT_STEPS)
+        return wide.selectExpr(f"stack({len(AUDIT_STEPS)}, {stack}) as (step, rows_affected)")
+
+
+def run_customer_preparation(raw: DataFrame) -> CustomerPreparation:
+    """Steps 1 to 4 on a raw feed read with snake_case names and ``_ord``."""
     first = dedup_keep_first(raw, "customer_id", ORDER)
     titled = first.withColumn("region", title_case_runs(trim_space(F.col("region"))))
-    filled = fill_constant(titled, 0, [c for c in titled.columns if c != ORDER])
+    flagged = titled.withColumn("_points_missing", F.col("loyalty_points").isNull())
+    filled = fill_constant(flagged, 0, [c for c in titled.columns if c != ORDER])
     filled = filled.withColumn("loyalty_points", F.col("loyalty_points").cast("double"))
     staged = materialize(filled)
-    capped, _ = quantile_cap(staged, "loyalty_points", POINTS_QUANTILE, 0.0)
-    styled = map_categories(capped, "engagement_style", ENGAGEMENT_STYLES, UNKNOWN_STYLE)
-    out = styled.select(
-        F.col("customer_id"),
-        F.col("name"),
-        F.col("region"),
-        F.col("join_date"),
-        truncate_toward_zero(F.col("loyalty_points")).cast("bigint").alias("loyalty_points"),
-        F.col("engagement_style"),
-        F.col(ORDER),
-    )
-    return out if keep_order else out.drop(ORDER)
+    _, cap = quantile_cap(staged, "loyalty_points", POINTS_QUANTILE, 0.0)
+    return CustomerPreparation(raw_rows=raw, staged=staged, points_cap=cap)
+
+
+def prepare_customers_frame(raw: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Prepared customers from a raw feed read with snake_case names and ``_ord``."""
+    return run_customer_preparation(raw).prepared(keep_order)
 
 
 def prepare_customers(spark: SparkSession, input_path: str, output_path: str | None = None) -> DataFrame:

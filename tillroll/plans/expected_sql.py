@@ -693,6 +693,32 @@ WHERE NOT {_missing('SaleDate', True)}
   AND try_strptime(SaleDate, '%m/%d/%Y') IS NULL
 GROUP BY SaleDate"""
 
+CUSTOMER_PREPARATION_AUDIT = WITH_CUSTOMERS + """
+, c AS (
+  SELECT (SELECT count(*) FROM customers_data) AS read,
+         (SELECT count(*) FROM customers_data) - (SELECT count(*) FROM first_c) AS duplicates_dropped,
+         (SELECT count(*) FROM first_c WHERE loyalty_points IS NULL) AS points_filled,
+         (SELECT count(*) FROM filled_c, cap_c WHERE NOT (loyalty_points BETWEEN 0 AND p)) AS points_dropped,
+         (SELECT count(*) FROM prepared_customers WHERE engagement_style = 'Unknown') AS styles_unknown,
+         (SELECT count(*) FROM prepared_customers) AS written
+)
+SELECT step, CAST(rows_affected AS BIGINT) AS rows_affected FROM c
+UNPIVOT (rows_affected FOR step IN (read, duplicates_dropped, points_filled, points_dropped, styles_unknown, written))"""
+
+PRODUCT_PREPARATION_AUDIT = WITH_PRODUCTS + """
+, c AS (
+  SELECT (SELECT count(*) FROM products_data) AS read,
+         (SELECT count(*) FROM products_data) - (SELECT count(*) FROM first_p) AS duplicates_dropped,
+         (SELECT count(*) FROM first_p WHERE stock_level IS NULL) AS stock_filled,
+         (SELECT count(*) FROM first_p WHERE isinf(unit_price) OR isinf(stock_level)) AS infinite_repaired,
+         (SELECT count(*) FROM filled_p, cap_p WHERE NOT (stock_level BETWEEN 0 AND p)) AS stock_dropped,
+         (SELECT count(*) FROM prepared_products WHERE supplier_tier = 'Standard') AS tiers_standard,
+         (SELECT count(*) FROM prepared_products) AS written
+)
+SELECT step, CAST(rows_affected AS BIGINT) AS rows_affected FROM c
+UNPIVOT (rows_affected FOR step IN (read, duplicates_dropped, stock_filled, infinite_repaired, stock_dropped,
+                                    tiers_standard, written))"""
+
 # Job name -> SQL stating its expected result.
 EXPECTED_SQL: dict[str, str] = {
     "prepare_customers": PREPARE_CUSTOMERS,
@@ -754,4 +780,6 @@ EXPECTED_SQL: dict[str, str] = {
     "sales_by_store_and_payment_method": SALES_BY_STORE_AND_PAYMENT_METHOD,
     "customer_first_purchase_cohort": CUSTOMER_FIRST_PURCHASE_COHORT,
     "unparsed_sale_dates": UNPARSED_SALE_DATES,
+    "customer_preparation_audit": CUSTOMER_PREPARATION_AUDIT,
+    "product_preparation_audit": PRODUCT_PREPARATION_AUDIT,
 }

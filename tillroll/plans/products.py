@@ -12,10 +12,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import truncate_toward_zero
+from tillroll.functions.numbers import is_infinite, truncate_toward_zero
 from tillroll.functions.text import title_case_runs, trim_space
 from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
@@ -34,25 +36,81 @@ STOCK_QUANTILE = 0.99
 COLUMNS = ["product_id", "product_name", "category", "unit_price", "stock_level", "supplier_tier"]
 
 
-def prepare_products_frame(raw: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Prepared products from a raw feed read with snake_case names and ``_ord``."""
+AUDIT_STEPS = [
+    "read",
+    "duplicates_dropped",
+    "stock_filled",
+    "infinite_repaired",
+    "stock_dropped",
+    "tiers_standard",
+    "written",
+]
+
+
+@dataclass
+class ProductPreparation:
+    """One product preparation run: the staged rows (first per product, cells
+    filled, infinities repaired, stock truncated; stored once) and the stock cap."""
+
+    raw_rows: DataFrame
+    staged: DataFrame
+    stock_cap: float | None
+
+    def _kept(self) -> Column:
+        if self.stock_cap is None:
+            return F.lit(False)
+        return F.col("stock_level").between(F.lit(0.0), F.lit(self.stock_cap))
+
+    def prepared(self, keep_order: bool = False) -> DataFrame:
+        tiered = map_categories(self.staged.where(self._kept()), "supplier_tier", SUPPLIER_TIERS, DEFAULT_TIER)
+        out = tiered.select(
+            "product_id",
+            "product_name",
+            "category",
+            F.col("unit_price").cast("double").alias("unit_price"),
+            F.col("stock_level").cast("bigint").alias("stock_level"),
+            F.col("supplier_tier"),
+            ORDER,
+        )
+        return out if keep_order else out.drop(ORDER)
+
+    @property
+    def audit(self) -> DataFrame:
+        """Rows read, dropped, filled, repaired and written at each step."""
+        kept = self._kept()
+        tiered = map_categories(self.staged, "supplier_tier", SUPPLIER_TIERS, DEFAULT_TIER)
+        counts = tiered.agg(
+            F.count("*").cast("bigint").alias("_first"),
+            F.count_if(F.col("_stock_missing")).cast("bigint").alias("stock_filled"),
+            F.count_if(F.col("_infinite")).cast("bigint").alias("infinite_repaired"),
+            F.count_if(~kept).cast("bigint").alias("stock_dropped"),
+            F.count_if(kept & (F.col("supplier_tier") == DEFAULT_TIER)).cast("bigint").alias("tiers_standard"),
+            F.count_if(kept).cast("bigint").alias("written"),
+        )
+        read = F.lit(self.raw_rows.count()).cast("bigint")
+        wide = counts.withColumn("read", read).withColumn("duplicates_dropped", F.col("read") - F.col("_first"))
+        stack = ", ".join(f"'{k}', `{k}`" for k in AUDIT_STEPS)
+        return wide.selectExpr(f"stack({len(AUDIT_STEPS)}, {stack}) as (step, rows_affected)")
+
+
+def run_product_preparation(raw: DataFrame) -> ProductPreparation:
+    """Steps 1 to 5 on a raw feed read with snake_case names and ``_ord``."""
     first = dedup_keep_first(raw, "product_id", ORDER)
-    filled = fill_constant(first, 0, [c for c in first.columns if c != ORDER])
+    flagged = first.withColumn("_stock_missing", F.col("stock_level").isNull()).withColumn(
+        "_infinite", is_infinite(F.col("unit_price")) | is_infinite(F.col("stock_level"))
+    )
+    data_cols = [c for c in first.columns if c != ORDER]
+    filled = fill_constant(flagged, 0, data_cols)
     repaired = replace_infinite(filled, 0.0)
     whole = repaired.withColumn("stock_level", truncate_toward_zero(F.col("stock_level").cast("double")))
     staged = materialize(whole)
-    capped, _ = quantile_cap(staged, "stock_level", STOCK_QUANTILE, 0.0)
-    tiered = map_categories(capped, "supplier_tier", SUPPLIER_TIERS, DEFAULT_TIER)
-    out = tiered.select(
-        "product_id",
-        "product_name",
-        "category",
-        F.col("unit_price").cast("double").alias("unit_price"),
-        F.col("stock_level").cast("bigint").alias("stock_level"),
-        F.col("supplier_tier"),
-        ORDER,
-    )
-    return out if keep_order else out.drop(ORDER)
+    _, cap = quantile_cap(staged, "stock_level", STOCK_QUANTILE, 0.0)
+    return ProductPreparation(raw_rows=raw, staged=staged, stock_cap=cap)
+
+
+def prepare_products_frame(raw: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Prepared products from a raw feed read with snake_case names and ``_ord``."""
+    return run_product_preparation(raw).prepared(keep_order)
 
 
 def prepare_products(spark: SparkSession, input_path: str, output_path: str | None = None) -> DataFrame:
