@@ -242,3 +242,21 @@ def test_load_mapped_tables_follows_its_rules(spark, sf):
     assert "sales_amount" in summary["sales"]["columns"] and "_ord" not in summary["sales"]["columns"]
     assert summary["sales"]["row_count"] == spark.read.parquet(b.sales).count()
     assert summary["customers"]["row_count"] == spark.read.parquet(b.customers).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_laws_hold(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    b = jobs.build(spark, d)
+    sales = {r["step"]: r["rows_affected"] for r in jobs.sales_step_audit(spark, d).collect()}
+    dropped = sum(v for k, v in sales.items() if k.endswith("_dropped"))
+    assert sales["read"] - dropped == sales["written"] == spark.read.parquet(b.sales).count()
+    assert sales["read"] == spark.read.parquet(table_path(d, SALES)).count()
+    quarantined = jobs.quarantine_bad_sales(spark, d).count()
+    assert quarantined + sales["written"] == sales["read"]
+    cust = {r["step"]: r["rows_affected"] for r in jobs.customer_preparation_audit(spark, d).collect()}
+    assert cust["read"] - cust["duplicates_dropped"] - cust["points_dropped"] == cust["written"]
+    assert cust["written"] == spark.read.parquet(b.customers).count()
+    prod = {r["step"]: r["rows_affected"] for r in jobs.product_preparation_audit(spark, d).collect()}
+    assert prod["read"] - prod["duplicates_dropped"] - prod["stock_dropped"] == prod["written"]
+    assert prod["written"] == spark.read.parquet(b.products).count()
