@@ -4,22 +4,20 @@ Spark's exact ``percentile`` merges every distinct value of a group into one
 task, which does not hold for a money column over billions of rows. Here the
 value at a rank is found by narrowing a bracket around it:
 
-1. One aggregate per group gives the count, minimum, maximum and approximate
-   quantiles (Greenwald-Khanna sketches, merged map-side) just below and above
-   each target rank.
-2. One counting pass gives, per group and target, the exact number of values
-   below the bracket and inside it, and checks that the target ranks fall
-   inside. A miss falls back to the group's whole range.
+1. One aggregate gives the count, minimum and maximum of every group. Groups of
+   at most ``max_bracket_rows`` values need nothing more: their whole range is
+   their bracket, and plain quantiles of such groups come from Spark's exact
+   ``percentile``, which that bound keeps in check.
+2. For larger groups, approximate quantiles (Greenwald-Khanna sketches merged
+   map-side) place a bracket just below and above each target rank, and one
+   counting pass gives the exact number of values below and inside it. A
+   bracket that misses its ranks falls back to the group's whole range.
 3. While a bracket still holds too many rows, a histogram pass over the rows
    inside it (equal-width bins with exact counts) narrows it. A bracket holding
    one distinct value is resolved at once, however many rows repeat it.
-4. The few rows left in each bracket are ranked with a window partitioned by
+4. The rows left in each bracket are ranked with a window partitioned by
    bracket, so no task ever sorts more than ``max_bracket_rows`` rows.
 
-When every group holds at most ``max_bracket_rows`` values (checked by a first
-count pass), Spark's exact ``percentile`` aggregate is bounded too and answers
-plain quantiles in one pass.
-
 Quantiles interpolate linearly at zero-based position ``q * (n - 1)`` of the
 sorted values, the definition used by NumPy, pandas and DuckDB's
 ``quantile_cont``. NULL and NaN values are ignored.
