@@ -76,3 +76,23 @@ def test_single_value_and_unknown_column(spark):
     assert [r["value"] for r in exact_quantiles(df, "x", [0.99]).collect()] == [3.5]
     with pytest.raises(ValueError):
         exact_quantiles(df, "nope", [0.5])
+
+
+def test_bracket_path_on_millions_of_values(spark):
+    from pyspark.sql import functions as F
+
+    # one hot group holding most rows, money-like values with many repeats
+    df = spark.range(3_000_000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        (((F.col("id") * 7919) % 1_000_003) / 100.0).alias("x"),
+    )
+    qs = [0.01, 0.5, 0.99]
+    got = {
+        (r["g"], r["q"]): r["value"]
+        for r in exact_quantiles(df, "x", qs, by=["g"], max_bracket_rows=100_000).collect()
+    }
+    expected = df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("p")).collect()
+    assert len(got) == len(expected) * len(qs)
+    for r in expected:
+        for q, v in zip(qs, r["p"]):
+            assert math.isclose(got[(r["g"], q)], v, rel_tol=1e-12, abs_tol=1e-9)
