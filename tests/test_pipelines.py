@@ -260,3 +260,18 @@ def test_audit_laws_hold(spark, data_root, folder):
     prod = {r["step"]: r["rows_affected"] for r in jobs.product_preparation_audit(spark, d).collect()}
     assert prod["read"] - prod["duplicates_dropped"] - prod["stock_dropped"] == prod["written"]
     assert prod["written"] == spark.read.parquet(b.products).count()
+
+
+def test_warehouse_tables_in_the_catalog(spark, sf, scratch):
+    args = _load_args(spark, sf)
+    wh = Warehouse(spark, os.path.join(scratch, "cat"))
+    warehouse_load.load_star_warehouse(wh, *args)
+    names = wh.register_catalog_tables("retail_test")
+    assert "retail_test.sale" in names
+    total = spark.sql(
+        "SELECT s.region, round(sum(f.sale_amount), 2) AS t FROM retail_test.sale f "
+        "JOIN retail_test.store s ON f.store_id = s.store_id GROUP BY s.region"
+    ).collect()
+    views = wh.sql("SELECT count(*) AS n FROM sale").first()["n"]
+    assert views == wh.table(SALE).count() and len(total) > 0
+    assert wh.register_catalog_tables("retail_test") == names

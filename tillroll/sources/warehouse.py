@@ -140,6 +140,27 @@ class Warehouse:
                 names.append(prefix + t)
         return names
 
+    def register_catalog_tables(self, database: str) -> list[str]:
+        """Register every existing table in the session catalog as an external
+        Parquet table ``database.table`` over its folder (created if absent).
+
+        The database itself is placed under the warehouse root, so nothing is
+        written to the session's default warehouse folder.
+        """
+        db_location = os.path.join(self.root, f"_{database}.db").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_location}'")
+        names = []
+        for t, schema in self.schemas.items():
+            if not self.exists(t):
+                continue
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+            location = self.path(t).replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{database}`.`{t}` ({columns}) USING parquet LOCATION '{location}'"
+            )
+            names.append(f"{database}.{t}")
+        return names
+
     def sql(self, query: str) -> DataFrame:
         """Run a SELECT over the warehouse tables (registered as views)."""
         self.register_views()
