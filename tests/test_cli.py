@@ -61,3 +61,34 @@ def test_preparation_removes_its_staging_tables(spark, data_root, scratch):
     assert main(["prepare-customers", "--input", src, "--output", os.path.join(scratch, "c")]) == 0
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert not [p for p in after - before if p.startswith(("stage-", "quantile-brackets-"))]
+
+
+def test_csv_feeds_prepare_like_parquet(spark, data_root, scratch):
+    import pyarrow.csv as pacsv
+
+    src = os.path.join(data_root, "sf0.001", "customers_data.parquet")
+    csv_path = os.path.join(scratch, "customers_data.csv")
+    pacsv.write_csv(pq.read_table(src), csv_path)
+    a, b = os.path.join(scratch, "from_csv"), os.path.join(scratch, "from_parquet")
+    assert main(["prepare-customers", "--input", csv_path, "--output", a]) == 0
+    assert main(["prepare-customers", "--input", src, "--output", b]) == 0
+    def rows(p):
+        return sorted(tuple(r) for r in spark.read.parquet(p).collect())
+
+    assert rows(a) == rows(b)
+
+
+def test_csv_sales_feed_prepares_like_parquet(spark, data_root, scratch):
+    import pyarrow.csv as pacsv
+
+    src = os.path.join(data_root, "sf0.001", "sales_data.parquet")
+    csv_path = os.path.join(scratch, "sales_data.csv")
+    pacsv.write_csv(pq.read_table(src), csv_path)
+    a, b = os.path.join(scratch, "from_csv"), os.path.join(scratch, "from_parquet")
+    assert main(["prepare-sales", "--input", csv_path, "--output", a]) == 0
+    assert main(["prepare-sales", "--input", src, "--output", b]) == 0
+
+    def rows(p):
+        return sorted(tuple(r) for r in spark.read.parquet(p).drop("_ord").collect())
+
+    assert rows(a) == rows(b)

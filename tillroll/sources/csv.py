@@ -50,7 +50,9 @@ def csv_scan(
     Missing tokens become NULL; padding is kept. ``_ord`` records file order as
     (file name, block start, position within the split).
     """
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    # Feeds are read leniently: a value that does not fit its column's type
+    # becomes NULL instead of failing the whole job.
+    df = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(schema).csv(path)
     if null_missing:
         df = nulls_for_missing(df)
     if with_order:

@@ -142,6 +142,11 @@ def read_parquet_table(
     return df
 
 
+def feed_format(path: str) -> str:
+    """``csv`` for paths ending in .csv, else ``parquet``."""
+    return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -150,13 +155,19 @@ def read_feed(
     snake_case: bool = False,
     null_missing: bool = True,
     with_order: bool = True,
+    fmt: str | None = None,
 ) -> DataFrame:
-    """Read one raw feed with its declared schema.
+    """Read one raw feed (Parquet, or headed CSV) with its declared schema.
 
     ``null_missing`` turns missing tokens into NULL, ``snake_case`` renames the
     columns (``CustomerID`` to ``customer_id``) and ``with_order`` appends ``_ord``.
     """
-    df = read_parquet_table(spark, path, SCHEMAS[name], with_order=with_order)
+    if (fmt or feed_format(path)) == "csv":
+        from tillroll.sources.csv import csv_scan
+
+        df = csv_scan(spark, path, SCHEMAS[name], null_missing=False, with_order=with_order)
+    else:
+        df = read_parquet_table(spark, path, SCHEMAS[name], with_order=with_order)
     data_cols = [c for c in df.columns if c != ORDER]
     if null_missing:
         df = nulls_for_missing(df, data_cols)
