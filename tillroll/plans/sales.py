@@ -209,7 +209,10 @@ def run_sales_preparation(raw: DataFrame) -> SalesPreparation:
     reaches_6 = ~F.col("_missing") & F.col("_discount_ok")
     candidates = flagged.where(reaches_6 & F.col("_amount").isNotNull())
     _, cap = quantile_cap(candidates, "_amount", AMOUNT_QUANTILE, 0.0)
-    amount_ok = F.col("_amount").isNotNull() & F.col("_amount").between(F.lit(0.0), F.lit(cap)) if cap is not None else F.lit(False)
+    if cap is None:
+        amount_ok = F.lit(False)
+    else:
+        amount_ok = F.col("_amount").isNotNull() & F.col("_amount").between(F.lit(0.0), F.lit(cap))
     reason = (
         F.when(F.col("_missing"), F.lit(MISSING_FIELD))
         .when(~F.col("_discount_ok"), F.lit(DISCOUNT_OUT_OF_RANGE))
