@@ -271,3 +271,23 @@ def test_sales_rows_equal_up_to_signed_zero_are_one_row(spark):
     df = spark.createDataFrame(rows, schema).repartition(2, "_ord")
     audit = {r["step"]: r["rows_affected"] for r in run_sales_preparation(df).audit.collect()}
     assert audit["duplicates_dropped"] == 1 and audit["written"] == 1
+
+
+def test_running_max_before_matches_python(spark):
+    import random
+
+    from tillroll.operators.ordered import running_max_before
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(5000)]
+    df = spark.createDataFrame(rows, "o bigint, v bigint").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {r["o"]: r["m"] for r in running_max_before(df, "v", "o", "m").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    best = None
+    for o, v in rows:
+        assert got[o] == best
+        if v is not None:
+            best = v if best is None else max(best, v)

@@ -400,6 +400,12 @@ def customer_first_purchase_cohort(spark: SparkSession, data_dir: str) -> DataFr
     return reports.customer_first_purchase_cohort(_fact(spark, data_dir))
 
 
+def late_arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, sales dated more than a week before the latest date seen
+    earlier in the feed's file order."""
+    return reports.late_arriving_sales(_raw(spark, data_dir, SALES, snake_case=True, null_missing=False))
+
+
 def unparsed_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present raw sale-date spellings that cannot be read (they fall back to the
     default date in preparation), with their row counts."""

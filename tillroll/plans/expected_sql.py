@@ -693,6 +693,26 @@ WHERE NOT {_missing('SaleDate', True)}
   AND try_strptime(SaleDate, '%m/%d/%Y') IS NULL
 GROUP BY SaleDate"""
 
+LATE_ARRIVING_SALES = f"""
+WITH raw_s AS (SELECT row_number() OVER () AS pos, * FROM sales_data),
+dated AS (
+  SELECT pos, StoreID AS store_id,
+         CASE WHEN NOT {_missing('SaleDate', True)} THEN
+           coalesce(CASE WHEN regexp_full_match(SaleDate, '{ISO_DATE_TIME}')
+                         THEN CAST(try_strptime(substr(SaleDate, 1, 10), '%Y-%m-%d') AS DATE) END,
+                    CAST(try_strptime(SaleDate, '%m/%d/%Y') AS DATE)) END AS d
+  FROM raw_s
+),
+seen AS (
+  SELECT store_id, d, max(d) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hwm
+  FROM dated WHERE d IS NOT NULL
+),
+flagged AS (SELECT *, hwm IS NOT NULL AND date_diff('day', d, hwm) > 7 AS late FROM seen)
+SELECT store_id, count(*) AS sales, count(*) FILTER (WHERE late) AS late_sales,
+       count(*) FILTER (WHERE late) / count(*) AS late_share,
+       CAST(max(CASE WHEN late THEN date_diff('day', d, hwm) END) AS BIGINT) AS max_days_late
+FROM flagged GROUP BY store_id"""
+
 CUSTOMER_PREPARATION_AUDIT = WITH_CUSTOMERS + """
 , c AS (
   SELECT (SELECT count(*) FROM customers_data) AS read,
@@ -780,6 +800,7 @@ EXPECTED_SQL: dict[str, str] = {
     "sales_by_store_and_payment_method": SALES_BY_STORE_AND_PAYMENT_METHOD,
     "customer_first_purchase_cohort": CUSTOMER_FIRST_PURCHASE_COHORT,
     "unparsed_sale_dates": UNPARSED_SALE_DATES,
+    "late_arriving_sales": LATE_ARRIVING_SALES,
     "customer_preparation_audit": CUSTOMER_PREPARATION_AUDIT,
     "product_preparation_audit": PRODUCT_PREPARATION_AUDIT,
 }

@@ -294,3 +294,34 @@ def customer_first_purchase_cohort(fact: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("sales"),
         cents(F.sum("_amount")).alias("total_sales"),
     )
+
+
+LATE_DAYS = 7
+
+
+def late_arriving_sales(raw_sales: DataFrame, days: int = LATE_DAYS) -> DataFrame:
+    """Per store, the sales that arrived late: dated more than ``days`` days
+    before the latest sale date seen earlier in the feed's file order.
+
+    Input: raw sales with snake_case names and ``_ord``; rows whose date cannot
+    be read are left out. Columns: store_id, sales (rows with a readable date),
+    late_sales, late_share and max_days_late (NULL when none is late).
+    """
+    from tillroll.functions.dates import parse_date
+    from tillroll.functions.missing import is_missing_text
+    from tillroll.operators.ordered import running_max_before
+
+    dated = raw_sales.select(
+        "store_id", ORDER, F.when(~is_missing_text(F.col("sale_date")), parse_date(F.col("sale_date"))).alias("_d")
+    ).where(F.col("_d").isNotNull())
+    marked = running_max_before(dated, "_d", ORDER, "_seen")
+    behind = F.datediff(F.col("_seen"), F.col("_d"))
+    late = F.col("_seen").isNotNull() & (behind > F.lit(days))
+    per_store = marked.groupBy("store_id").agg(
+        F.count("*").cast("bigint").alias("sales"),
+        F.count_if(late).cast("bigint").alias("late_sales"),
+        F.max(F.when(late, behind)).cast("bigint").alias("max_days_late"),
+    )
+    return per_store.select(
+        "store_id", "sales", "late_sales", (F.col("late_sales") / F.col("sales")).alias("late_share"), "max_days_late"
+    )
