@@ -385,7 +385,9 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         ("store_id", _stores(spark, data_dir)),
         ("campaign_id", _campaigns(spark, data_dir)),
     ]
-    parts = [checks.foreign_key_orphans(fact, "sale_id", k, d, k) for k, d in dims]
+    # Prepared customers and products hold one row per key, and the store and
+    # campaign tables promise unique keys.
+    parts = [checks.foreign_key_orphans(fact, "sale_id", k, d, k, dim_unique=True) for k, d in dims]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
