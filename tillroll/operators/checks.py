@@ -33,24 +33,17 @@ def primary_key_violations(df: DataFrame, key: str, table_name: str) -> DataFram
 
 
 def foreign_key_orphans(
-    fact: DataFrame,
-    id_col: str,
-    fact_key: str,
-    dim: DataFrame,
-    dim_key: str,
-    key_name: str | None = None,
-    dim_unique: bool = False,
+    fact: DataFrame, id_col: str, fact_key: str, dim: DataFrame, dim_key: str, key_name: str | None = None
 ) -> DataFrame:
     """Fact rows whose non-NULL key matches no dimension row.
 
-    Columns: the fact id, key_name, key_value. ``dim_unique`` skips the
-    de-duplication of dimension keys when they are known to be unique.
+    Columns: the fact id, key_name, key_value. Repeated dimension keys only
+    repeat matched rows, which are discarded, so the dimension needs no
+    de-duplication; every unmatched fact row comes out once.
     """
     require_columns(fact, [id_col, fact_key])
     require_columns(dim, [dim_key])
     keys = dim.select(col(dim_key).alias("_dk"), F.lit(True).alias("_hit"))
-    if not dim_unique:
-        keys = keys.distinct()
     probe = fact.select(col(id_col).alias("_id"), col(fact_key).alias("_dk")).where(F.col("_dk").isNotNull())
     joined = lookup_join(probe, keys, "_dk", "left")
     return joined.where(F.col("_hit").isNull()).select(
