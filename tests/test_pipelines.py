@@ -275,3 +275,16 @@ def test_warehouse_tables_in_the_catalog(spark, sf, scratch):
     views = wh.sql("SELECT count(*) AS n FROM sale").first()["n"]
     assert views == wh.table(SALE).count() and len(total) > 0
     assert wh.register_catalog_tables("retail_test") == names
+
+
+def test_create_tables_never_touches_existing_tables(spark, sf, scratch):
+    spark.conf.set("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    wh = Warehouse(spark, os.path.join(scratch, "nomarkers"))
+    try:
+        created = wh.create_tables()
+        assert set(created) == set(TABLES)
+        wh.seed("store", [(1, "Made-up Store", "North")])  # made-up store row for the test
+        assert wh.create_tables() == []
+        assert wh.table("store").count() == 1
+    finally:
+        spark.conf.unset("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs")

@@ -93,14 +93,16 @@ class Warehouse:
         return bool(fs.exists(hpath))
 
     def exists(self, table: str) -> bool:
-        return self._fs_exists(os.path.join(self.path(table), "_SUCCESS"))
+        """True when the table's folder exists (with or without commit markers)."""
+        return self._fs_exists(self.path(table))
 
     def create_tables(self, tables=None) -> list[str]:
-        """Create each table, empty, if it does not exist yet. Returns those created."""
+        """Create each table, empty, if its folder does not exist yet; an existing
+        table is never written. Returns those created."""
         created = []
         for t in tables or self.schemas:
             if not self.exists(t):
-                self.spark.createDataFrame([], self.schemas[t]).write.mode("overwrite").parquet(self.path(t))
+                self.spark.createDataFrame([], self.schemas[t]).write.mode("errorifexists").parquet(self.path(t))
                 created.append(t)
         return created
 
