@@ -41,7 +41,6 @@ from tillroll.sources.feeds import (
     STORES,
     dimension,
     feed,
-    read_parquet_table,
     table_path,
 )
 from tillroll.sources.warehouse import SALE, Warehouse
@@ -60,7 +59,10 @@ class Build:
     audit: str
     sales_staged: DataFrame
     warehouse: Warehouse
-    raw_counts: dict
+
+    def audit_path(self, feed_name: str) -> str:
+        """Audit table of one preparation run (customers, products or sales)."""
+        return os.path.join(self.root, "audit", feed_name)
 
 
 _BUILDS: dict[tuple[str, str], Build] = {}
@@ -80,7 +82,7 @@ def build(spark: SparkSession, data_dir: str) -> Build:
         root = scratch_path(spark, "tillroll-build")
         paths = {n: os.path.join(root, "prepared", n) for n in ("customers", "products", "sales")}
         quarantine = os.path.join(root, "quarantine", "sales")
-        audit = os.path.join(root, "audit", "sales")
+        audit = os.path.join(root, "audit", "sales")  # same as Build.audit_path("sales")
 
         def customers() -> None:
             run = customer_plan.run_customer_preparation(feed(spark, data_dir, CUSTOMERS, snake_case=True))
@@ -126,11 +128,7 @@ def build(spark: SparkSession, data_dir: str) -> Build:
             side.result()
         finally:
             pool.shutdown(wait=True)
-        raw_counts = {
-            name: read_parquet_table(spark, table_path(data_dir, name), SCHEMAS[name]).count()
-            for name in (CUSTOMERS, PRODUCTS, SALES)
-        }
-        b = Build(root, paths["customers"], paths["products"], paths["sales"], quarantine, audit, staged, wh, raw_counts)
+        b = Build(root, paths["customers"], paths["products"], paths["sales"], quarantine, audit, staged, wh)
         _BUILDS[key] = b
         return b
 
@@ -201,12 +199,12 @@ def sales_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped, filled and written by the customer preparation run."""
-    return _read(spark, os.path.join(build(spark, data_dir).root, "audit", "customers"))
+    return _read(spark, build(spark, data_dir).audit_path("customers"))
 
 
 def product_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped, filled, repaired and written by the product preparation run."""
-    return _read(spark, os.path.join(build(spark, data_dir).root, "audit", "products"))
+    return _read(spark, build(spark, data_dir).audit_path("products"))
 
 
 def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,15 +218,18 @@ def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read and kept by each preparation, from the runs' own audits."""
     b = build(spark, data_dir)
-    rows = []
-    for name, path in ((CUSTOMERS, b.customers), (PRODUCTS, b.products), (SALES, b.sales)):
-        rows.append(
-            _read(spark, path)
-            .agg(F.count("*").cast("bigint").alias("prepared_rows"))
-            .select(F.lit(name).alias("table_name"), F.lit(b.raw_counts[name]).cast("bigint").alias("raw_rows"), "prepared_rows")
+    parts = []
+    for name, audit in ((CUSTOMERS, "customers"), (PRODUCTS, "products"), (SALES, "sales")):
+        steps = _read(spark, b.audit_path(audit))
+        parts.append(
+            steps.agg(
+                F.max(F.when(F.col("step") == "read", F.col("rows_affected"))).alias("raw_rows"),
+                F.max(F.when(F.col("step") == "written", F.col("rows_affected"))).alias("prepared_rows"),
+            ).select(F.lit(name).alias("table_name"), "raw_rows", "prepared_rows")
         )
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("kept_share", F.col("prepared_rows") / F.col("raw_rows"))
 
 
