@@ -85,7 +85,8 @@ def position_within_key(
 
 
 def duplicate_rows(df: DataFrame, subset: Sequence[str] | str, order_col: str | None = None) -> DataFrame:
-    """Every row whose key occurs more than once, all copies included.
+    """Every row whose key occurs more than once, all copies included; NULL
+    keys are equal to each other.
 
     Key counts are aggregated map-side first; only keys that repeat are joined
     back. With ``order_col`` an ``occurrence`` column numbers the copies of each
@@ -94,9 +95,17 @@ def duplicate_rows(df: DataFrame, subset: Sequence[str] | str, order_col: str |
     keys = _keys(subset)
     require_columns(df, keys)
     repeated = (
-        df.groupBy(*[col(k) for k in keys]).count().where(F.col("count") > 1).select(*[col(k) for k in keys])
+        df.groupBy(*[col(k) for k in keys])
+        .count()
+        .where(F.col("count") > 1)
+        .select(*[col(k).alias(f"_rk{i}") for i, k in enumerate(keys)])
     )
-    dups = df.join(repeated, keys, "left_semi")
+    # NULL keys count as equal, as in the grouping above.
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[f"`{k}`"].eqNullSafe(repeated[f"_rk{i}"])
+        cond = c if cond is None else cond & c
+    dups = df.join(repeated, cond, "left_semi")
     if order_col is None:
         return dups
     return position_within_key(dups, keys, order_col)
