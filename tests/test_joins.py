@@ -40,3 +40,15 @@ def test_skew_split_with_condition(spark):
     )
     forced = attach_small_table(fact, dim, ["k"], max_rows=0)
     assert forced.count() == fact.join(dim, "k").count()
+
+
+def test_skew_split_on_two_keys_with_nulls(spark):
+    rows = [(i, 1 if i % 4 else None, "a" if i % 3 else "b") for i in range(2000)]
+    fact = spark.createDataFrame(rows, "id bigint, k1 bigint, k2 string")
+    dim = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (2, "a", "z")], "k1 bigint, k2 string, name string")
+    got = skew_split_join(fact, dim, ["k1", "k2"], "left", share=0.2)
+    expected = fact.join(dim, ["k1", "k2"], "left")
+    cols = ["id", "k1", "k2", "name"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
+        tuple(r) for r in expected.select(*cols).collect()
+    )

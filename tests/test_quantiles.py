@@ -96,3 +96,19 @@ def test_bracket_path_on_millions_of_values(spark):
     for r in expected:
         for q, v in zip(qs, r["p"]):
             assert math.isclose(got[(r["g"], q)], v, rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_grouped_quantiles_without_broadcasts(spark):
+    rows = _rows(3)
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    spark.conf.set("tillroll.broadcast.maxRows", "0")
+    try:
+        got = exact_quantiles(df, "x", [0.5, 0.99], by=["g"], max_bracket_rows=50, accuracy=100).collect()
+    finally:
+        spark.conf.unset("tillroll.broadcast.maxRows")
+    by_group = {}
+    for g, x in rows:
+        if x is not None and not math.isnan(x):
+            by_group.setdefault(g, []).append(x)
+    for r in got:
+        assert math.isclose(r["value"], _brute(by_group[r["g"]], r["q"]), rel_tol=1e-12, abs_tol=1e-9)

@@ -64,7 +64,7 @@ def position_within_key(
     w = Window.partitionBy(*kcols).orderBy(col(order_col))
     if not hot:
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    is_hot = _key_in(keys, hot)
+    is_hot = _key_in(keys, hot, df.schema)
     cold = df.where(~is_hot | is_hot.isNull()).withColumn(name, F.row_number().over(w).cast("bigint"))
     # The sorted positions must not change between the passes that read them,
     # so the sorted rows are stored once.

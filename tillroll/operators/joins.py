@@ -70,12 +70,28 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -
     return out
 
 
-def _key_in(keys: Sequence[str], values: list[tuple], prefix: str = "") -> Column:
-    cols = [F.col(f"`{prefix}{k}`") for k in keys]
+def _literal(value) -> Column:
+    """Literal for a key value; struct values (Rows) become struct literals."""
+    from pyspark.sql import Row
+
+    if isinstance(value, Row):
+        return F.struct(*[_literal(value[name]).alias(name) for name in value.__fields__])
+    return F.lit(value)
+
+
+def _key_in(keys: Sequence[str], values: list[tuple], schema=None) -> Column:
+    """True where the key columns equal one of ``values``."""
+    cols = [F.col(f"`{k}`") for k in keys]
+    types = [schema[k].dataType if schema is not None else None for k in keys]
+
+    def lit(v, t):
+        c = _literal(v)
+        return c.cast(t) if t is not None else c
+
     if len(keys) == 1:
-        return cols[0].isin([v[0] for v in values])
+        return cols[0].isin(*[lit(v[0], types[0]) for v in values])
     packed = F.struct(*cols)
-    return packed.isin([F.struct(*[F.lit(x) for x in v]) for v in values])
+    return packed.isin(*[F.struct(*[lit(x, t).alias(k) for x, t, k in zip(v, types, keys)]) for v in values])
 
 
 def _join(
@@ -115,7 +131,7 @@ def skew_split_join(
     hot = hot_keys(big, keys, share)
     if not hot:
         return _join(big, small, keys, how, condition)
-    is_hot = _key_in(keys, hot)
+    is_hot = _key_in(keys, hot, big.schema)
     hot_part = _join(big.where(is_hot), F.broadcast(small.where(is_hot)), keys, how, condition)
     cold_part = _join(big.where(~is_hot | is_hot.isNull()), small.where(~is_hot), keys, how, condition)
     return hot_part.unionByName(cold_part)
