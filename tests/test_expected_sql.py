@@ -19,3 +19,19 @@ def test_matches_expected_sql(spark, data_root, folder, name):
     got = df.collect()
     cols, expected = duck_rows(EXPECTED_SQL[name], data_dir)
     assert_same_rows(got, df.columns, cols, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["sales_wide_view", "orphan_sales", "customer_sales_profile", "sales_by_customer_region", "sales_by_store"],
+)
+def test_join_reports_without_broadcasts(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("tillroll.broadcast.maxRows", "0")
+    try:
+        df = getattr(jobs, name)(spark, data_dir)
+        got = df.collect()
+    finally:
+        spark.conf.unset("tillroll.broadcast.maxRows")
+    cols, expected = duck_rows(EXPECTED_SQL[name], data_dir)
+    assert_same_rows(got, df.columns, cols, expected)
