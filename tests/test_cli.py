@@ -92,3 +92,21 @@ def test_csv_sales_feed_prepares_like_parquet(spark, data_root, scratch):
         return sorted(tuple(r) for r in spark.read.parquet(p).drop("_ord").collect())
 
     assert rows(a) == rows(b)
+
+
+@pytest.mark.parametrize("literal_limit", [1000, 1])
+def test_multi_file_feed_keeps_file_order(spark, data_root, scratch, monkeypatch, literal_limit):
+    from tillroll.plans.customers import prepare_customers_frame
+    from tillroll.sources import feeds
+
+    monkeypatch.setattr(feeds, "LITERAL_RANK_FILES", literal_limit)
+    src = os.path.join(data_root, "sf0.001", "customers_data.parquet")
+    table = pq.read_table(src)
+    folder = os.path.join(scratch, "customers_parts")
+    os.makedirs(folder)
+    step = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+    whole = prepare_customers_frame(feeds.read_feed(spark, src, feeds.CUSTOMERS, snake_case=True))
+    parts = prepare_customers_frame(feeds.read_feed(spark, folder, feeds.CUSTOMERS, snake_case=True))
+    assert sorted(tuple(r) for r in parts.collect()) == sorted(tuple(r) for r in whole.collect())
