@@ -16,7 +16,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import extract_first_decimal
@@ -522,8 +522,6 @@ def loyalty_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import Window
-
     counts = _prepared_customers(spark, data_dir).groupBy("region", "engagement_style").agg(
         F.count("*").cast("bigint").alias("customers")
     )
