@@ -53,7 +53,7 @@ def test_restore_refuses_to_overwrite_its_input(spark, data_root, scratch):
 
 
 def test_preparation_removes_its_staging_tables(spark, data_root, scratch):
-    from tillroll.plans.common import checkpoint_dir
+    from tillroll.staging import checkpoint_dir
 
     root = checkpoint_dir(spark).replace("file:", "")
     before = set(os.listdir(root)) if os.path.isdir(root) else set()

@@ -28,8 +28,8 @@ from tillroll.plans import enrichment, reports
 from tillroll.plans import products as product_plan
 from tillroll.plans import sales as sales_plan
 from tillroll.plans import warehouse_load
-from tillroll.plans.common import scratch_path
 from tillroll.sources import csv as csv_io
+from tillroll.staging import scratch_path
 from tillroll.sources.feeds import (
     CAMPAIGNS,
     CUSTOMERS,

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.staging import materialize
+
 from tillroll.operators.columns import col, require_columns
 
 
@@ -55,8 +57,6 @@ def position_within_key(
     across partition boundaries. ``order_col`` must be unique within a key.
     """
     from tillroll.operators.joins import _key_in, hot_keys
-    from tillroll.plans.common import materialize
-
     keys = _keys(subset)
     require_columns(df, keys + [order_col])
     kcols = [col(k) for k in keys]

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.staging import materialize
+
 from tillroll.operators.columns import col, require_columns
 
 
 def running_max_before(df: DataFrame, value: str, order_col: str, name: str = "running_max") -> DataFrame:
     """Add ``name``: the maximum of ``value`` over all rows earlier in
     ``order_col`` order (NULL for the first row). ``order_col`` must be unique."""
-    from tillroll.plans.common import materialize
-
     require_columns(df, [value, order_col])
     ordered = df.repartitionByRange(col(order_col)).withColumn("_part", F.spark_partition_id())
     # Partition numbers must stay fixed for the passes below: store the rows once.

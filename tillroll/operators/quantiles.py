@@ -34,6 +34,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.staging import materialize
+
 from tillroll.operators.joins import attach_small_table
 
 DEFAULT_ACCURACY = 10_000
@@ -78,8 +80,6 @@ def _store(df: DataFrame) -> DataFrame:
     rows = df.limit(LOCAL_TABLE_ROWS + 1).collect()
     if len(rows) <= LOCAL_TABLE_ROWS:
         return df.sparkSession.createDataFrame(rows, df.schema)
-    from tillroll.plans.common import materialize
-
     return materialize(df, "quantile-brackets")
 
 

@@ -23,8 +23,8 @@ from tillroll.operators.categories import map_categories
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.repairs import fill_constant
-from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import CUSTOMERS, ORDER, read_feed
+from tillroll.staging import materialize, staging_scope
 
 # Normalised spelling (trimmed, lower case) -> engagement style label.
 ENGAGEMENT_STYLES = {

@@ -37,8 +37,8 @@ from tillroll.functions.numbers import plain_decimal
 from tillroll.functions.text import lookup
 from tillroll.operators.categories import without_spaces_lower
 from tillroll.operators.filters import quantile_cap
-from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import ORDER, SALES, SCHEMAS, read_feed
+from tillroll.staging import materialize, staging_scope
 
 # Payment spelling with spaces removed, lower case -> standard label.
 PAYMENT_METHODS = {"creditcard": "Credit Card", "paypal": "PayPal", "giftcard": "GiftCard"}

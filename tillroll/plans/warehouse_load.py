@@ -23,8 +23,8 @@ from tillroll.operators.checks import KeyViolation, primary_key_violations
 from tillroll.operators.columns import drop_if_present, rename_columns, select_if_present
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
-from tillroll.plans.common import materialize, staging_scope
 from tillroll.sources.feeds import ORDER, with_file_order
+from tillroll.staging import materialize, staging_scope
 from tillroll.sources.warehouse import (
     CAMPAIGN,
     CUSTOMER,

@@ -1,4 +1,8 @@
-"""Helpers shared by the jobs: scratch locations and materialisation."""
+"""Scratch locations and materialisation of intermediate tables.
+
+Every job that stores an intermediate result writes it under the session's
+checkpoint folder (``spark.checkpoint.dir``), on storage that all executors reach.
+"""
 
 from __future__ import annotations
 
