@@ -19,10 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_date
+from tillroll.functions.missing import is_missing_text
 from tillroll.functions.numbers import extract_first_decimal
-from tillroll.functions.text import normalize_case
+from tillroll.functions.text import lookup, normalize_case, title_case_runs, trim_space
 from tillroll.operators import checks, dedup, filters, profile, repairs
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.synth import randomize_dates
 from tillroll.plans import customers as customer_plan
 from tillroll.plans import enrichment, reports
 from tillroll.plans import products as product_plan
@@ -296,8 +299,6 @@ def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def randomize_sale_dates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    from tillroll.operators.synth import randomize_dates
-
     return randomize_dates(_fact(spark, data_dir), "sale_date", "sale_id", seed).select("sale_id", "sale_date")
 
 
@@ -410,9 +411,6 @@ def late_arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present raw sale-date spellings that cannot be read (they fall back to the
     default date in preparation), with their row counts."""
-    from tillroll.functions.dates import parse_date
-    from tillroll.functions.missing import is_missing_text
-
     raw = _raw(spark, data_dir, SALES, with_order=False, null_missing=False)
     bad = raw.where(~is_missing_text(F.col("SaleDate")) & parse_date(F.col("SaleDate")).isNull())
     return bad.groupBy(F.col("SaleDate").alias("sale_date_text")).agg(F.count("*").cast("bigint").alias("rows"))
@@ -532,6 +530,43 @@ def most_common_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.most_common_value(_prepared_customers(spark, data_dir), "region")
 
 
+def _spelling_report(raw: DataFrame, column: str, standard) -> DataFrame:
+    """Rows per present raw spelling (exact text) with the value it becomes."""
+    counts = raw.where(~is_missing_text(F.col(column))).groupBy(F.col(column).alias("spelling")).agg(
+        F.count("*").cast("bigint").alias("rows")
+    )
+    return counts.select("spelling", standard(F.col("spelling")).alias("standard"), "rows")
+
+
+def region_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw region spelling with its standard form (trimmed, letter runs
+    capitalised) and the rows carrying it."""
+    raw = _raw(spark, data_dir, CUSTOMERS, with_order=False, null_missing=False)
+    return _spelling_report(raw, "Region", lambda c: title_case_runs(trim_space(c)))
+
+
+def engagement_style_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw engagement style spelling with the label preparation gives it."""
+    raw = _raw(spark, data_dir, CUSTOMERS, with_order=False, null_missing=False)
+    return _spelling_report(
+        raw,
+        "EngagementStyle",
+        lambda c: F.coalesce(
+            lookup(normalize_case(c), customer_plan.ENGAGEMENT_STYLES), F.lit(customer_plan.UNKNOWN_STYLE)
+        ),
+    )
+
+
+def supplier_tier_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw supplier tier spelling with the tier preparation gives it."""
+    raw = _raw(spark, data_dir, PRODUCTS, with_order=False, null_missing=False)
+    return _spelling_report(
+        raw,
+        "SupplierTier",
+        lambda c: F.coalesce(lookup(normalize_case(c), product_plan.SUPPLIER_TIERS), F.lit(product_plan.DEFAULT_TIER)),
+    )
+
+
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir, CUSTOMERS, null_missing=False)
     return dedup.duplicate_rows(raw, "CustomerID", ORDER).drop(ORDER)

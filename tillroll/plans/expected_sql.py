@@ -713,6 +713,26 @@ SELECT store_id, count(*) AS sales, count(*) FILTER (WHERE late) AS late_sales,
        CAST(max(CASE WHEN late THEN date_diff('day', d, hwm) END) AS BIGINT) AS max_days_late
 FROM flagged GROUP BY store_id"""
 
+REGION_SPELLING_REPORT = f"""
+SELECT Region AS spelling, {_title(_trim('Region'))} AS standard, count(*) AS rows
+FROM customers_data WHERE NOT {_missing('Region', True)} GROUP BY Region"""
+
+ENGAGEMENT_STYLE_MAPPING_REPORT = f"""
+SELECT EngagementStyle AS spelling,
+       CASE lower({_trim('EngagementStyle')})
+         WHEN 'mobile' THEN 'Mobile' WHEN 'tablet' THEN 'Mobile' WHEN 'desktop' THEN 'Desktop'
+         WHEN 'instore' THEN 'InStore' WHEN 'kiosk' THEN 'InStore' ELSE 'Unknown' END AS standard,
+       count(*) AS rows
+FROM customers_data WHERE NOT {_missing('EngagementStyle', True)} GROUP BY EngagementStyle"""
+
+SUPPLIER_TIER_MAPPING_REPORT = f"""
+SELECT SupplierTier AS spelling,
+       CASE lower({_trim('SupplierTier')})
+         WHEN 'basic' THEN 'Basic' WHEN 'preferred' THEN 'Preferred' WHEN 'premium' THEN 'Premium'
+         ELSE 'Standard' END AS standard,
+       count(*) AS rows
+FROM products_data WHERE NOT {_missing('SupplierTier', True)} GROUP BY SupplierTier"""
+
 CUSTOMER_PREPARATION_AUDIT = WITH_CUSTOMERS + """
 , c AS (
   SELECT (SELECT count(*) FROM customers_data) AS read,
@@ -801,6 +821,9 @@ EXPECTED_SQL: dict[str, str] = {
     "customer_first_purchase_cohort": CUSTOMER_FIRST_PURCHASE_COHORT,
     "unparsed_sale_dates": UNPARSED_SALE_DATES,
     "late_arriving_sales": LATE_ARRIVING_SALES,
+    "region_spelling_report": REGION_SPELLING_REPORT,
+    "engagement_style_mapping_report": ENGAGEMENT_STYLE_MAPPING_REPORT,
+    "supplier_tier_mapping_report": SUPPLIER_TIER_MAPPING_REPORT,
     "customer_preparation_audit": CUSTOMER_PREPARATION_AUDIT,
     "product_preparation_audit": PRODUCT_PREPARATION_AUDIT,
 }
