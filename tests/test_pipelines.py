@@ -288,3 +288,21 @@ def test_create_tables_never_touches_existing_tables(spark, sf, scratch):
         assert wh.table("store").count() == 1
     finally:
         spark.conf.unset("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_payment_case_normalisation_is_idempotent(spark, sf):
+    from tillroll.functions.text import normalize_case
+
+    once = jobs.normalize_payment_case(spark, sf)
+    twice = once.withColumn("PaymentMethod", normalize_case(F.col("PaymentMethod")))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+@pytest.mark.parametrize("table", ["customers_data", "products_data", "sales_data"])
+def test_restore_undoes_enrichment(spark, sf, scratch, table):
+    src = table_path(sf, table)
+    enriched = os.path.join(scratch, "enriched")
+    enrichment.enrich_feed(spark, src, table, seed=9, output_path=enriched)
+    from_enriched = enrichment.restore_feed(spark, enriched, table, os.path.join(scratch, "r1"))
+    from_raw = enrichment.restore_feed(spark, src, table, os.path.join(scratch, "r2"))
+    assert from_enriched.collect() == from_raw.collect()
