@@ -110,3 +110,37 @@ def test_multi_file_feed_keeps_file_order(spark, data_root, scratch, monkeypatch
     whole = prepare_customers_frame(feeds.read_feed(spark, src, feeds.CUSTOMERS, snake_case=True))
     parts = prepare_customers_frame(feeds.read_feed(spark, folder, feeds.CUSTOMERS, snake_case=True))
     assert sorted(tuple(r) for r in parts.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_ingest_command_appends_each_transaction_once(spark, data_root, scratch):
+    import shutil
+
+    from tests.compare import assert_same_rows, duck_rows
+    from tillroll.plans.expected_sql import EXPECTED_SQL
+    from tillroll.streaming.ingest import read_sale_table
+
+    sf = os.path.join(data_root, "sf0.001")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf, "sales_data.parquet"), os.path.join(landing, "sales_0001.parquet"))
+    args = [
+        "ingest",
+        "--source", landing,
+        "--pattern", "sales_*.parquet",
+        "--sale-table", os.path.join(scratch, "sale"),
+        "--quarantine", os.path.join(scratch, "rejects"),
+        "--checkpoints", os.path.join(scratch, "ckpt"),
+        "--store-totals", os.path.join(scratch, "totals"),
+        "--stores", os.path.join(sf, "stores_data.parquet"),
+    ]
+    try:
+        assert main(args) == 0
+        assert main(args) == 0  # a second run finds nothing new
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = read_sale_table(spark, os.path.join(scratch, "sale"))
+    cols, expected = duck_rows(EXPECTED_SQL["stream_sales_ingest"], sf)
+    assert_same_rows(got.collect(), got.columns, cols, expected)
+    totals = spark.read.parquet(os.path.join(scratch, "totals"))
+    cols, expected = duck_rows(EXPECTED_SQL["stream_sales_by_store"], sf)
+    assert_same_rows(totals.collect(), totals.columns, cols, expected)
