@@ -25,6 +25,7 @@ def _session(name: str) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return its exit code."""
     parser = argparse.ArgumentParser(prog="tillroll")
     sub = parser.add_subparsers(dest="command", required=True)
 

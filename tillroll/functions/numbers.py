@@ -60,6 +60,7 @@ def truncate_toward_zero(c: Column) -> Column:
 
 
 def is_infinite(c: Column) -> Column:
+    """True for positive or negative infinity."""
     return (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
 
 

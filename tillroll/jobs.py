@@ -179,24 +179,29 @@ def prepare_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run product preparation into a fresh location and return its rows."""
     out = scratch_path(spark, "prepared-products")
     return product_plan.prepare_products(spark, table_path(data_dir, PRODUCTS), out)
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run sales preparation into a fresh location and return its rows."""
     out = scratch_path(spark, "prepared-sales")
     return sales_plan.prepare_sales(spark, table_path(data_dir, SALES), out)
 
 
 def clean_product_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product value rules on the raw product feed: valid whole stock, four known tiers."""
     return product_plan.clean_product_values(_raw_products_nulled(spark, data_dir))
 
 
 def quarantine_bad_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw sale the sales preparation rejected, with the first rule it failed."""
     return _read(spark, build(spark, data_dir).quarantine)
 
 
 def sales_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, removed, repaired and written at each step of the sales preparation run."""
     return _read(spark, build(spark, data_dir).audit)
 
 
@@ -240,6 +245,7 @@ def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale fact of the star warehouse loaded from the prepared feeds."""
     return _fact(spark, data_dir)
 
 
@@ -292,6 +298,7 @@ def load_mapped_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared customers written as a headed CSV folder and read back."""
     out = scratch_path(spark, "export-customers-csv")
     prepared = _prepared_customers(spark, data_dir)
     csv_io.csv_sink(prepared, out)
@@ -299,6 +306,7 @@ def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def randomize_sale_dates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each fact sale with a seeded demonstration date in 2025."""
     return randomize_dates(_fact(spark, data_dir), "sale_date", "sale_id", seed).select("sale_id", "sale_date")
 
 
@@ -306,70 +314,87 @@ def randomize_sale_dates(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per known store with its region, by region then total descending."""
     return reports.sales_by_store(_fact(spark, data_dir), _stores(spark, data_dir))
 
 
 def sales_by_region_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per store region and campaign name."""
     return reports.sales_by_region_campaign(_fact(spark, data_dir), _stores(spark, data_dir), _campaigns(spark, data_dir))
 
 
 def store_rank_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's rank and share of its region's total sales."""
     return reports.store_rank_within_region(sales_by_store(spark, data_dir))
 
 
 def customer_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: sales, total, first and last sale, stores visited and region."""
     return reports.customer_sales_profile(_fact(spark, data_dir), _prepared_customers(spark, data_dir))
 
 
 def sales_by_customer_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, buyers and total per prepared customer region."""
     return reports.sales_by_customer_region(_fact(spark, data_dir), _prepared_customers(spark, data_dir))
 
 
 def sales_by_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, buyers and total per customer cohort (year joined)."""
     return reports.sales_by_join_year(_fact(spark, data_dir), _prepared_customers(spark, data_dir))
 
 
 def sales_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, total and mean amount per prepared product category."""
     return reports.sales_by_product_category(_fact(spark, data_dir), _prepared_products(spark, data_dir))
 
 
 def sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and total per standard payment method."""
     return reports.sales_by_payment_method(_prepared_sales(spark, data_dir, keep_order=True))
 
 
 def monthly_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and total per store and calendar month."""
     return reports.monthly_sales_by_store(_fact(spark, data_dir))
 
 
 def daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, distinct buyers and total per sale date."""
     return reports.daily_sales_totals(_fact(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the largest totals, ranked."""
     return reports.top_customers_by_sales(_fact(spark, data_dir), 100)
 
 
 def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the largest totals, ranked, with their names."""
     return reports.top_products_by_sales(_fact(spark, data_dir), _prepared_products(spark, data_dir), 20)
 
 
 def campaign_sales_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, sales dated inside and outside its date window."""
     return reports.campaign_sales_in_window(_fact(spark, data_dir), _campaigns(spark, data_dir))
 
 
 def discount_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and maximum discount and full-discount sales per store."""
     return reports.discount_summary_by_store(_fact(spark, data_dir))
 
 
 def sale_amount_quantiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 99th percentile of sale amounts per store."""
     return reports.sale_amount_quantiles_by_store(_fact(spark, data_dir))
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales and estimated distinct buyers per store."""
     return reports.approx_distinct_customers_by_store(_fact(spark, data_dir))
 
 
 def sales_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact sale with its customer, product, store and campaign attributes."""
     return reports.sales_wide_view(
         _fact(spark, data_dir),
         _prepared_customers(spark, data_dir),
@@ -380,6 +405,7 @@ def sales_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact sales whose customer, product, store or campaign has no dimension row."""
     fact = _fact(spark, data_dir)
     dims = [
         ("customer_id", _prepared_customers(spark, data_dir)),
@@ -395,10 +421,12 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_store_and_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and total per store and standard payment method."""
     return reports.sales_by_store_and_payment_method(_prepared_sales(spark, data_dir, keep_order=True), _stores(spark, data_dir))
 
 
 def customer_first_purchase_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, sales and total per month of first purchase."""
     return reports.customer_first_purchase_cohort(_fact(spark, data_dir))
 
 
@@ -420,6 +448,7 @@ def unparsed_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, minimum, maximum, mean and sample deviation of prepared sale amounts."""
     s = profile.numeric_summary(_prepared_sales(spark, data_dir), "sale_amount")
     return s.select(
         "n",
@@ -434,6 +463,7 @@ SALE_AMOUNT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quantiles of prepared sale amounts, the 99th percentile included."""
     got = exact_quantiles(_prepared_sales(spark, data_dir), "sale_amount", SALE_AMOUNT_QUANTILES)
     qs = spark.createDataFrame([(q,) for q in SALE_AMOUNT_QUANTILES], "q double")
     return qs.join(got, "q", "left").select("q", "value")
@@ -452,16 +482,19 @@ def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def extract_first_decimal_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw sale's amount text with its first digits-dot-digits number."""
     raw = _raw(spark, data_dir, SALES, with_order=False)
     return raw.select("TransactionID", "SaleAmount", extract_first_decimal(F.col("SaleAmount")).alias("amount"))
 
 
 def normalize_payment_case(spark: SparkSession, data_dir: str, case: str = "lower") -> DataFrame:
+    """Raw sales with the payment method trimmed and lower-cased."""
     raw = _raw(spark, data_dir, SALES, with_order=False)
     return raw.withColumn("PaymentMethod", normalize_case(F.col("PaymentMethod"), case))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of every column of the prepared sales."""
     return profile.describe_columns(_prepared_sales(spark, data_dir))
 
 
@@ -469,28 +502,34 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_stock_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw products within three sample deviations of the mean stock level."""
     return filters.filter_sigma(_raw_products_nulled(spark, data_dir), "stock_level", 3.0)
 
 
 def fill_stock_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw products with missing stock filled by the median stock level."""
     return repairs.fill_median(_raw_products_nulled(spark, data_dir), "stock_level")
 
 
 def fill_tier_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw products with missing supplier tiers filled by the most frequent tier."""
     return repairs.fill_mode(_raw_products_nulled(spark, data_dir), "supplier_tier")
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct present product categories of the raw product feed."""
     return profile.distinct_values(_raw(spark, data_dir, PRODUCTS, with_order=False), "Category", name="category")
 
 
 def mean_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and mean unit price per prepared category."""
     return _prepared_products(spark, data_dir).groupBy("category").agg(
         F.count("*").cast("bigint").alias("n"), F.avg("unit_price").alias("mean_price")
     )
 
 
 def stock_by_supplier_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, total stock and mean price per prepared supplier tier."""
     return _prepared_products(spark, data_dir).groupBy("supplier_tier").agg(
         F.count("*").cast("bigint").alias("products"),
         F.sum("stock_level").cast("bigint").alias("total_stock"),
@@ -502,15 +541,18 @@ def stock_by_supplier_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_customers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer feed, or an empty table when it cannot be read."""
     return csv_io.scan_lenient(spark, table_path(data_dir, CUSTOMERS), SCHEMAS[CUSTOMERS])
 
 
 def region_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw region spelling, most frequent first."""
     raw = _raw(spark, data_dir, CUSTOMERS, with_order=False, null_missing=False)
     return profile.value_counts(raw, "Region", name="region", count_name="n")
 
 
 def loyalty_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and loyalty point statistics per prepared region."""
     return _prepared_customers(spark, data_dir).groupBy("region").agg(
         F.count("*").cast("bigint").alias("customers"),
         F.avg("loyalty_points").alias("mean_points"),
@@ -520,6 +562,7 @@ def loyalty_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share per prepared region and engagement style."""
     counts = _prepared_customers(spark, data_dir).groupBy("region", "engagement_style").agg(
         F.count("*").cast("bigint").alias("customers")
     )
@@ -527,6 +570,7 @@ def engagement_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_common_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region held by the most prepared customers."""
     return profile.most_common_value(_prepared_customers(spark, data_dir), "region")
 
 
@@ -568,6 +612,7 @@ def supplier_tier_mapping_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw customer row whose id repeats, numbered in file order."""
     raw = _raw(spark, data_dir, CUSTOMERS, null_missing=False)
     return dedup.duplicate_rows(raw, "CustomerID", ORDER).drop(ORDER)
 
@@ -583,19 +628,23 @@ def _raw_feeds(spark, data_dir, stored: bool = True) -> dict[str, DataFrame]:
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and empty-text cells per column of the three raw feeds."""
     return profile.missing_counts(_raw_feeds(spark, data_dir))
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type, present cells and rows per column of the three raw feeds."""
     return profile.column_info(_raw_feeds(spark, data_dir))
 
 
 def head_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw sales in file order."""
     raw = _raw(spark, data_dir, SALES, null_missing=False)
     return profile.head_rows(raw, 5, ORDER)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys in the raw feeds and dimensions."""
     tables = dict(_raw_feeds(spark, data_dir))
     tables[STORES] = _stores(spark, data_dir)
     tables[CAMPAIGNS] = _campaigns(spark, data_dir)
@@ -636,26 +685,32 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The customer feed with seeded dirty loyalty points and engagement styles."""
     return enrichment.enrich_feed(spark, table_path(data_dir, CUSTOMERS), CUSTOMERS, seed)
 
 
 def enrich_products(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The product feed with seeded dirty stock levels and supplier tiers."""
     return enrichment.enrich_feed(spark, table_path(data_dir, PRODUCTS), PRODUCTS, seed)
 
 
 def enrich_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The sales feed with seeded dirty discounts and payment methods."""
     return enrichment.enrich_feed(spark, table_path(data_dir, SALES), SALES, seed)
 
 
 def restore_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed's base columns, written to a new location."""
     return enrichment.restore_feed(spark, table_path(data_dir, CUSTOMERS), CUSTOMERS, scratch_path(spark, "restored-customers"))
 
 
 def restore_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product feed's base columns, written to a new location."""
     return enrichment.restore_feed(spark, table_path(data_dir, PRODUCTS), PRODUCTS, scratch_path(spark, "restored-products"))
 
 
 def restore_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales feed's base columns, written to a new location."""
     return enrichment.restore_feed(spark, table_path(data_dir, SALES), SALES, scratch_path(spark, "restored-sales"))
 
 
@@ -682,11 +737,13 @@ def _run_ingest(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale table after streaming the sales feed in: one row per transaction."""
     paths = _run_ingest(spark, data_dir)
     return ingest.read_sale_table(spark, paths.sale_table)
 
 
 def stream_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sales totals per store after the sales feed has streamed in."""
     paths = _run_ingest(spark, data_dir)
     ingest.start_store_totals(spark, paths, _stores(spark, data_dir)).awaitTermination()
     return spark.read.parquet(paths.store_totals)

@@ -18,6 +18,7 @@ def col(name: str) -> Column:
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise ValueError naming every column of ``names`` that ``df`` lacks."""
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"unknown column(s): {', '.join(missing)}")

@@ -57,6 +57,7 @@ def quantile_cap(
 
 
 def filter_quantile_cap(df: DataFrame, column: str, q: float = 0.99, min_val: float = 0.0) -> DataFrame:
+    """``quantile_cap`` without the cut value: keep ``min_val <= x <= p``."""
     return quantile_cap(df, column, q, min_val)[0]
 
 

@@ -66,6 +66,7 @@ class RankTarget:
 
 
 def quantile_target(q: float) -> RankTarget:
+    """Target for the linear-interpolation quantile q."""
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must lie in [0, 1], got {q}")
     return RankTarget(hint=float(q), kind="quantile", param=float(q))
@@ -368,4 +369,5 @@ def exact_quantile_values(df: DataFrame, value: str, qs: Sequence[float], **kwar
 
 
 def exact_median(df: DataFrame, value: str) -> float | None:
+    """Exact median of ``value`` over the whole table."""
     return exact_quantile_values(df, value, [0.5])[0]

@@ -85,6 +85,7 @@ def payment_label(c: Column) -> Column:
 
 
 def sale_date(c: Column) -> Column:
+    """Parsed sale date, or the fallback date when the text cannot be read."""
     return F.coalesce(parse_date(c, DEFAULT_FALLBACK_FORMATS), F.to_date(F.lit(FALLBACK_DATE)))
 
 

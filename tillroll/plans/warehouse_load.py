@@ -62,11 +62,13 @@ def customer_dimension(prepared_customers: DataFrame) -> DataFrame:
 
 
 def product_dimension(prepared_products: DataFrame) -> DataFrame:
+    """Warehouse products: the prepared product columns the star schema keeps."""
     return conform(prepared_products, STAR_SCHEMAS[PRODUCT], allow_extra=True)
 
 
 @dataclass
 class StarTables:
+    """The five star tables as DataFrames, before they are written."""
     customer: DataFrame
     product: DataFrame
     store: DataFrame
@@ -217,6 +219,7 @@ MAPPED_RULES: dict[str, TableRule] = {
 
 
 def apply_rule(df: DataFrame, rule: TableRule) -> DataFrame:
+    """Rename, drop, then keep columns as ``rule`` says; absent names are ignored."""
     out = rename_columns(df, rule.rename, strict=False)
     out = drop_if_present(out, list(rule.drop))
     if rule.keep is not None:

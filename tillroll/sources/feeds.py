@@ -191,4 +191,5 @@ def feed(spark: SparkSession, data_dir: str, name: str, **kwargs) -> DataFrame:
 
 
 def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_dimension`` for the table ``name`` under ``data_dir``."""
     return read_dimension(spark, table_path(data_dir, name), name)
