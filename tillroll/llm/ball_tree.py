@@ -108,13 +108,13 @@ def _search_shard(k: int):
     def run(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(shard["vector"].str.len().max(), queries["vector"].str.len().max())
+        width = max(shard["vector"].str.len().max(), queries["q_vector"].str.len().max())
         search = Search(
             _matrix(shard["vector"], width),
             shard["vec_id"].to_numpy(np.int64),
-            _matrix(queries["vector"], width),
-            queries["vec_id"].to_numpy(np.int64),
-            queries["least"].to_numpy(np.int64),
+            _matrix(queries["q_vector"], width),
+            queries["q_vec_id"].to_numpy(np.int64),
+            queries["q_least"].to_numpy(np.int64),
             k,
         )
         search.visit(build_tree(search.points), np.arange(len(queries)))
@@ -165,7 +165,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     asking = spread.filter("asks").drop("asks")
 
     def search(queries: DataFrame) -> DataFrame:
-        pairs = stored.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
+        asked = queries.toDF(*[f"q_{c}" for c in queries.columns])
+        pairs = stored.groupBy("shard", "block").cogroup(asked.groupBy("q_shard", "q_block"))
         return pairs.applyInPandas(_search_shard(k), HITS)
 
     home = materialize(search(asking.withColumn("least", F.lit(NO_SCORE))), "top-k-home")

@@ -23,6 +23,8 @@ WINDOW = 512
 STRIDE = 2
 #: Windows that pass through the network together.
 BATCH = 64
+#: Rows classified together.
+ROWS = 512
 #: Most labelled texts per language that the network is fitted on; the rest only gets predictions.
 TRAIN_TEXTS = 300
 #: Most characters taken from one of them, from a place that its hash chooses.
@@ -202,14 +204,17 @@ def _predict(net: ByteConvNet, texts: list[bytes]) -> tuple[list[str], list[floa
     return [net.labels[i] for i in mean.argmax(axis=1)], mean.max(axis=1).tolist()
 
 
-def predict_languages(texts: DataFrame, net: ByteConvNet | None, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to rows; ``und`` with score 0 where there is no letter."""
-    kept = [f for f in texts.schema.fields if f.name != text_col]
+def predict_languages(texts: DataFrame, net: ByteConvNet | None, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to rows; ``und`` with score 0 where there is no letter.
+
+    The text itself is only handed on if ``keep_text`` is set.
+    """
+    kept = [f for f in texts.schema.fields if keep_text or f.name != text_col]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", lang_pred string, score double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = batch.drop(columns=[text_col, "has_letter"])
+        for batch in (whole[i : i + ROWS] for whole in batches for i in range(0, len(whole), ROWS)):
+            out = batch[[f.name for f in kept]]
             readable = batch["has_letter"].to_numpy(bool) & (net is not None)
             lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             if readable.any():

@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _MARK = MARK.encode()
-#: Segmentations of words that a task remembers before it starts anew.
-REMEMBERED = 400_000
-#: Most characters of a word that is segmented together with others and remembered.
+#: Characters of segmented words that a task remembers before it starts anew.
+REMEMBERED = 6_000_000
+#: Most characters of a word that is segmented together with others.
 SHORT = 40
 #: Rows encoded together.
 ROWS = 256
@@ -83,6 +84,29 @@ class DoubleArrayTrie:
         return cls(*(np.array(a[:used], np.int32) for a in (base, check, value)))
 
 
+@dataclass
+class Ragged:
+    """Rows of different lengths in one array."""
+
+    values: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: list[np.ndarray], kind: type) -> Ragged:
+        return cls(np.empty(0, kind), np.empty(0, np.int64), np.empty(0, np.int64)).extended(rows)
+
+    def extended(self, rows: list[np.ndarray]) -> Ragged:
+        sizes = np.concatenate([self.sizes, np.fromiter(map(len, rows), np.int64)])
+        return Ragged(np.concatenate([self.values, *rows]), np.cumsum(sizes) - sizes, sizes)
+
+    def joined(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen rows one after the other."""
+        sizes = self.sizes[chosen]
+        before = np.cumsum(sizes) - sizes
+        return self.values[np.repeat(self.starts[chosen] - before, sizes) + np.arange(sizes.sum())]
+
+
 @dataclass
 class Vocabulary:
     """Pieces by id with their log scores, and the id of each byte piece."""
@@ -126,14 +150,21 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words: dict[str, list[int]] = {}
+        self.forget()
         # A text can be cut before each run of blanks if no piece goes on after one.
         self.cuts = not any(_MARK in p.lstrip(_MARK) for p in vocabulary.pieces)
-        self.plain = [p.replace(_MARK, b" ") for p in vocabulary.pieces]
+        plain = [p.replace(_MARK, b" ") for p in vocabulary.pieces]
         for b, i in enumerate(vocabulary.byte_ids):
-            self.plain[i] = bytes([b])
+            plain[i] = bytes([b])
+        self.plain = Ragged.of([np.frombuffer(p, np.uint8) for p in plain], np.uint8)
+
+    def forget(self) -> None:
+        """Start anew with no remembered words."""
+        self.words: dict[str, int] = {}
+        self.known = Ragged.of([], np.int32)
+        self.held = 0
 
-    def _segment(self, words: list[bytes]) -> list[list[int]]:
+    def _segment(self, words: list[bytes]) -> list[np.ndarray]:
         """Viterbi for many words at once, one byte position after the other."""
         v = self.vocabulary
         base, check, value = v.trie.base, v.trie.check, v.trie.value
@@ -171,9 +202,9 @@ class Codec:
             at = start[at, rows]
             rows, at = rows[at > 0], at[at > 0]
         owner, found = (np.concatenate(part[::-1]) for part in zip(*steps, strict=True))
-        ids = found[np.argsort(owner, kind="stable")].tolist()
+        ids = found[np.argsort(owner, kind="stable")]
         ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
-        out: list[list[int]] = [[]] * len(words)
+        out = [ids] * len(words)
         for i, begin, end in zip(order, [0, *ends], ends, strict=False):
             out[i] = ids[begin:end]
         return out
@@ -202,19 +233,26 @@ class Codec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty one has none."""
         parts = [(_WORDS.findall(" " + t) if self.cuts else [" " + t]) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        known = self.words
-        new = [w for w in set().union(*parts) if w not in known]
+        if self.held > REMEMBERED:
+            self.forget()
+        new = list(set().union(*parts).difference(self.words))
         short = [w for w in new if len(w) <= SHORT and MARK not in w]
-        if short:
-            known.update(zip(short, self._segment([w.replace(" ", MARK).encode() for w in short]), strict=True))
-        long = {w: self._segment_long(w) for w in new if w not in known}
-        return [np.array([i for w in words for i in (known.get(w) or long[w])], np.int32) for words in parts]
+        long = [w for w in new if len(w) > SHORT or MARK in w]
+        if new:
+            found = self._segment([w.replace(" ", MARK).encode() for w in short]) if short else []
+            found += [np.array(self._segment_long(w), np.int32) for w in long]
+            self.words.update(zip(short + long, range(len(self.words), len(self.words) + len(new)), strict=True))
+            self.known = self.known.extended(found)
+            self.held += sum(map(len, new))
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64)
+        ids = self.known.joined(numbers)
+        words = np.cumsum([0, *map(len, parts)])
+        at = np.concatenate([[0], np.cumsum(self.known.sizes[numbers])])[words]
+        return [ids[begin:end] for begin, end in zip(at, at[1:], strict=False)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` encode, without the marker put before it."""
-        return b"".join(map(self.plain.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        return self.plain.joined(ids).tobytes().decode("utf-8", "replace")[1:]
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +266,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(vocabulary.value)
-        is_byte = np.zeros(len(codec.plain), bool)
+        is_byte = np.zeros(len(codec.vocabulary.pieces), bool)
         is_byte[codec.vocabulary.byte_ids] = True
         for batch in (whole[i : i + ROWS] for whole in batches for i in range(0, len(whole), ROWS)):
             ids = codec.encode(batch["text"].tolist())
