@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import contextvars
 import os
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,12 +23,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that materialise intermediate results write there, so the folder must
-    be on storage every executor can reach. It is never chosen here.
+    be on storage every executor can reach. Only a local-mode session without one
+    gets a fresh temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and spark.sparkContext.master.startswith("local["):
+        conf = tempfile.mkdtemp(prefix="run-")
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir()
