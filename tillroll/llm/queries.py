@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import ball_tree, exact_dedup, jaccard_join, language_id, line_templates, mixing, secrets, sentencepiece, warc
+from tillroll.llm import (
+    ball_tree,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_templates,
+    mixing,
+    repeated_bytes,
+    secrets,
+    sentencepiece,
+    warc,
+)
 
 #: The largest feed is a crawl; the other sources are curated.
 CRAWL = "src0"
@@ -82,3 +93,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of near copies it belongs to."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the long strings that occur elsewhere too."""
+    return repeated_bytes.remove_repeated_strings(_table(spark, data_dir, "documents"))
