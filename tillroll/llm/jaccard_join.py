@@ -1,13 +1,13 @@
 """Link documents whose word shingles are similar, by rare-first prefix filtering.
 
-Two sets with a Jaccard similarity of at least t share a shingle among the first
-``n - ceil(t n) + 1`` of each, in any order common to all. The order here puts frequent
-shingles last, so prefixes hold rare ones. Documents that share a prefix shingle are
-candidates if their lengths and the shingle's positions allow the similarity; each pair
+Two sets with a Jaccard similarity of at least t share k shingles among the first
+``n - ceil(t n) + k`` of each, in any order common to all. The order here puts frequent
+shingles last, so prefixes hold rare ones. Documents whose prefixes share enough are
+candidates if their lengths and the shingles' positions allow the similarity; each pair
 of candidates is verified once.
 
-Equal sets count as one, and documents that share a shingle are first compared with one
-of them. Only documents that this leaves in different components are compared pairwise,
+Equal sets count as one. Where many documents share a shingle, they are first compared with
+one of them. Only those that this leaves in different components are compared pairwise,
 so a large group of near copies costs a few comparisons per document.
 """
 
@@ -34,6 +34,11 @@ FREQUENT = 1 / 2000
 BLOCK = 8_000_000
 #: Postings of a bucket, which one task joins, and the fewest buckets.
 BUCKET_ROWS, MIN_BUCKETS = 1_000_000, 64
+#: Sets that share a shingle are paired at once up to this number; longer lists are first
+#: compared with one of their sets. Pairs are made in parts of ``PAIRS``.
+LONG, PAIRS = 16, 2_000_000
+#: Most common shingles that prefixes are long enough to demand.
+COMMON = 8
 #: Texts hashed together.
 ROWS = 512
 
@@ -47,6 +52,11 @@ def needed_overlap(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return -(-SHARED * (n + m) // (SHARED + OF_UNION))
 
 
+def shared_prefix(n: np.ndarray) -> np.ndarray:
+    """How many shingles the prefix of a set of n must share with a similar one's."""
+    return np.clip(-(-SHARED * n // OF_UNION) // 4, 1, COMMON)
+
+
 def _sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), ROWS):
@@ -98,7 +108,7 @@ def _postings(frequent: np.ndarray, buckets: int):
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     last = frequent[at] == own
                     own = np.concatenate([own[~last], own[last]])
-                prefix = own[: n - -(-SHARED * n // OF_UNION) + 1]
+                prefix = own[: n - -(-SHARED * n // OF_UNION) + int(shared_prefix(n))]
                 size = len(prefix)
                 columns.append((prefix, np.full(size, key), np.arange(size, dtype=np.int32), np.full(size, n, np.int32)))
             if len(done) > 1_000_000:
@@ -118,11 +128,37 @@ def _postings(frequent: np.ndarray, buckets: int):
     return run
 
 
-def _possible(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Length and position filter for pairs of postings of one shingle."""
-    n, m, i, j = (x.to_numpy(np.int64) for x in (a["n"], b["n"], a["place"], b["place"]))
-    most = np.minimum(i, j) + 1 + np.minimum(n - i, m - j) - 1
-    return most >= needed_overlap(n, m)
+def _unpacked(packed: pd.DataFrame) -> pd.DataFrame:
+    """Postings of the shingles that several sets share, each shingle's by size."""
+    kinds = {"shingle": np.int64, "key": np.int64, "place": np.int32, "n": np.int32}
+    rows = pd.DataFrame({c: np.frombuffer(b"".join(packed[c]), kind) for c, kind in kinds.items()})
+    rows = rows[rows.duplicated("shingle", keep=False)].drop_duplicates(["shingle", "key"])
+    return rows.sort_values(["shingle", "n", "key"], ignore_index=True)
+
+
+def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndarray, roots: np.ndarray | None = None) -> pd.DataFrame:
+    """How many shingles each possible pair shares, pairing row ``one[i]`` with rows ``low[i]`` to ``high[i]``.
+
+    A pair is possible if its sizes and the shingle's two places leave room for enough
+    common shingles. With ``roots``, pairs within one component are left out.
+    """
+    key, place, n = (rows[c].to_numpy(np.int64) for c in ("key", "place", "n"))
+    counts = np.maximum(high - low, 0)
+    found = []
+    cuts = np.searchsorted(np.cumsum(counts), np.arange(PAIRS, counts.sum() + PAIRS, PAIRS), side="right")
+    for begin, end in zip([0, *cuts], [*cuts, len(one)], strict=True):
+        part = counts[begin:end]
+        i = np.repeat(one[begin:end], part)
+        j = np.arange(part.sum()) + np.repeat(low[begin:end] - np.cumsum(part) + part, part)
+        most = np.minimum(place[i], place[j]) + np.minimum(n[i] - place[i], n[j] - place[j])
+        keep = (most >= needed_overlap(n[i], n[j])) & (key[i] != key[j])
+        if roots is not None:
+            keep &= roots[i] != roots[j]
+        i, j = i[keep], j[keep]
+        pairs = _pairs(key[i], key[j]).assign(need=np.minimum(shared_prefix(n[i]), shared_prefix(n[j])))
+        found.append(pairs.groupby(["a", "b", "need"], as_index=False).size())
+    out = pd.concat(found).groupby(["a", "b", "need"], as_index=False)["size"].sum() if found else _pairs(*[np.empty(0)] * 2).assign(need=0, size=0)
+    return out.rename(columns={"size": "common"})
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
@@ -130,46 +166,46 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
 
 
 def _join_bucket(packed: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of each shingle's sets with the first one of like length, and the lists that need more than that.
+    """Counted pairs of short lists; for long ones, pairs with the first set of like size, and the lists.
 
-    A pair has place -1; a member of a list has its key in both ``a`` and ``b``.
+    Pairs of short lists have place -1, those with a first set -2; a member of a long list has its
+    key in both ``a`` and ``b``.
     """
-    kinds = {"shingle": np.int64, "key": np.int64, "place": np.int32, "n": np.int32}
-    rows = pd.DataFrame({c: np.frombuffer(b"".join(packed[c]), kind) for c, kind in kinds.items()})
-    rows = rows[rows.duplicated("shingle", keep=False)].drop_duplicates(["shingle", "key"])
-    # Sets that can be linked lie in the same length class or in neighbouring ones.
-    rows["level"] = np.floor(np.log(rows["n"]) / np.log(OF_UNION / SHARED) + 1e-9).astype(np.int64)
-    rows = rows.sort_values(["shingle", "n", "key"], ignore_index=True)
-    size = rows.groupby("shingle")["key"].transform("size")
-    firsts = rows.drop_duplicates(["shingle", "level"])
-    found = []
-    for up in (0, 1):
-        near = rows.merge(firsts.assign(level=firsts["level"] + up), on=["shingle", "level"], suffixes=("", "_first"))
-        first = near[["key_first", "place_first", "n_first"]].set_axis(["key", "place", "n"], axis=1)
-        near = near[(near["key"] != near["key_first"]) & _possible(near, first)]
-        found.append(_pairs(near["key"].to_numpy(), near["key_first"].to_numpy()))
-    lists = rows[size > 2]
-    lists = lists.assign(a=lists["key"], b=lists["key"])[JOINED]
-    return pd.concat([pd.concat(found).drop_duplicates().assign(shingle=0, place=-1, n=0), lists])
+    rows = _unpacked(packed)
+    size = rows.groupby("shingle")["key"].transform("size").to_numpy()
+    short = rows[size <= LONG].reset_index(drop=True)
+    at = np.arange(len(short))
+    last = short.groupby("shingle")["key"].transform("size").to_numpy() - short.groupby("shingle").cumcount().to_numpy()
+    counted = _counted(short, at, at + 1, at + last)
+    long = rows[size > LONG].copy()
+    # Sets that can be linked lie in the same size class or in neighbouring ones.
+    long["level"] = np.floor(np.log(long["n"]) / np.log(OF_UNION / SHARED) + 1e-9).astype(np.int64)
+    firsts = long.drop_duplicates(["shingle", "level"])[["shingle", "level", "key"]]
+    near = [long.merge(firsts.assign(level=firsts["level"] + up), on=["shingle", "level"], suffixes=("", "_first")) for up in (0, 1)]
+    starred = pd.concat([_pairs(x["key"].to_numpy(), x["key_first"].to_numpy()) for x in near]).drop_duplicates()
+    parts = (
+        counted.assign(shingle=counted["common"], n=counted["need"], place=-1),
+        starred[starred["a"] != starred["b"]].assign(shingle=0, n=0, place=-2),
+        long.assign(a=long["key"], b=long["key"]),
+    )
+    return pd.concat([part[JOINED].astype(np.int64) for part in parts])
 
 
 def _rest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Possible pairs of one shingle's sets that lie in different components.
+    """Counted pairs of the long lists' sets that lie in different components.
 
-    The largest component's own members are not paired with each other.
+    The members of a list's largest component are not paired with each other.
     """
-    rows = rows.sort_values(["n", "key"], ignore_index=True)
-    largest = rows["root"].mode()[0]
-    found = []
-    lengths = rows["n"].to_numpy()
-    for i in np.flatnonzero(rows["root"] != largest):
-        low, high = np.searchsorted(lengths, [lengths[i] * SHARED / OF_UNION - 1, lengths[i] * OF_UNION / SHARED + 1])
-        near = rows.iloc[low:high]
-        near = near[(near["root"] != rows["root"][i]) & ((near["root"] == largest) | (near.index > i))]
-        own = rows.loc[[i] * len(near)]
-        near = near[_possible(own, near)]
-        found.append(_pairs(near["key"].to_numpy(), rows["key"][i]))
-    return pd.concat(found) if found else _pairs(np.empty(0), np.empty(0))
+    rows = rows.sort_values(["shingle", "n", "key"], ignore_index=True)
+    sizes = rows.groupby(["shingle", "root"], as_index=False).size().sort_values("size")
+    largest = rows["shingle"].map(sizes.drop_duplicates("shingle", keep="last").set_index("shingle")["root"])
+    other = (rows["root"] != largest).to_numpy()
+    # Others are paired with the largest component from its side, and with each other once.
+    rows = rows.assign(large=~other).sort_values(["shingle", "large"], kind="stable", ignore_index=True)
+    other = ~rows["large"].to_numpy()
+    ends = np.arange(len(rows)) - rows.groupby("shingle").cumcount().to_numpy() + rows.groupby("shingle")["key"].transform("size").to_numpy()
+    one = np.flatnonzero(other)
+    return _counted(rows, one, one + 1, ends[one], rows["root"].to_numpy())
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,6 +222,13 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(_verified, "a long, b long")
 
 
+def _texts(rows: DataFrame, by_key: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(key, text)`` of the sets in some pair."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = by_key.join(involved, "key").select("key", F.col("first_id").alias("doc_id"))
+    return materialize(rows.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", "text"), "near-texts")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``(doc_id, n_shingles, component_id)``.
 
@@ -219,25 +262,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "bucket int, shingle binary, key binary, place binary, n binary",
     )
     joined = materialize(
-        packed.groupBy("bucket").applyInPandas(_join_bucket, "a long, b long, shingle long, place int, n int"), "shingle-pairs"
+        packed.groupBy("bucket").applyInPandas(_join_bucket, "a long, b long, shingle long, place long, n long"), "shingle-pairs"
     )
-    pairs = materialize(joined.filter("place < 0").select("a", "b").distinct(), "near-pairs")
+    starred = materialize(joined.filter("place = -2").select("a", "b").distinct(), "near-first-pairs")
+    counted = joined.filter("place = -1").select("a", "b", F.col("shingle").alias("common"), F.col("n").alias("need"))
     lists = joined.filter("place >= 0").select(F.col("a").alias("key"), "shingle", "place", "n")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).unionByName(lists.select("key")).distinct()
-    wanted = by_key.join(involved, "key").select("key", F.col("first_id").alias("doc_id"))
-    texts = materialize(rows.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", "text"), "near-texts")
-
-    links = materialize(_links(pairs, texts), "near-links")
+    links = materialize(_links(starred, _texts(rows, by_key, starred)), "near-links")
     roots = materialize(connected_components(links), "near-roots")
     placed = lists.join(roots, F.col("key") == F.col("node"), "left").select(
         "key", "shingle", "place", "n", F.coalesce("root", "key").alias("root")
     )
     placed = materialize(placed, "near-lists")
     mixed = placed.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("mixed")).filter("mixed").select("shingle")
-    rest = placed.join(mixed, "shingle").groupBy("shingle").applyInPandas(_rest_pairs, "a long, b long").distinct()
-    rest = materialize(rest.join(pairs, ["a", "b"], "left_anti"), "near-rest")
-    more = materialize(_links(rest, texts), "near-more-links")
+    across = (
+        placed.join(mixed, "shingle", "left_semi")
+        .groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket"))
+        .applyInPandas(_rest_pairs, "a long, b long, common long, need long")
+    )
+    rest = (
+        counted.unionByName(across)
+        .groupBy("a", "b")
+        .agg(F.sum("common").alias("common"), F.max("need").alias("need"))
+        .filter("common >= need")
+        .join(starred, ["a", "b"], "left_anti")
+        .select("a", "b")
+    )
+    rest = materialize(rest, "near-rest")
+    more = materialize(_links(rest, _texts(rows, by_key, rest)), "near-more-links")
     if not more.isEmpty():
         roots = materialize(connected_components(links.unionByName(more)), "near-all-roots")
 

@@ -21,11 +21,11 @@ from tillroll.staging import materialize
 
 LENGTH = 200
 #: Ranges of names that are sorted one after the other.
-RANGES = 12
+RANGES = 6
 #: Text bytes of a chunk. Strings repeated within one are combined before they move.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 #: Names that one task sorts, and the fewest tasks for a range.
-TASK_NAMES, MIN_TASKS = 8_000_000, 48
+TASK_NAMES, MIN_TASKS = 4_000_000, 48
 
 _BYTE = np.random.default_rng(20_240_301).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -46,19 +46,19 @@ class Namer:
 
     def names(self, data: np.ndarray) -> np.ndarray:
         if len(self.up) <= len(data):
-            self.up = _powers(_FACTOR, 2 * len(data))
-            self.down = _powers(pow(_FACTOR, -1, _SPAN), 2 * len(data))
+            self.up = _powers(_FACTOR, len(data))
+            self.down = _powers(pow(_FACTOR, -1, _SPAN), len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * self.up[: len(data)], out=sums[1:])
         return (sums[LENGTH:] - sums[:-LENGTH]) * self.down[: max(0, len(data) - LENGTH + 1)]
 
 
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    """Positions in a chunk where a string lies within one document."""
+def _inside(sizes: np.ndarray) -> np.ndarray:
+    """For each string in a chunk, whether it lies within one document."""
     inside = np.ones(int(sizes.sum()), bool)
     for end, size in zip(np.cumsum(sizes), sizes, strict=True):
         inside[end - min(size, LENGTH - 1) : end] = False
-    return np.flatnonzero(inside)
+    return inside[: max(0, len(inside) - LENGTH + 1)]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,8 +97,10 @@ def _range_names(part: int, tasks: int):
         last = np.uint64((part + 1) * _SPAN // RANGES - 1)
         for batch in batches:
             for chunk, sizes, data in zip(batch["chunk"], batch["sizes"], batch["data"], strict=True):
-                names = namer.names(np.frombuffer(data, np.uint8))[_starts(np.asarray(sizes))] if len(data) >= LENGTH else []
-                own = np.unique(names[(names >= bounds[0]) & (names <= last)]) if len(names) else np.empty(0, np.uint64)
+                if len(data) < LENGTH:
+                    continue
+                names = namer.names(np.frombuffer(data, np.uint8))
+                own = np.unique(names[(names >= bounds[0]) & (names <= last) & _inside(np.asarray(sizes))])
                 if len(own):
                     pieces = np.split(own, np.searchsorted(own, bounds[1:]))
                     filled = [i for i, piece in enumerate(pieces) if len(piece)]
@@ -134,7 +136,7 @@ def _cut(tasks: int):
         for ids, sizes, data in zip(chunk["ids"], chunk["sizes"], chunk["data"], strict=True):
             sizes = np.asarray(sizes)
             covered = np.zeros(len(data) + 1, np.int32)
-            starts = _starts(sizes)
+            starts = np.flatnonzero(_inside(sizes))
             if len(starts):
                 names = Namer().names(np.frombuffer(data, np.uint8))[starts]
                 own, which, count = np.unique(names, return_inverse=True, return_counts=True)
