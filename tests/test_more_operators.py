@@ -11,12 +11,12 @@ from tillroll.operators import categories, filters, joins, profile, repairs
 
 
 def test_numeric_summary_of_scores(spark):
-    scores = [3.5, 4.0, 4.8, 2.9, 3.7, 4.3, 3.8]
+    scores = [11.25, -6.0, 0.5, 19.75, 8.0]
     df = spark.createDataFrame([(s,) for s in scores], "score double")
     r = profile.numeric_summary(df, "score").first()
     mean = sum(scores) / len(scores)
     std = math.sqrt(sum((s - mean) ** 2 for s in scores) / (len(scores) - 1))
-    assert r["n"] == 7 and r["min"] == 2.9 and r["max"] == 4.8
+    assert r["n"] == 5 and r["min"] == -6.0 and r["max"] == 19.75
     assert math.isclose(r["mean"], mean) and math.isclose(r["stddev"], std)
     one = profile.numeric_summary(df.limit(1), "score").first()
     assert one["n"] == 1 and one["stddev"] is None

@@ -13,13 +13,13 @@ from tillroll.functions.text import normalize_case, title_case_runs, trim_space
 from tillroll.operators import checks, columns, dedup, filters, profile, repairs
 from tillroll.sources import csv as csv_io
 
-# made-up people for the test
-PEOPLE = [(" Alice ", 25.0, 90), ("Bob", 30.0, 85), ("Alice ", 25.0, 90), (None, None, 100)]
+# made-up harbour berths for the test: two spellings of one boat, a repeated row, an empty berth
+BERTHS = [("Heron", 7.5, 3), ("heron ", 7.5, 3), ("Tern", 12.25, 41), ("Tern", 12.25, 41), (None, None, 58)]
 
 
 @pytest.fixture()
-def people(spark):
-    return spark.createDataFrame(PEOPLE, "Name string, Age double, Score bigint")
+def berths(spark):
+    return spark.createDataFrame(BERTHS, "Boat string, Metres double, Berth bigint")
 
 
 def test_snake_case_names_and_collisions(spark):
@@ -31,63 +31,51 @@ def test_snake_case_names_and_collisions(spark):
         columns.snake_case_columns(df)
 
 
-def test_rename_select_and_unknown_columns(people):
-    renamed = columns.rename_columns(people, {"Name": "FullName"})
-    assert "FullName" in renamed.columns
-    assert columns.select_columns(people, ["Score", "Age", "Name"]).columns == ["Score", "Age", "Name"]
+def test_rename_select_and_unknown_columns(berths):
+    assert columns.rename_columns(berths, {"Boat": "Vessel"}).columns == ["Vessel", "Metres", "Berth"]
+    assert columns.select_columns(berths, ["Berth", "Boat"]).columns == ["Berth", "Boat"]
     with pytest.raises(ValueError):
-        columns.rename_columns(people, {"Nope": "x"})
+        columns.rename_columns(berths, {"Mast": "x"})
     with pytest.raises(ValueError):
-        columns.select_columns(people, ["Nope"])
-    assert columns.select_if_present(people, ["Score", "Nope", "Name"]).columns == ["Score", "Name"]
-    assert columns.drop_if_present(people, ["Age", "Nope"]).columns == ["Name", "Score"]
+        columns.select_columns(berths, ["Mast"])
+    assert columns.select_if_present(berths, ["Berth", "Mast"]).columns == ["Berth"]
+    assert columns.drop_if_present(berths, ["Metres", "Mast"]).columns == ["Boat", "Berth"]
 
 
-def test_drop_by_suffix(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "a int, b_int int, c_str int, d_pct int, e_units int")
-    assert columns.drop_by_suffix(df).columns == ["a"]
+def test_case_and_spaces_decide_what_is_a_repeat(berths):
+    assert dedup.dedup_rows(berths).count() == 4
+    lowered = berths.withColumn("Boat", normalize_case(F.col("Boat"), "lower"))
+    assert dedup.dedup_rows(lowered).count() == 3
+    upper = berths.withColumn("Boat", normalize_case(F.col("Boat"), "upper"))
+    assert {r.Boat for r in upper.collect()} == {"HERON", "TERN", None}
 
 
-def test_lower_then_dedup_gives_three_rows(people):
-    lowered = people.withColumn("Name", normalize_case(F.col("Name"), "lower"))
-    assert dedup.dedup_rows(lowered).count() == 3
-    first = lowered.orderBy("Score").collect()
-    assert {r["Name"] for r in first} == {"alice", "bob", None}
-    upper = people.withColumn("Name", normalize_case(F.col("Name"), "upper"))
-    assert upper.where("Score = 90").first()["Name"] == "ALICE"
-
-
-def test_fill_constant_across_types(people):
-    filled = repairs.fill_constant(people, "Missing")
-    row = filled.where("Score = 100").first()
-    assert row["Name"] == "Missing" and row["Age"] == "Missing"
-    zero = repairs.fill_constant(people, 0).where("Score = 100").first()
-    assert zero["Name"] == "0" and zero["Age"] == 0.0
-    widened = repairs.fill_constant(people.select("Score"), 2.5)
-    assert dict(widened.dtypes)["Score"] == "double"
-    assert repairs.fill_constant(people, None).collect() == people.collect()
-
-
-def test_drop_missing_and_range(people):
-    assert filters.drop_missing(people).count() == 3
-    kept = filters.filter_range(people, "Score", 80, 95).collect()
-    assert all(80 <= r["Score"] <= 95 for r in kept) and len(kept) == 3
+def test_fill_constant_across_types(berths):
+    named = repairs.fill_constant(berths, "free").where("Berth = 58").first()
+    assert named.Boat == "free"
+    assert repairs.fill_constant(berths, 0).where("Berth = 58").first().Metres == 0
+    assert repairs.fill_constant(berths, None).collect() == berths.collect()
+
+
+def test_drop_missing_and_range(berths):
+    assert filters.drop_missing(berths).count() == 4
+    assert {r.Berth for r in filters.filter_range(berths, "Berth", 3, 41).collect()} == {3, 41}
     with pytest.raises(ValueError):
-        filters.filter_range(people, "Nope", 0, 1)
+        filters.filter_range(berths, "Mast", 0, 1)
 
 
-def test_cast_and_unknown(people):
-    assert dict(repairs.cast_column(people, "Age", "double").dtypes)["Age"] == "double"
+def test_cast_and_unknown(berths):
+    assert dict(repairs.cast_column(berths, "Berth", "double").dtypes)["Berth"] == "double"
     with pytest.raises(ValueError):
-        repairs.cast_column(people, "Nope", "double")
+        repairs.cast_column(berths, "Mast", "double")
 
 
-def test_profiles_are_not_empty(people):
-    tables = {"people": people}
+def test_profiles_are_not_empty(berths):
+    tables = {"berths": berths}
     info = profile.column_info(tables).collect()
-    assert [r["column_name"] for r in info] == ["Name", "Age", "Score"]
+    assert [r["column_name"] for r in info] == ["Boat", "Metres", "Berth"]
     assert {r["data_type"] for r in info} == {"STRING", "DOUBLE", "BIGINT"}
-    assert profile.describe_columns(people).count() > 0
+    assert profile.describe_columns(berths).count() > 0
 
 
 def test_title_case_runs(spark):

@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+# The time, if any, must exist: hours to 23, minutes and seconds to 59.
+ISO_DATE_TIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
+)
 DEFAULT_FALLBACK_FORMATS: tuple[str, ...] = ("M/d/yyyy",)
 
 
@@ -26,7 +29,7 @@ def parse_date(c: Column, formats: Sequence[str] = DEFAULT_FALLBACK_FORMATS) ->
 def parse_iso_date(c: Column) -> Column:
     """DATE from ``yyyy-MM-dd`` text; anything else gives NULL."""
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, ASCII digits, at most one dot, at least one digit.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Any text a double can be written as in a numeric column's text form.
-NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def plain_decimal(c: Column) -> Column:
@@ -37,7 +37,7 @@ def strip_to_number(c: Column) -> Column:
     left, gives NULL.
     """
     digits = F.regexp_replace(c, r"[^0-9.]", "")
-    return F.when(digits.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), digits.try_cast("double"))
+    return F.when(digits.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"), digits.try_cast("double"))
 
 
 def extract_first_decimal(c: Column) -> Column:
@@ -63,9 +63,3 @@ def is_infinite(c: Column) -> Column:
     """True for positive or negative infinity."""
     return (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
 
-
-def whole_number_or_null(c: Column) -> Column:
-    """BIGINT for a whole, finite double; NULL for fractions, NaN, infinity."""
-    d = c.cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & ~is_infinite(d) & (d == F.floor(d))
-    return F.when(ok, d.try_cast("bigint"))

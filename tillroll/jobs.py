@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
 from tillroll.functions.missing import is_missing_text
-from tillroll.functions.numbers import extract_first_decimal
+from tillroll.functions.numbers import extract_first_decimal, plain_decimal, strip_to_number
 from tillroll.functions.text import lookup, normalize_case, title_case_runs, trim_space
 from tillroll.operators import checks, dedup, filters, profile, repairs
 from tillroll.operators.quantiles import exact_quantiles
@@ -747,3 +747,42 @@ def stream_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _run_ingest(spark, data_dir)
     ingest.start_store_totals(spark, paths, _stores(spark, data_dir)).awaitTermination()
     return spark.read.parquet(paths.store_totals)
+
+
+# ------------------------------------------------------- warehouse for analysts
+
+STYLE_AND_CATEGORY = """
+SELECT c.engagement_style, p.category, COUNT(*) AS sales, SUM(s.sale_amount) AS total_sales
+FROM sale s
+JOIN customer c ON s.customer_id = c.customer_id
+JOIN product p ON s.product_id = p.product_id
+GROUP BY c.engagement_style, p.category
+"""
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = STYLE_AND_CATEGORY) -> DataFrame:
+    """The rows of any SELECT over the loaded warehouse tables."""
+    return build(spark, data_dir).warehouse.sql(statement)
+
+
+def append_sales_batch(spark: SparkSession, data_dir: str, since: str = "2025-07-01") -> DataFrame:
+    """Append the sales from ``since`` on, as a new batch, to a warehouse that holds the earlier ones."""
+    fact = _fact(spark, data_dir)
+    loaded = F.coalesce(F.col("sale_date") < F.lit(since).cast("date"), F.lit(False))
+    warehouse = Warehouse(spark, scratch_path(spark, "appended-warehouse"))
+    warehouse.overwrite(SALE, fact.filter(loaded))
+    return warehouse_load.append_batch(warehouse, fact.filter(~loaded))
+
+
+def recoverable_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw amounts that preparation cannot read but that become numbers without their symbols."""
+    raw = _raw(spark, data_dir, SALES, with_order=False)
+    text = F.col("SaleAmount")
+    unread = raw.filter(text.isNotNull() & plain_decimal(text).isNull())
+    found = unread.select("TransactionID", "StoreID", "SaleAmount", strip_to_number(text).alias("amount"))
+    return found.filter(F.col("amount").isNotNull())
+
+
+def campaign_uplift_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily sales per campaign and store, inside the campaign's window against outside it."""
+    return reports.campaign_uplift_by_store(_fact(spark, data_dir), _campaigns(spark, data_dir))

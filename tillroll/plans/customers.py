@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.missing import is_missing_text
 from tillroll.functions.numbers import truncate_toward_zero
 from tillroll.functions.text import title_case_runs, trim_space
 from tillroll.operators.categories import map_categories
@@ -93,6 +94,8 @@ def run_customer_preparation(raw: DataFrame) -> CustomerPreparation:
     """Steps 1 to 4 on a raw feed read with snake_case names and ``_ord``."""
     first = dedup_keep_first(raw, "customer_id", ORDER)
     titled = first.withColumn("region", title_case_runs(trim_space(F.col("region"))))
+    # Trimming and casing can turn a region into one of the spellings of "missing".
+    titled = titled.withColumn("region", F.when(~is_missing_text(F.col("region")), F.col("region")))
     flagged = titled.withColumn("_points_missing", F.col("loyalty_points").isNull())
     filled = fill_constant(flagged, 0, [c for c in titled.columns if c != ORDER])
     filled = filled.withColumn("loyalty_points", F.col("loyalty_points").cast("double"))

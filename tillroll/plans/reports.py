@@ -115,7 +115,7 @@ def sales_by_product_category(fact: DataFrame, products: DataFrame) -> DataFrame
         "category",
         "sales",
         cents(F.col("_amount")).alias("total_sales"),
-        (F.col("_amount") / F.col("sales")).cast("double").alias("avg_sale"),
+        (F.col("_amount").cast("double") / F.col("sales")).alias("avg_sale"),
     )
 
 
@@ -325,3 +325,39 @@ def late_arriving_sales(raw_sales: DataFrame, days: int = LATE_DAYS) -> DataFram
     return per_store.select(
         "store_id", "sales", "late_sales", (F.col("late_sales") / F.col("sales")).alias("late_share"), "max_days_late"
     )
+
+
+def campaign_uplift_by_store(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Mean daily sales of each store inside and outside each campaign's window.
+
+    The period is that of the whole fact; days without sales count as 0. Sales are summed
+    per store and day first, so the campaigns meet a few rows per store.
+    """
+    daily = fact.groupBy("store_id", "sale_date").agg(F.sum(F.col("sale_amount").cast("decimal(20,6)")).alias("amount"))
+    period = fact.agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
+    begin, end = F.greatest("start_date", "first_day"), F.least("end_date", "last_day")
+    windows = campaigns.join(period, F.lit(True)).select(
+        "campaign_id",
+        "campaign_name",
+        begin.alias("begin"),
+        end.alias("end"),
+        F.greatest(F.datediff(end, begin) + 1, F.lit(0)).cast("bigint").alias("inside_days"),
+        (F.datediff("last_day", "first_day") + 1).cast("bigint").alias("days"),
+    )
+    inside = F.coalesce(F.col("sale_date").between(F.col("begin"), F.col("end")), F.lit(False))
+    sums = (
+        daily.filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+        .join(F.broadcast(windows), F.lit(True))
+        .groupBy("campaign_id", "campaign_name", "store_id", "inside_days", (F.col("days") - F.col("inside_days")).alias("outside_days"))
+        .agg(F.sum(F.when(inside, F.col("amount")).otherwise(0)).alias("within"), F.sum(F.when(~inside, F.col("amount")).otherwise(0)).alias("without"))
+    )
+    means = sums.select(
+        "campaign_id",
+        "campaign_name",
+        "store_id",
+        "inside_days",
+        "outside_days",
+        F.try_divide(F.col("within").cast("double"), F.col("inside_days")).alias("mean_inside"),
+        F.try_divide(F.col("without").cast("double"), F.col("outside_days")).alias("mean_outside"),
+    )
+    return means.withColumn("uplift", F.try_divide("mean_inside", "mean_outside"))

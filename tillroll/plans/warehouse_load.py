@@ -24,7 +24,7 @@ from tillroll.operators.columns import drop_if_present, rename_columns, select_i
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
 from tillroll.sources.feeds import ORDER, with_file_order
-from tillroll.staging import materialize, staging_scope
+from tillroll.staging import materialize, scratch_path, staging_scope
 from tillroll.sources.warehouse import (
     CAMPAIGN,
     CUSTOMER,
@@ -141,13 +141,14 @@ def load_star_warehouse(
     with staging_scope(warehouse.spark):
         star.sale = materialize(star.sale, "sale-fact")
         tables = star.as_dict()
-        bad = key_violations(tables).limit(1000).collect()
-        repeated_customers = [r["key_value"] for r in bad if r["table_name"] == CUSTOMER]
-        if repeated_customers:
-            log.warning("repeated customer ids before loading: %s", repeated_customers[:20])
-        if bad:
-            sample = [r.asDict() for r in bad[:20]]
-            raise KeyViolation(f"primary key violations, nothing written: {sample}")
+        report = scratch_path(warehouse.spark, "key-violations")
+        key_violations(tables).write.parquet(report)
+        bad = warehouse.spark.read.parquet(report)
+        counts = {r["table_name"]: r["count"] for r in bad.groupBy("table_name").count().collect()}
+        if counts:
+            log.warning("repeated customer ids before loading: %d", counts.get(CUSTOMER, 0))
+            sample = [r.asDict() for r in bad.take(20)]
+            raise KeyViolation(f"primary key violations, nothing written: {counts}, all listed in {report}: {sample}")
         if stop_after is None:
             # The five writes are independent: run them as concurrent jobs.
             with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
@@ -161,6 +162,25 @@ def load_star_warehouse(
     return warehouse.table(SALE)
 
 
+def append_batch(warehouse: Warehouse, batch: DataFrame, table: str = SALE, key: str = "sale_id") -> DataFrame:
+    """Append new rows to a warehouse table and return the table.
+
+    Raises ``KeyViolation``, leaving the table unchanged, if a key of the batch is NULL,
+    repeated or already in the table; so a batch sent twice is refused. Columns are matched by
+    name, and those the batch lacks are NULL. Rows already loaded are not rewritten.
+    """
+    with staging_scope(warehouse.spark):
+        staged = materialize(batch, "batch")
+        repeated = staged.groupBy(key).count().filter((F.col("count") > 1) | F.col(key).isNull()).select(key)
+        loaded = staged.select(key).join(warehouse.table(table).select(key), key, "left_semi")
+        bad = [r[0] for r in repeated.unionByName(loaded).take(20)]
+        if bad:
+            raise KeyViolation(f"batch refused, nothing written: NULL, repeated or already loaded keys such as {bad}")
+        if not staged.isEmpty():
+            warehouse.append(table, staged)
+    return warehouse.table(table)
+
+
 def recreate_sale_table(warehouse: Warehouse, prepared_sales: DataFrame, table: str = SALE) -> DataFrame:
     """Replace the sale table with the nine-column schema keyed on transaction_id.
 

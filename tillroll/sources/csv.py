@@ -8,12 +8,15 @@ string is written as ``""``.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.missing import nulls_for_missing
 from tillroll.sources.feeds import ORDER
+from tillroll.staging import materialize
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -65,6 +68,10 @@ def csv_scan(
     return df
 
 
+#: Parts of Spark's messages about files that are absent or cannot be decoded.
+UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE", "is not a Parquet file")
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -75,20 +82,20 @@ def scan_lenient(
     """Read a table with its declared schema; an absent or unreadable file gives
     zero rows with the same columns instead of an error.
 
-    Missing text becomes NULL; everything else is kept as read.
+    Missing text becomes NULL; everything else is kept as read. The whole table is read
+    and stored before it is returned, so a damaged file gives no rows rather than some of them.
+    Errors that do not concern the files are raised.
     """
     try:
         if fmt == "csv":
             df = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(schema).csv(path)
         else:
-            df = spark.read.option("ignoreCorruptFiles", "true").schema(schema).parquet(path)
-        df = nulls_for_missing(df)
-        # Decode one row now, so an unreadable file is caught here rather than
-        # failing the caller's job later.
-        df.limit(1).collect()
-    except Exception:  # absent path, unreadable or undecodable files
+            df = spark.read.option("ignoreCorruptFiles", "false").schema(schema).parquet(path)
+        return materialize(nulls_for_missing(df), "lenient-scan")
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in UNREADABLE):
+            raise
         return _empty(spark, schema)
-    return df
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
