@@ -2,6 +2,7 @@
 
 import glob
 import os
+import shutil
 
 import duckdb
 import pytest
@@ -74,3 +75,12 @@ def test_added_reports(spark, data_root):
     one = next(r for r in uplift if r.inside_days and r.outside_days)
     total = fact.filter(F.col("store_id") == one.store_id).agg(F.sum("sale_amount")).first()[0]
     assert one.mean_inside * one.inside_days + one.mean_outside * one.outside_days == pytest.approx(total)
+
+
+def test_customer_reports_need_only_their_feed_and_follow_it(spark, data_root, scratch):
+    for folder in ("sf0.001", "sf0.01"):
+        source = os.path.join(data_root, folder, "customers_data.parquet")
+        shutil.copyfile(source, os.path.join(scratch, "customers_data.parquet"))
+        read = jobs.customer_preparation_audit(spark, scratch).filter("step = 'read'").first()
+        assert read.rows_affected == spark.read.parquet(source).count()
+    assert jobs.most_common_region(spark, scratch).count() == 1

@@ -3,8 +3,9 @@
 Each public function takes ``(spark, data_dir)``, where ``data_dir`` holds one
 Parquet table per name (``customers_data.parquet``, ``sales_data.parquet``...),
 and returns a DataFrame. Jobs that read prepared tables or the warehouse share
-one build per session and folder: the three preparation jobs run once, the
-warehouse is loaded once, and every report reads those written tables. Builds
+one build per session and state of the raw files: each feed is prepared once, the
+warehouse is loaded once, and every report reads those written tables. Reports on
+customers or products alone prepare only their own feed. Builds
 and other outputs go under the session's checkpoint folder
 (``spark.checkpoint.dir``), which must be on shared storage.
 """
@@ -62,14 +63,53 @@ class Build:
     audit: str
     sales_staged: DataFrame
     warehouse: Warehouse
+    audits: dict[str, str]
 
     def audit_path(self, feed_name: str) -> str:
         """Audit table of one preparation run (customers, products or sales)."""
-        return os.path.join(self.root, "audit", feed_name)
+        return self.audits[feed_name]
 
 
-_BUILDS: dict[tuple[str, str], Build] = {}
+@dataclass
+class PreparedFeed:
+    """Locations of one feed's prepared rows and of the run's audit."""
+
+    rows: str
+    audit: str
+
+
+_BUILDS: dict[tuple, Build] = {}
+_FEEDS: dict[tuple, PreparedFeed] = {}
 _LOCK = threading.Lock()
+_FEED_LOCKS = {CUSTOMERS: threading.Lock(), PRODUCTS: threading.Lock()}
+
+
+def _version(spark: SparkSession, data_dir: str, *tables: str) -> tuple:
+    """The session and the names, sizes and times of the tables' files; changes when a file does."""
+    conf, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm
+    files = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        found = path.getFileSystem(conf).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return (spark.sparkContext.applicationId, *sorted(files))
+
+
+def _prepared_feed(spark: SparkSession, data_dir: str, name: str) -> PreparedFeed:
+    """Prepare the customer or product feed, once for each state of its files; reads no other table."""
+    run = {CUSTOMERS: customer_plan.run_customer_preparation, PRODUCTS: product_plan.run_product_preparation}[name]
+    with _FEED_LOCKS[name]:
+        key = _version(spark, data_dir, name)
+        if key not in _FEEDS:
+            root = scratch_path(spark, f"prepared-{name}")
+            out = PreparedFeed(os.path.join(root, "rows"), os.path.join(root, "audit"))
+            done = run(feed(spark, data_dir, name, snake_case=True))
+            done.prepared(keep_order=True).write.parquet(out.rows)
+            done.audit.write.parquet(out.audit)
+            _FEEDS[key] = out
+        return _FEEDS[key]
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -78,31 +118,21 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def build(spark: SparkSession, data_dir: str) -> Build:
     """Prepare the three feeds and load the warehouse once per session and folder."""
-    key = (spark.sparkContext.applicationId, os.path.realpath(data_dir))
     with _LOCK:
+        key = _version(spark, data_dir, CUSTOMERS, PRODUCTS, SALES, STORES, CAMPAIGNS)
         if key in _BUILDS:
             return _BUILDS[key]
         root = scratch_path(spark, "tillroll-build")
-        paths = {n: os.path.join(root, "prepared", n) for n in ("customers", "products", "sales")}
+        prepared_sales = os.path.join(root, "prepared", "sales")
         quarantine = os.path.join(root, "quarantine", "sales")
-        audit = os.path.join(root, "audit", "sales")  # same as Build.audit_path("sales")
-
-        def customers() -> None:
-            run = customer_plan.run_customer_preparation(feed(spark, data_dir, CUSTOMERS, snake_case=True))
-            run.prepared(keep_order=True).write.mode("overwrite").parquet(paths["customers"])
-            run.audit.write.mode("overwrite").parquet(os.path.join(root, "audit", "customers"))
-
-        def products() -> None:
-            run = product_plan.run_product_preparation(feed(spark, data_dir, PRODUCTS, snake_case=True))
-            run.prepared(keep_order=True).write.mode("overwrite").parquet(paths["products"])
-            run.audit.write.mode("overwrite").parquet(os.path.join(root, "audit", "products"))
+        audit = os.path.join(root, "audit", "sales")
 
         def sales():
             run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
             prepared = run.prepared
             if prepared.isEmpty():
                 raise ValueError("sales preparation left no rows; nothing written")
-            prepared.write.mode("overwrite").parquet(paths["sales"])
+            prepared.write.mode("overwrite").parquet(prepared_sales)
             return run
 
         def rejects(run) -> None:
@@ -113,25 +143,25 @@ def build(spark: SparkSession, data_dir: str) -> Build:
         # the quarantine and audit are written while the warehouse loads.
         pool = ThreadPoolExecutor(max_workers=3)
         try:
-            futures = [pool.submit(customers), pool.submit(products), pool.submit(sales)]
+            futures = [pool.submit(_prepared_feed, spark, data_dir, n) for n in (CUSTOMERS, PRODUCTS)] + [pool.submit(sales)]
             run = futures[2].result()
-            for f in futures[:2]:
-                f.result()
+            customers, products = (f.result() for f in futures[:2])
             side = pool.submit(rejects, run)
             staged = run.staged
             wh = Warehouse(spark, os.path.join(root, "warehouse"))
             warehouse_load.load_star_warehouse(
                 wh,
-                _read(spark, paths["customers"]),
-                _read(spark, paths["products"]),
-                _read(spark, paths["sales"]),
+                _read(spark, customers.rows),
+                _read(spark, products.rows),
+                _read(spark, prepared_sales),
                 dimension(spark, data_dir, STORES),
                 dimension(spark, data_dir, CAMPAIGNS),
             )
             side.result()
         finally:
             pool.shutdown(wait=True)
-        b = Build(root, paths["customers"], paths["products"], paths["sales"], quarantine, audit, staged, wh)
+        audits = {"customers": customers.audit, "products": products.audit, "sales": audit}
+        b = Build(root, customers.rows, products.rows, prepared_sales, quarantine, audit, staged, wh, audits)
         _BUILDS[key] = b
         return b
 
@@ -141,11 +171,11 @@ def _fact(spark, data_dir) -> DataFrame:
 
 
 def _prepared_customers(spark, data_dir) -> DataFrame:
-    return _read(spark, build(spark, data_dir).customers).drop(ORDER)
+    return _read(spark, _prepared_feed(spark, data_dir, CUSTOMERS).rows).drop(ORDER)
 
 
 def _prepared_products(spark, data_dir) -> DataFrame:
-    return _read(spark, build(spark, data_dir).products).drop(ORDER)
+    return _read(spark, _prepared_feed(spark, data_dir, PRODUCTS).rows).drop(ORDER)
 
 
 def _prepared_sales(spark, data_dir, keep_order: bool = False) -> DataFrame:
@@ -207,12 +237,12 @@ def sales_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped, filled and written by the customer preparation run."""
-    return _read(spark, build(spark, data_dir).audit_path("customers"))
+    return _read(spark, _prepared_feed(spark, data_dir, CUSTOMERS).audit)
 
 
 def product_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped, filled, repaired and written by the product preparation run."""
-    return _read(spark, build(spark, data_dir).audit_path("products"))
+    return _read(spark, _prepared_feed(spark, data_dir, PRODUCTS).audit)
 
 
 def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
