@@ -147,14 +147,15 @@ def learnable(docs: DataFrame, per_label: int = TRAIN_TEXTS, chars: int = TRAIN_
     before the exact cut, however common it is.
     """
     usable = docs.filter(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)).alias("draw")
-    start = (F.col("draw") * F.greatest(F.length("text") - chars, F.lit(0))).cast("int") + 1
-    drawn = (
-        usable.select("label", "text", draw)
-        .join(counts, "label")
-        .filter(F.col("draw") < 2.0 * per_label / F.col("rows"))
-        .select("label", "draw", F.substr("text", start, F.lit(chars)).alias("text"))
+    # The network has one output per label, so the labels fit the driver and a literal map.
+    rows = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    if not rows:
+        return usable.select("label", "text").limit(0)
+    share = F.create_map(*[F.lit(x) for label, n in sorted(rows.items()) for x in (label, 2.0 * per_label / n)])
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    start = (draw * F.greatest(F.length("text") - chars, F.lit(0))).cast("int") + 1
+    drawn = usable.filter(draw < F.element_at(share, F.col("label"))).select(
+        "label", draw.alias("draw"), F.substr("text", start, F.lit(chars)).alias("text")
     )
     first = Window.partitionBy("label").orderBy("draw", "text")
     return drawn.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= per_label).select("label", "text")

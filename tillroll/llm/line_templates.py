@@ -25,12 +25,11 @@ FIXED_SHARE = 0.8
 FIELD = "<*>"
 
 
-def masked_line(line: Column) -> Column:
-    """The line with each token that holds a digit as a variable field, single-spaced.
+def masked_line(spaced: Column) -> Column:
+    """A single-spaced line with each token that holds a digit as a variable field.
 
     Lines that are mostly such tokens, as in tables of numbers, stay as they are.
     """
-    spaced = F.regexp_replace(F.trim(line), r"\s+", " ")
     field = F.lit(r"(?<!\S)[^\s\d]*+\d\S*")
     few = 2 * F.regexp_count(spaced, field) <= token_count(spaced)
     return F.when(spaced.rlike(r"\d") & few, F.regexp_replace(spaced, field, F.lit(FIELD))).otherwise(spaced)
@@ -44,7 +43,9 @@ def token_count(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, masked, tokens, leaf)`` for each line that is long enough to judge."""
     exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = exploded.select("doc_id", "line_no", masked_line(F.col("line")).alias("masked"))
+    # Each step is a projection of its own, so that no expression is computed more than once.
+    spaced = exploded.select("doc_id", "line_no", F.regexp_replace(F.trim("line"), r"\s\s+|[^\S ]", " ").alias("spaced"))
+    masked = spaced.select("doc_id", "line_no", masked_line(F.col("spaced")).alias("masked"))
     count = token_count(F.col("masked"))
     lead = F.substring_index("masked", " ", DEPTH)
     return masked.select("*", count.alias("tokens"), F.xxhash64(count, lead).alias("leaf")).filter(F.col("tokens") >= MIN_TOKENS)
