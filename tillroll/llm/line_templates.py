@@ -37,7 +37,7 @@ def masked_line(spaced: Column) -> Column:
 
 def token_count(line: Column) -> Column:
     """Tokens of a single-spaced line."""
-    return F.length(line) - F.length(F.translate(line, " ", "")) + 1
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
