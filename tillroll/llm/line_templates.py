@@ -43,12 +43,14 @@ def token_count(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, masked, tokens, leaf)`` for each line that is long enough to judge."""
     exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Short lines go before the steps below: a filter after them would be pushed down and repeat them all.
+    long_enough = exploded.filter(F.col("line").rlike(rf"^\s*+(?:\S++\s++){{{MIN_TOKENS - 1}}}\S"))
     # Each step is a projection of its own, so that no expression is computed more than once.
-    spaced = exploded.select("doc_id", "line_no", F.regexp_replace(F.trim("line"), r"\s\s+|[^\S ]", " ").alias("spaced"))
+    spaced = long_enough.select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"\s\s+|[^\S ]", " ")).alias("spaced"))
     masked = spaced.select("doc_id", "line_no", masked_line(F.col("spaced")).alias("masked"))
     count = token_count(F.col("masked"))
     lead = F.substring_index("masked", " ", DEPTH)
-    return masked.select("*", count.alias("tokens"), F.xxhash64(count, lead).alias("leaf")).filter(F.col("tokens") >= MIN_TOKENS)
+    return masked.select("*", count.alias("tokens"), F.xxhash64(count, lead).alias("leaf"))
 
 
 def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
