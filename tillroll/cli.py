@@ -111,14 +111,8 @@ def main(argv: list[str] | None = None) -> int:
             store_totals=args.store_totals,
             pattern=args.pattern,
         )
-        queries = list(ingest.start_ingest(spark, paths, available_now=not args.continuous, state_store="rocksdb"))
-        if args.store_totals and args.stores:
-            for q in queries:
-                q.awaitTermination()
-            stores = read_dimension(spark, args.stores, STORES)
-            queries = [ingest.start_store_totals(spark, paths, stores, available_now=not args.continuous)]
-        for q in queries:
-            q.awaitTermination()
+        stores = read_dimension(spark, args.stores, STORES) if args.store_totals and args.stores else None
+        ingest.run_ingest(spark, paths, stores, available_now=not args.continuous)
     return 0
 
 

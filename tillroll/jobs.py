@@ -759,23 +759,17 @@ def _ingest_paths(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
     )
 
 
-def _run_ingest(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
-    paths = _ingest_paths(spark, data_dir)
-    for q in ingest.start_ingest(spark, paths):
-        q.awaitTermination()
-    return paths
-
-
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table after streaming the sales feed in: one row per transaction."""
-    paths = _run_ingest(spark, data_dir)
+    paths = _ingest_paths(spark, data_dir)
+    ingest.run_ingest(spark, paths)
     return ingest.read_sale_table(spark, paths.sale_table)
 
 
 def stream_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running sales totals per store after the sales feed has streamed in."""
-    paths = _run_ingest(spark, data_dir)
-    ingest.start_store_totals(spark, paths, _stores(spark, data_dir)).awaitTermination()
+    """Sales totals per store, kept up to date while the sales feed streams in."""
+    paths = _ingest_paths(spark, data_dir)
+    ingest.run_ingest(spark, paths, _stores(spark, data_dir))
     return spark.read.parquet(paths.store_totals)
 
 

@@ -8,9 +8,8 @@
   just their matching rows; all other keys take the ordinary shuffle join. No row
   is dropped or duplicated: the two parts partition the large table.
 * ``lookup_join`` is the usual fact-to-dimension join: a checked broadcast when
-  the dimension is small, the skew split otherwise. Rows whose key is NULL
-  never match, so a left join passes them through without shuffling them all
-  into the one partition that NULL hashes to.
+  the dimension is small, one shuffle join otherwise. Adaptive execution splits the
+  partitions of frequent and NULL keys there, so the fact is read once.
 """
 
 from __future__ import annotations
@@ -163,7 +162,7 @@ def lookup_join(
     how: str = "left",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Fact-to-dimension join on one key; NULL fact keys bypass the shuffle.
+    """Fact-to-dimension join on one key that reads the fact once.
 
     ``dim`` must be unique on ``key``. For ``how='left'`` every fact row comes
     out once; for ``how='inner'`` unmatched and NULL-key facts are left out.
@@ -171,15 +170,7 @@ def lookup_join(
     limit = broadcast_limit(fact) if max_rows is None else max_rows
     if has_at_most(dim, limit):
         return fact.join(F.broadcast(dim), key, how)
-    present = fact.where(F.col(f"`{key}`").isNotNull())
-    joined = skew_split_join(present, dim, [key], how)
-    if how == "inner":
-        return joined
-    nulls = fact.where(F.col(f"`{key}`").isNull())
-    for field in dim.schema.fields:
-        if field.name != key:
-            nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return joined.unionByName(nulls.select(*joined.columns))
+    return fact.join(dim, key, how)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:

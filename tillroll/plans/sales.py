@@ -43,6 +43,7 @@ from tillroll.staging import materialize, staging_scope
 # Payment spelling with spaces removed, lower case -> standard label.
 PAYMENT_METHODS = {"creditcard": "Credit Card", "paypal": "PayPal", "giftcard": "GiftCard"}
 FALLBACK_DATE = "2025-05-04"
+COPY_BLOCK = 10_000
 AMOUNT_QUANTILE = 0.99
 DISCOUNT_RANGE = (0.0, 100.0)
 
@@ -153,15 +154,18 @@ class SalesPreparation:
         missing_n = F.when(F.col("_missing"), F.col("_copies")).otherwise(F.lit(0))
         dup_n = F.when(~F.col("_missing"), F.col("_copies") - 1).otherwise(F.lit(0))
         first_n = F.when(first_reason.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        reasons = F.flatten(
-            F.array(
-                F.array_repeat(F.lit(MISSING_FIELD), missing_n.cast("int")),
-                F.array_repeat(F.lit(DUPLICATE_ROW), dup_n.cast("int")),
-                F.array_repeat(first_reason, first_n.cast("int")),
-            )
+        reasons = F.array(
+            *[
+                F.struct(reason.alias("reason"), n.cast("bigint").alias("n"))
+                for reason, n in ((F.lit(MISSING_FIELD), missing_n), (F.lit(DUPLICATE_ROW), dup_n), (first_reason, first_n))
+            ]
         )
         rejected = s.where(F.col("_missing") | (F.col("_copies") > 1) | F.col("_reason").isNotNull())
-        out = rejected.select(*SNAKE_COLUMNS, F.explode(reasons).alias("reason"))
+        counted = rejected.select(*SNAKE_COLUMNS, F.explode(reasons).alias("_r")).where("_r.n > 0")
+        # Copies are written out in blocks, so that no row holds an array of them all.
+        blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_r.n") - 1, F.lit(COPY_BLOCK).cast("bigint"))))
+        size = F.least(F.lit(COPY_BLOCK), F.col("_r.n") - F.col("_from")).cast("int")
+        out = blocks.select(*SNAKE_COLUMNS, F.explode(F.array_repeat("_r.reason", size)).alias("reason"))
         return out.select(*[F.col(s2).alias(r) for s2, r in zip(SNAKE_COLUMNS, RAW_COLUMNS)], "reason")
 
     @property
@@ -194,18 +198,8 @@ class SalesPreparation:
 def run_sales_preparation(raw: DataFrame) -> SalesPreparation:
     """Apply the rules to a raw sales feed read with snake_case names, stored
     values (missing tokens not yet nulled) and ``_ord``."""
-    # Identical rows are rare, so a map-side partial aggregate would not shrink
-    # the shuffle; hash-partition on the whole row and aggregate once instead.
-    # No partition count is fixed, so adaptive execution can size the shuffle.
-    # The shuffle hashes the stored values while grouping treats -0.0 and 0.0 as
-    # one value; adding 0.0 turns -0.0 into 0.0 so equal rows meet in one task.
-    doubles = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "double"}
-    raw = raw.select(*[(F.col(c) + F.lit(0.0)).alias(c) if c in doubles else F.col(c) for c in raw.columns])
-    stored = (
-        raw.repartition(*SNAKE_COLUMNS)
-        .groupBy(*SNAKE_COLUMNS)
-        .agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
-    )
+    # Copies are counted before the shuffle, so a row repeated a million times moves once per task.
+    stored = raw.groupBy(*SNAKE_COLUMNS).agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
     flagged = materialize(row_rules(stored))
     reaches_6 = ~F.col("_missing") & F.col("_discount_ok")
     candidates = flagged.where(reaches_6 & F.col("_amount").isNotNull())

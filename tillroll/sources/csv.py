@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.missing import nulls_for_missing
-from tillroll.sources.feeds import ORDER
+from tillroll.sources.feeds import ORDER, with_file_order
 from tillroll.staging import materialize
 
 WRITE_OPTIONS = {
@@ -50,8 +50,8 @@ def csv_scan(
 ) -> DataFrame:
     """Read a headed CSV with a declared schema.
 
-    Missing tokens become NULL; padding is kept. ``_ord`` records file order as
-    (file name, block start, position within the split).
+    Missing tokens become NULL; padding is kept. ``_ord`` records file order as for
+    Parquet: a file is read by one task, whose running row number gives the position.
     """
     # Feeds are read leniently: a value that does not fit its column's type
     # becomes NULL instead of failing the whole job.
@@ -59,12 +59,7 @@ def csv_scan(
     if null_missing:
         df = nulls_for_missing(df)
     if with_order:
-        order = F.struct(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        df = df.select(*[F.col(f"`{c}`") for c in df.columns], order.alias(ORDER))
+        df = with_file_order(df, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     return df
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,26 +100,35 @@ ROW_BITS = 40
 LITERAL_RANK_FILES = 1000
 
 
-def file_names(df: DataFrame) -> list[str]:
-    """Sorted names of the files behind a file-scan DataFrame."""
-    return sorted({unquote(os.path.basename(urlparse(f).path)) for f in df.inputFiles()})
+def _file_location(uri: str) -> str:
+    """The path of a file without scheme, host and escapes."""
+    return unquote(urlparse(uri).path)
 
 
-def with_file_order(df: DataFrame) -> DataFrame:
-    """``df`` (a Parquet scan) with ``_ord`` = file rank << 40 | row position."""
-    names = file_names(df)
+def with_file_order(df: DataFrame, row: Column | None = None) -> DataFrame:
+    """``df`` (a file scan) with ``_ord`` = file rank << 40 | row position.
+
+    Files rank by name, those of one name by their full path. ``row`` is the position
+    in the file, by default that of a Parquet scan.
+    """
+    files = sorted(map(_file_location, df.inputFiles()), key=lambda path: (os.path.basename(path), path))
+    names = [os.path.basename(path) for path in files]
+    tag = F.col("_metadata.file_name")
+    if len(set(names)) < len(names):
+        names = files
+        tag = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[a-z0-9+]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     cols = [F.col(f"`{c}`") for c in df.columns]
-    row = F.col("_metadata.row_index")
+    row = F.col("_metadata.row_index") if row is None else row
     if len(names) <= 1:
         return df.select(*cols, row.cast("bigint").alias(ORDER))
     if len(names) <= LITERAL_RANK_FILES:
         pairs = []
         for i, n in enumerate(names):
             pairs += [F.lit(n), F.lit(i)]
-        rank = F.element_at(F.create_map(*pairs), F.col("_metadata.file_name"))
+        rank = F.element_at(F.create_map(*pairs), tag)
         return df.select(*cols, (F.shiftleft(rank.cast("bigint"), ROW_BITS) + row).alias(ORDER))
     ranks = df.sparkSession.createDataFrame(list(enumerate(names)), "_rank bigint, _file string")
-    tagged = df.select(*cols, F.col("_metadata.file_name").alias("_file"), row.alias("_row"))
+    tagged = df.select(*cols, tag.alias("_file"), row.alias("_row"))
     joined = tagged.join(F.broadcast(ranks), "_file")
     return joined.select(*cols, (F.shiftleft(F.col("_rank"), ROW_BITS) + F.col("_row")).alias(ORDER))
 
