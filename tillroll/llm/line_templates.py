@@ -57,8 +57,8 @@ def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(own, template)`` for lines that agree with others of their leaf but for a few positions."""
     tokens = (
         lines.join(leaves, "leaf", "left_semi")
-        .groupBy("leaf", "own")
-        .agg(F.first("masked").alias("masked"), F.count(F.lit(1)).alias("rows"))
+        .groupBy("leaf", "own", "masked")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .select("leaf", "own", "rows", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     )
     tokens = materialize(tokens, "template-tokens")
@@ -89,6 +89,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         .filter((F.col("rows") >= min_documents) & (F.col("spellings") > 1))
         .select("leaf")
     )
+    # Once stored, their size is known: few leaves are broadcast, and other lines are not moved.
+    leaves = materialize(leaves, "template-leaves")
     general = materialize(_generalised(lines, leaves), "template-general")
     placed = stored.join(general, "own", "left").select("doc_id", "line_no", F.coalesce("template", "own").alias("template"))
     placed = materialize(placed, "template-places")
