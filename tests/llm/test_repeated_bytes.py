@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-from tillroll.llm.repeated_bytes import LENGTH, remove_repeated_strings
+from tillroll.llm.repeated_bytes import COVER, LENGTH, PERIOD, remove_repeated_strings
 
 
 def test_repeats_equal_plain_scan(documents):
@@ -41,3 +41,7 @@ def test_repeats_equal_plain_scan(documents):
     got = {r[0]: tuple(r[1:]) for r in remove_repeated_strings(documents(texts, extra=True).repartition(3)).collect()}
     assert got == want
     assert remove_repeated_strings(documents([])).collect() == []
+
+
+def test_cover_holds_every_distance():
+    assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))

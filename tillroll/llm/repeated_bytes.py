@@ -1,10 +1,14 @@
 """Remove byte strings that occur more than once in the corpus.
 
-Every string of ``LENGTH`` bytes that starts anywhere in a document gets a 64-bit name.
-Sorting the names brings equal strings together, as a suffix array would, but ties end after
-``LENGTH`` bytes. Names are sorted one range at a time: only the names of one range are
-on disk and in memory together, whatever the size of the corpus. A range reports one bit per
-name, and each chunk of documents turns its bits back into positions.
+Strings are compared in two steps, as in blockwise suffix sorting with a difference cover.
+First come the samples: shorter strings that start at the positions of the cover. Two equal
+strings of ``LENGTH`` bytes, wherever they start, hold equal samples at a common distance from
+their starts. So only strings that hold a shared sample can repeat, and only these are sorted
+in full, one range at a time. Whatever the size of the corpus, the strings of one range are
+all that is on disk together.
+
+Strings are sorted by 128-bit names, since ties end after ``LENGTH`` bytes. A range reports one
+bit per name, and each chunk of documents turns its bits back into positions.
 """
 
 from __future__ import annotations
@@ -20,17 +24,24 @@ from pyspark.sql import functions as F
 from tillroll.staging import materialize
 
 LENGTH = 200
+#: A difference cover: each distance is the difference of two of its positions, modulo ``PERIOD``.
+COVER, PERIOD = (1, 2, 4, 8, 16, 32, 37, 55, 64), 73
+#: Bytes of a sample. Each string of ``LENGTH`` bytes holds all samples of one period.
+SAMPLE = LENGTH - PERIOD + 1
 #: Ranges of names that are sorted one after the other.
-RANGES = 6
+RANGES = 4
 #: Text bytes of a chunk. Strings repeated within one are combined before they move.
 CHUNK_BYTES = 1 << 20
-#: Names that one task sorts, and the fewest tasks for a range.
-TASK_NAMES, MIN_TASKS = 4_000_000, 48
+#: Text bytes for each task that sorts a range, and the fewest tasks.
+TASK_BYTES, MIN_TASKS = 4_000_000, 48
 
-_BYTE = np.random.default_rng(20_240_301).integers(1, 2**63, 256, dtype=np.uint64)
-_FACTOR = 0x9E3779B97F4A7C15
+_BYTES = np.random.default_rng(20_240_301).integers(1, 2**63, (2, 256), dtype=np.uint64)
+_FACTORS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _SPAN = 1 << 64
 
+CHUNK = "chunk long, ids array<string>, sizes array<long>, data binary"
+REPORT = "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
 
 def _powers(factor: int, count: int) -> np.ndarray:
     out = np.full(count + 1, factor, np.uint64)
@@ -39,26 +50,68 @@ def _powers(factor: int, count: int) -> np.ndarray:
 
 
 class Namer:
-    """Names all strings of ``LENGTH`` bytes in a chunk; the powers are kept for the next one."""
+    """Names strings of a chunk by both halves of 128 bits; the powers are kept for the next chunk."""
 
     def __init__(self):
-        self.up = self.down = np.empty(0, np.uint64)
+        self.size = -1
+
+    def names(self, data: np.ndarray, length: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self.size < len(data):
+            self.size = len(data)
+            self.powers = [(_powers(f, self.size), _powers(pow(f, -1, _SPAN), self.size)) for f in _FACTORS]
+        halves = []
+        for values, (up, down) in zip(_BYTES, self.powers, strict=True):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+            halves.append((sums[starts + length] - sums[starts]) * down[starts])
+        return halves[0], halves[1]
+
+
+def _inside(sizes: np.ndarray, length: int) -> np.ndarray:
+    """For each byte of a chunk, whether the string that starts there ends in the same document."""
+    inside = np.ones(int(sizes.sum()), bool)
+    for end, size in zip(np.cumsum(sizes), sizes, strict=True):
+        inside[end - min(size, length - 1) : end] = False
+    return inside
 
-    def names(self, data: np.ndarray) -> np.ndarray:
-        if len(self.up) <= len(data):
-            self.up = _powers(_FACTOR, len(data))
-            self.down = _powers(pow(_FACTOR, -1, _SPAN), len(data))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * self.up[: len(data)], out=sums[1:])
-        return (sums[LENGTH:] - sums[:-LENGTH]) * self.down[: max(0, len(data) - LENGTH + 1)]
 
+def _ordered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of names, and where in it a new name begins."""
+
+    def changes(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.diff(half[order], prepend=~half[order[:1]]) != 0 for half in (high, low))
+
+    order = np.argsort(high, kind="stable")
+    new, other = changes(order)
+    if (other & ~new).any():
+        order = np.lexsort((low, high))
+        new, other = changes(order)
+    return order, new | other
 
-def _inside(sizes: np.ndarray) -> np.ndarray:
-    """For each string in a chunk, whether it lies within one document."""
-    inside = np.ones(int(sizes.sum()), bool)
-    for end, size in zip(np.cumsum(sizes), sizes, strict=True):
-        inside[end - min(size, LENGTH - 1) : end] = False
-    return inside[: max(0, len(inside) - LENGTH + 1)]
+
+class Strings:
+    """The strings of a chunk that are compared: its samples, or those that ``open`` marks."""
+
+    def __init__(self, namer: Namer, sizes: np.ndarray, data: bytes, open_bits: bytes | None):
+        if open_bits is None:
+            cover = np.isin(np.arange(PERIOD), COVER)
+            marked, length = _inside(sizes, SAMPLE) & np.resize(cover, len(data)), SAMPLE
+        else:
+            marked, length = np.unpackbits(np.frombuffer(open_bits, np.uint8), count=len(data)).astype(bool), LENGTH
+        starts = np.flatnonzero(marked)
+        high, low = namer.names(np.frombuffer(data, np.uint8), length, starts)
+        order, new = _ordered(high, low)
+        self.starts, self.which = starts[order], np.cumsum(new) - 1
+        self.high, self.low = high[order][new], low[order][new]
+
+    def repeated(self, places: pd.Series, bits: pd.Series, width: int) -> np.ndarray:
+        """Starts of the strings that occur again, here or in the chunks that ``bits`` tell of."""
+        again = np.bincount(self.which, minlength=len(self.high)) > 1
+        for place, found in zip(places, bits, strict=True):
+            begin = np.searchsorted(self.high, np.uint64(place * width))
+            end = np.searchsorted(self.high, np.uint64(min((place + 1) * width, _SPAN) - 1), side="right")
+            again[begin:end] |= np.unpackbits(np.frombuffer(found, np.uint8), count=end - begin).astype(bool)
+        return self.starts[again[self.which]]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,73 +136,85 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield packed()
 
 
-def _bounds(part: int, tasks: int) -> np.ndarray:
-    """First names of a range's tasks."""
-    return np.array([(part * tasks + i) * _SPAN // (RANGES * tasks) for i in range(tasks)], np.uint64)
-
-
-def _range_names(part: int, tasks: int):
-    """The distinct names of each chunk in one range, packed by the task that sorts them."""
+def _names(first: int, last: int, width: int):
+    """The distinct names of each chunk from ``first`` to ``last``, packed by the place that sorts them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         namer = Namer()
-        bounds = _bounds(part, tasks)
-        last = np.uint64((part + 1) * _SPAN // RANGES - 1)
         for batch in batches:
-            for chunk, sizes, data in zip(batch["chunk"], batch["sizes"], batch["data"], strict=True):
-                if len(data) < LENGTH:
+            for chunk, sizes, data, bits in zip(batch["chunk"], batch["sizes"], batch["data"], batch["open"], strict=True):
+                strings = Strings(namer, np.asarray(sizes), data, bits)
+                begin = np.searchsorted(strings.high, np.uint64(first))
+                end = np.searchsorted(strings.high, np.uint64(last), side="right")
+                if begin == end:
                     continue
-                names = namer.names(np.frombuffer(data, np.uint8))
-                own = np.unique(names[(names >= bounds[0]) & (names <= last) & _inside(np.asarray(sizes))])
-                if len(own):
-                    pieces = np.split(own, np.searchsorted(own, bounds[1:]))
-                    filled = [i for i, piece in enumerate(pieces) if len(piece)]
-                    yield pd.DataFrame({"task": filled, "chunk": chunk, "names": [pieces[i].tobytes() for i in filled]})
+                places, at = np.unique(strings.high[begin:end] // np.uint64(width), return_index=True)
+                names = np.stack([strings.high[begin:end], strings.low[begin:end]], axis=1)
+                packed = [part.tobytes() for part in np.split(names, at[1:])]
+                yield pd.DataFrame({"place": places.astype(np.int64), "chunk": chunk, "names": packed})
 
     return run
 
 
-def _repeated(part: int):
+def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     """One bit for each name of each chunk: whether another chunk has it too."""
+    names = np.frombuffer(b"".join(rows["names"]), np.uint64).reshape(-1, 2)
+    order, new = _ordered(names[:, 0], names[:, 1])
+    again = np.empty(len(names), bool)
+    again[order] = ~(new & np.append(new[1:], True))
+    ends = np.cumsum(rows["names"].str.len().to_numpy() // 16)
+    bits = [np.packbits(part).tobytes() for part in np.split(again, ends[:-1])]
+    return pd.DataFrame({"r_chunk": rows["chunk"], "place": rows["place"], "bits": bits})
+
+
+def _shared_names(chunks: DataFrame, ranges: int, tasks: int, label: str) -> DataFrame:
+    """``(r_chunk, place, bits)``: which names of each chunk others share, sorted range by range."""
+    width = -(-_SPAN // (ranges * tasks))
+    found = None
+    for part in range(ranges):
+        first, last = part * tasks * width, min((part + 1) * tasks * width, _SPAN) - 1
+        names = chunks.select("chunk", "sizes", "data", "open").mapInPandas(
+            _names(first, last, width), "place long, chunk long, names binary"
+        )
+        bits = materialize(names.groupBy("place").applyInPandas(_shared, "r_chunk long, place long, bits binary"), label)
+        found = bits if found is None else found.unionByName(bits)
+        # Spark drops a finished exchange's files when its driver collects garbage.
+        del names
+        chunks.sparkSession.sparkContext._jvm.System.gc()
+    return found
+
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        names = np.frombuffer(b"".join(rows["names"]), np.uint64)
-        order = np.argsort(names, kind="stable")
-        ranked = names[order]
-        same = ranked[1:] == ranked[:-1]
-        again = np.zeros(len(names), bool)
-        again[order[1:]] = same
-        again[order[:-1]] |= same
-        ends = np.cumsum(rows["names"].str.len().to_numpy() // 8)
-        bits = [np.packbits(part).tobytes() for part in np.split(again, ends[:-1])]
-        return pd.DataFrame({"chunk": rows["chunk"], "place": part * 1_000_000 + rows["task"], "bits": bits})
+def _opened(width: int):
+    """Mark the strings of a chunk that hold a shared sample."""
+
+    def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        marks = []
+        for sizes, data in zip(chunk["sizes"], chunk["data"], strict=True):
+            sizes = np.asarray(sizes)
+            shared = Strings(Namer(), sizes, data, None).repeated(found["place"], found["bits"], width)
+            # A sample opens the strings that start at it or up to a period before.
+            edges = np.zeros(len(data) + PERIOD + 1, np.int32)
+            edges[shared] += 1
+            edges[shared + PERIOD] -= 1
+            near = np.cumsum(edges)[PERIOD - 1 : PERIOD - 1 + len(data)] > 0
+            marks.append(np.packbits(near & _inside(sizes, LENGTH)).tobytes())
+        return chunk.assign(open=marks)[["chunk", "ids", "sizes", "data", "open"]]
 
     return run
 
 
-def _cut(tasks: int):
+def _cut(width: int):
     """Per document of a chunk: what is removed and a digest of what stays."""
-    bounds = np.concatenate([_bounds(part, tasks) for part in range(RANGES)])
 
     def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for ids, sizes, data in zip(chunk["ids"], chunk["sizes"], chunk["data"], strict=True):
+        for ids, sizes, data, bits in zip(chunk["ids"], chunk["sizes"], chunk["data"], chunk["open"], strict=True):
             sizes = np.asarray(sizes)
-            covered = np.zeros(len(data) + 1, np.int32)
-            starts = np.flatnonzero(_inside(sizes))
-            if len(starts):
-                names = Namer().names(np.frombuffer(data, np.uint8))[starts]
-                own, which, count = np.unique(names, return_inverse=True, return_counts=True)
-                again = count > 1
-                edges = [*np.searchsorted(own, bounds), len(own)]
-                for place, bits in zip(found["r_place"], found["bits"], strict=True):
-                    task = place // 1_000_000 * tasks + place % 1_000_000
-                    begin, end = edges[task], edges[task + 1]
-                    again[begin:end] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=end - begin).astype(bool)
-                repeated = starts[again[which]]
-                covered[repeated] += 1
-                covered[repeated + LENGTH] -= 1
-            gone = np.cumsum(covered)[:-1] > 0
+            repeated = Strings(Namer(), sizes, data, bits).repeated(found["place"], found["bits"], width)
+            edges = np.zeros(len(data) + 1, np.int32)
+            edges[repeated] += 1
+            edges[repeated + LENGTH] -= 1
+            gone = np.cumsum(edges)[:-1] > 0
             whole = np.frombuffer(data, np.uint8)
             for doc_id, end, size in zip(ids, np.cumsum(sizes), sizes, strict=True):
                 own_gone = gone[end - size : end]
@@ -168,28 +233,19 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     document or another, is removed; all occurrences go. Strings never cross documents. NULL
     texts count as empty. Rows without an id or with repeated ids are documents of their own.
     """
-    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     packed = rows.mapInPandas(_chunks, "ids array<string>, sizes array<long>, data binary")
     chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
     total = chunks.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
-    tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_NAMES)))
-    found = None
-    for part in range(RANGES):
-        names = chunks.select("chunk", "sizes", "data").mapInPandas(
-            _range_names(part, tasks), "task int, chunk long, names binary"
-        )
-        bits = names.groupBy("task").applyInPandas(_repeated(part), "chunk long, place int, bits binary")
-        bits = materialize(bits, "repeated-names")
-        found = bits if found is None else found.unionByName(bits)
-        # Spark drops a finished exchange's files when its driver collects garbage.
-        del names
-        spark.sparkContext._jvm.System.gc()
-    replies = found.toDF("r_chunk", "r_place", "bits")
-    cut = (
-        chunks.groupBy("chunk")
-        .cogroup(replies.groupBy("r_chunk"))
-        .applyInPandas(_cut(tasks), "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    )
+    tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_BYTES)))
+
+    def width(ranges: int) -> int:
+        return -(-_SPAN // (ranges * tasks))
+
+    samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), 1, tasks, "shared-samples")
+    opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(width(1)), f"{CHUNK}, open binary")
+    opened = materialize(opened, "opened-chunks")
+    strings = _shared_names(opened, RANGES, tasks, "shared-strings")
+    cut = opened.groupBy("chunk").cogroup(strings.groupBy("r_chunk")).applyInPandas(_cut(width(RANGES)), REPORT)
     return cut.withColumn("doc_id", F.col("doc_id").cast(kind))
