@@ -50,21 +50,19 @@ def _powers(factor: int, count: int) -> np.ndarray:
 
 
 class Namer:
-    """Names strings of a chunk by both halves of 128 bits; the powers are kept for the next chunk."""
+    """Names strings of a chunk by either half of 128 bits; the powers are kept for the next chunk."""
 
     def __init__(self):
         self.size = -1
 
-    def names(self, data: np.ndarray, length: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def names(self, half: int, data: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
         if self.size < len(data):
             self.size = len(data)
             self.powers = [(_powers(f, self.size), _powers(pow(f, -1, _SPAN), self.size)) for f in _FACTORS]
-        halves = []
-        for values, (up, down) in zip(_BYTES, self.powers, strict=True):
-            sums = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(values[data] * up[: len(data)], out=sums[1:])
-            halves.append((sums[starts + length] - sums[starts]) * down[starts])
-        return halves[0], halves[1]
+        up, down = self.powers[half]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[half][data] * up[: len(data)], out=sums[1:])
+        return (sums[starts + length] - sums[starts]) * down[starts]
 
 
 def _inside(sizes: np.ndarray, length: int) -> np.ndarray:
@@ -81,7 +79,7 @@ def _ordered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     def changes(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return tuple(np.diff(half[order], prepend=~half[order[:1]]) != 0 for half in (high, low))
 
-    order = np.argsort(high, kind="stable")
+    order = np.argsort(high)
     new, other = changes(order)
     if (other & ~new).any():
         order = np.lexsort((low, high))
@@ -90,16 +88,26 @@ def _ordered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Strings:
-    """The strings of a chunk that are compared: its samples, or those that ``open`` marks."""
+    """The strings of a chunk that are compared: its samples, or those that ``open_bits`` marks.
 
-    def __init__(self, namer: Namer, sizes: np.ndarray, data: bytes, open_bits: bytes | None):
+    Only those with names from ``first`` to ``last`` are held.
+    """
+
+    def __init__(
+        self, namer: Namer, sizes: np.ndarray, data: bytes, open_bits: bytes | None, first: int = 0, last: int = _SPAN - 1
+    ):
         if open_bits is None:
             cover = np.isin(np.arange(PERIOD), COVER)
-            marked, length = _inside(sizes, SAMPLE) & np.resize(cover, len(data)), SAMPLE
+            marked, length = _inside(sizes, SAMPLE) & np.tile(cover, len(data) // PERIOD + 1)[: len(data)], SAMPLE
         else:
             marked, length = np.unpackbits(np.frombuffer(open_bits, np.uint8), count=len(data)).astype(bool), LENGTH
         starts = np.flatnonzero(marked)
-        high, low = namer.names(np.frombuffer(data, np.uint8), length, starts)
+        whole = np.frombuffer(data, np.uint8)
+        high = namer.names(0, whole, length, starts)
+        if (first, last) != (0, _SPAN - 1):
+            held = (high >= np.uint64(first)) & (high <= np.uint64(last))
+            starts, high = starts[held], high[held]
+        low = namer.names(1, whole, length, starts)
         order, new = _ordered(high, low)
         self.starts, self.which = starts[order], np.cumsum(new) - 1
         self.high, self.low = high[order][new], low[order][new]
@@ -143,13 +151,11 @@ def _names(first: int, last: int, width: int):
         namer = Namer()
         for batch in batches:
             for chunk, sizes, data, bits in zip(batch["chunk"], batch["sizes"], batch["data"], batch["open"], strict=True):
-                strings = Strings(namer, np.asarray(sizes), data, bits)
-                begin = np.searchsorted(strings.high, np.uint64(first))
-                end = np.searchsorted(strings.high, np.uint64(last), side="right")
-                if begin == end:
+                strings = Strings(namer, np.asarray(sizes), data, bits, first, last)
+                if not len(strings.high):
                     continue
-                places, at = np.unique(strings.high[begin:end] // np.uint64(width), return_index=True)
-                names = np.stack([strings.high[begin:end], strings.low[begin:end]], axis=1)
+                places, at = np.unique(strings.high // np.uint64(width), return_index=True)
+                names = np.stack([strings.high, strings.low], axis=1)
                 packed = [part.tobytes() for part in np.split(names, at[1:])]
                 yield pd.DataFrame({"place": places.astype(np.int64), "chunk": chunk, "names": packed})
 
@@ -186,12 +192,13 @@ def _shared_names(chunks: DataFrame, ranges: int, tasks: int, label: str) -> Dat
 
 def _opened(width: int):
     """Mark the strings of a chunk that hold a shared sample."""
+    namer = Namer()
 
     def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         marks = []
         for sizes, data in zip(chunk["sizes"], chunk["data"], strict=True):
             sizes = np.asarray(sizes)
-            shared = Strings(Namer(), sizes, data, None).repeated(found["place"], found["bits"], width)
+            shared = Strings(namer, sizes, data, None).repeated(found["place"], found["bits"], width)
             # A sample opens the strings that start at it or up to a period before.
             edges = np.zeros(len(data) + PERIOD + 1, np.int32)
             edges[shared] += 1
@@ -205,12 +212,13 @@ def _opened(width: int):
 
 def _cut(width: int):
     """Per document of a chunk: what is removed and a digest of what stays."""
+    namer = Namer()
 
     def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
         for ids, sizes, data, bits in zip(chunk["ids"], chunk["sizes"], chunk["data"], chunk["open"], strict=True):
             sizes = np.asarray(sizes)
-            repeated = Strings(Namer(), sizes, data, bits).repeated(found["place"], found["bits"], width)
+            repeated = Strings(namer, sizes, data, bits).repeated(found["place"], found["bits"], width)
             edges = np.zeros(len(data) + 1, np.int32)
             edges[repeated] += 1
             edges[repeated + LENGTH] -= 1
