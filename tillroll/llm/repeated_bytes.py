@@ -32,6 +32,8 @@ SAMPLE = LENGTH - PERIOD + 1
 RANGES = 4
 #: Text bytes of a chunk. Strings repeated within one are combined before they move.
 CHUNK_BYTES = 1 << 20
+#: Text bytes named at once, so that a very long document takes no more memory for it.
+BLOCK = 1 << 16
 #: Text bytes for each task that sorts a range, and the fewest tasks.
 TASK_BYTES, MIN_TASKS = 4_000_000, 48
 
@@ -43,26 +45,28 @@ CHUNK = "chunk long, ids array<string>, sizes array<long>, data binary"
 REPORT = "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _powers(factor: int, count: int) -> np.ndarray:
-    out = np.full(count + 1, factor, np.uint64)
+def _powers(factor: int) -> np.ndarray:
+    out = np.full(BLOCK + LENGTH, factor, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-class Namer:
-    """Names strings of a chunk by either half of 128 bits; the powers are kept for the next chunk."""
+_UP = [_powers(f) for f in _FACTORS]
+_DOWN = [_powers(pow(f, -1, _SPAN)) for f in _FACTORS]
 
-    def __init__(self):
-        self.size = -1
 
-    def names(self, half: int, data: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
-        if self.size < len(data):
-            self.size = len(data)
-            self.powers = [(_powers(f, self.size), _powers(pow(f, -1, _SPAN), self.size)) for f in _FACTORS]
-        up, down = self.powers[half]
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[half][data] * up[: len(data)], out=sums[1:])
-        return (sums[starts + length] - sums[starts]) * down[starts]
+def _half_names(half: int, data: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+    """Either 64-bit half of the names of the strings at ``starts``, which ascend."""
+    out = np.empty(len(starts), np.uint64)
+    edges = np.searchsorted(starts, np.arange(0, len(data) + BLOCK, BLOCK))
+    for block in np.flatnonzero(np.diff(edges)):
+        begin, end = edges[block], edges[block + 1]
+        part = data[block * BLOCK : (block + 1) * BLOCK + length]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTES[half][part] * _UP[half][: len(part)], out=sums[1:])
+        at = starts[begin:end] - block * BLOCK
+        out[begin:end] = (sums[at + length] - sums[at]) * _DOWN[half][at]
+    return out
 
 
 def _inside(sizes: np.ndarray, length: int) -> np.ndarray:
@@ -93,9 +97,7 @@ class Strings:
     Only those with names from ``first`` to ``last`` are held.
     """
 
-    def __init__(
-        self, namer: Namer, sizes: np.ndarray, data: bytes, open_bits: bytes | None, first: int = 0, last: int = _SPAN - 1
-    ):
+    def __init__(self, sizes: np.ndarray, data: bytes, open_bits: bytes | None, first: int = 0, last: int = _SPAN - 1):
         if open_bits is None:
             cover = np.isin(np.arange(PERIOD), COVER)
             marked, length = _inside(sizes, SAMPLE) & np.tile(cover, len(data) // PERIOD + 1)[: len(data)], SAMPLE
@@ -103,11 +105,11 @@ class Strings:
             marked, length = np.unpackbits(np.frombuffer(open_bits, np.uint8), count=len(data)).astype(bool), LENGTH
         starts = np.flatnonzero(marked)
         whole = np.frombuffer(data, np.uint8)
-        high = namer.names(0, whole, length, starts)
+        high = _half_names(0, whole, length, starts)
         if (first, last) != (0, _SPAN - 1):
             held = (high >= np.uint64(first)) & (high <= np.uint64(last))
             starts, high = starts[held], high[held]
-        low = namer.names(1, whole, length, starts)
+        low = _half_names(1, whole, length, starts)
         order, new = _ordered(high, low)
         self.starts, self.which = starts[order], np.cumsum(new) - 1
         self.high, self.low = high[order][new], low[order][new]
@@ -148,10 +150,9 @@ def _names(first: int, last: int, width: int):
     """The distinct names of each chunk from ``first`` to ``last``, packed by the place that sorts them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        namer = Namer()
         for batch in batches:
             for chunk, sizes, data, bits in zip(batch["chunk"], batch["sizes"], batch["data"], batch["open"], strict=True):
-                strings = Strings(namer, np.asarray(sizes), data, bits, first, last)
+                strings = Strings(np.asarray(sizes), data, bits, first, last)
                 if not len(strings.high):
                     continue
                 places, at = np.unique(strings.high // np.uint64(width), return_index=True)
@@ -192,13 +193,12 @@ def _shared_names(chunks: DataFrame, ranges: int, tasks: int, label: str) -> Dat
 
 def _opened(width: int):
     """Mark the strings of a chunk that hold a shared sample."""
-    namer = Namer()
 
     def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         marks = []
         for sizes, data in zip(chunk["sizes"], chunk["data"], strict=True):
             sizes = np.asarray(sizes)
-            shared = Strings(namer, sizes, data, None).repeated(found["place"], found["bits"], width)
+            shared = Strings(sizes, data, None).repeated(found["place"], found["bits"], width)
             # A sample opens the strings that start at it or up to a period before.
             edges = np.zeros(len(data) + PERIOD + 1, np.int32)
             edges[shared] += 1
@@ -212,13 +212,12 @@ def _opened(width: int):
 
 def _cut(width: int):
     """Per document of a chunk: what is removed and a digest of what stays."""
-    namer = Namer()
 
     def run(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
         for ids, sizes, data, bits in zip(chunk["ids"], chunk["sizes"], chunk["data"], chunk["open"], strict=True):
             sizes = np.asarray(sizes)
-            repeated = Strings(namer, sizes, data, bits).repeated(found["place"], found["bits"], width)
+            repeated = Strings(sizes, data, bits).repeated(found["place"], found["bits"], width)
             edges = np.zeros(len(data) + 1, np.int32)
             edges[repeated] += 1
             edges[repeated + LENGTH] -= 1
