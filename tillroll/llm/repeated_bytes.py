@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.staging import materialize
@@ -34,6 +35,8 @@ RANGES = 4
 CHUNK_BYTES = 1 << 20
 #: Text bytes named at once, so that a very long document takes no more memory for it.
 BLOCK = 1 << 16
+#: Bytes of chunks that a Python worker is sent at once.
+BATCH_BYTES = 8 << 20
 #: Text bytes for each task that sorts a range, and the fewest tasks.
 TASK_BYTES, MIN_TASKS = 4_000_000, 48
 
@@ -69,6 +72,18 @@ def _half_names(half: int, data: np.ndarray, length: int, starts: np.ndarray) ->
     return out
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send workers a few chunks at a time: several copies of a batch are in memory together."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _inside(sizes: np.ndarray, length: int) -> np.ndarray:
     """For each byte of a chunk, whether the string that starts there ends in the same document."""
     inside = np.ones(int(sizes.sum()), bool)
@@ -243,16 +258,14 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     packed = rows.mapInPandas(_chunks, "ids array<string>, sizes array<long>, data binary")
-    chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
-    total = chunks.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
-    tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_BYTES)))
-
-    def width(ranges: int) -> int:
-        return -(-_SPAN // (ranges * tasks))
-
-    samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), 1, tasks, "shared-samples")
-    opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(width(1)), f"{CHUNK}, open binary")
-    opened = materialize(opened, "opened-chunks")
-    strings = _shared_names(opened, RANGES, tasks, "shared-strings")
-    cut = opened.groupBy("chunk").cogroup(strings.groupBy("r_chunk")).applyInPandas(_cut(width(RANGES)), REPORT)
+    with _small_batches(docs.sparkSession):
+        chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+        total = chunks.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
+        tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_BYTES)))
+        sample_width, width = (-(-_SPAN // (ranges * tasks)) for ranges in (1, RANGES))
+        samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), 1, tasks, "shared-samples")
+        opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(sample_width), f"{CHUNK}, open binary")
+        opened = materialize(opened, "opened-chunks")
+        strings = _shared_names(opened, RANGES, tasks, "shared-strings")
+    cut = opened.groupBy("chunk").cogroup(strings.groupBy("r_chunk")).applyInPandas(_cut(width), REPORT)
     return cut.withColumn("doc_id", F.col("doc_id").cast(kind))
