@@ -189,11 +189,10 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"r_chunk": rows["chunk"], "place": rows["place"], "bits": bits})
 
 
-def _shared_names(chunks: DataFrame, ranges: int, tasks: int, label: str) -> DataFrame:
+def _shared_names(chunks: DataFrame, width: int, tasks: int, label: str) -> DataFrame:
     """``(r_chunk, place, bits)``: which names of each chunk others share, sorted range by range."""
-    width = -(-_SPAN // (ranges * tasks))
     found = None
-    for part in range(ranges):
+    for part in range(RANGES):
         first, last = part * tasks * width, min((part + 1) * tasks * width, _SPAN) - 1
         names = chunks.select("chunk", "sizes", "data", "open").mapInPandas(
             _names(first, last, width), "place long, chunk long, names binary"
@@ -262,10 +261,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
         total = chunks.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
         tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_BYTES)))
-        sample_width, width = (-(-_SPAN // (ranges * tasks)) for ranges in (1, RANGES))
-        samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), 1, tasks, "shared-samples")
-        opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(sample_width), f"{CHUNK}, open binary")
+        width = -(-_SPAN // (RANGES * tasks))
+        samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), width, tasks, "shared-samples")
+        opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(width), f"{CHUNK}, open binary")
         opened = materialize(opened, "opened-chunks")
-        strings = _shared_names(opened, RANGES, tasks, "shared-strings")
+        strings = _shared_names(opened, width, tasks, "shared-strings")
     cut = opened.groupBy("chunk").cogroup(strings.groupBy("r_chunk")).applyInPandas(_cut(width), REPORT)
     return cut.withColumn("doc_id", F.col("doc_id").cast(kind))
