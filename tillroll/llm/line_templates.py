@@ -1,9 +1,10 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed down a tree of fixed depth: first by their number of tokens, then by
-their leading tokens. Tokens with digits are variable fields. Within a leaf, positions
-where no token recurs are variable too, if most of the line stays fixed. What is left is
-the line's template; one that many documents share is boilerplate.
+their leading tokens. Tokens with digits are variable fields. So are, up to a share of the
+line, the tokens that fewer lines of the leaf hold at their place than hold the line's other
+tokens. Counts are only compared with each other, so a template stays the same however large
+the corpus is and whatever else is in its leaf. One that many documents share is boilerplate.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ DEPTH = 3
 MIN_DOCUMENTS = 5
 #: Lines with fewer tokens are too short to tell boilerplate from text.
 MIN_TOKENS = 3
-#: Share of a line's tokens that must be fixed for its other positions to be variable.
-FIXED_SHARE = 0.8
+#: One in this many of a line's tokens may be variable besides those with digits.
+TOKENS_PER_FIELD = 5
 
 FIELD = "<*>"
 
@@ -50,29 +51,34 @@ def _lines(docs: DataFrame) -> DataFrame:
     masked = spaced.select("doc_id", "line_no", masked_line(F.col("spaced")).alias("masked"))
     count = token_count(F.col("masked"))
     lead = F.substring_index("masked", " ", DEPTH)
-    return masked.select("*", count.alias("tokens"), F.xxhash64(count, lead).alias("leaf"))
+    # Lines in which no token may vary are in no leaf.
+    leaf = F.when(count >= TOKENS_PER_FIELD, F.xxhash64(count, lead))
+    return masked.select("*", count.alias("tokens"), leaf.alias("leaf"))
 
 
-def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+def _generalised(lines: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
     """``(own, template)`` for lines that agree with others of their leaf but for a few positions."""
+    # The leading tokens are the same in all lines of a leaf.
+    rest = F.slice(F.split("masked", " "), DEPTH + 1, F.col("tokens"))
     tokens = (
         lines.join(leaves, "leaf", "left_semi")
-        .groupBy("leaf", "own", "masked")
+        .groupBy("leaf", "own", "masked", "tokens")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select("leaf", "own", "rows", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+        .select("leaf", "own", "tokens", "rows", F.posexplode(rest).alias("place", "token"))
     )
     tokens = materialize(tokens, "template-tokens")
-    fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("rows").alias("seen")).filter(F.col("seen") >= MIN_DOCUMENTS)
-    marked = tokens.join(fixed, ["leaf", "place", "token"], "left")
-    field = F.when(F.col("seen").isNull(), F.lit(FIELD)).otherwise(F.col("token"))
+    shared = tokens.groupBy("leaf", "place", "token").agg(F.sum("rows").alias("seen")).filter(F.col("seen") >= min_documents)
+    marked = tokens.join(shared, ["leaf", "place", "token"], "left")
+    path = F.array_sort(F.collect_list(F.struct("place", "token", F.coalesce("seen", F.lit(0)).alias("seen"))))
+    whole = marked.groupBy("leaf", "own", "tokens").agg(path.alias("path"))
+    # As many lines hold the rarest of the tokens that must be fixed.
+    must = F.col("tokens") - F.floor(F.col("tokens") / TOKENS_PER_FIELD) - DEPTH
+    least = F.element_at(F.sort_array("path.seen", asc=False), must.cast("int"))
+    fields = F.transform("path", lambda t: F.when(t.seen < F.col("least"), F.lit(FIELD)).otherwise(t.token))
     return (
-        marked.groupBy("leaf", "own")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("place", field.alias("token")))).alias("path"),
-            F.avg(F.col("seen").isNotNull().cast("int")).alias("fixed"),
-        )
-        .filter((F.col("fixed") >= FIXED_SHARE) & (F.col("fixed") < 1))
-        .select("own", F.md5(F.concat_ws(" ", F.col("path.token"))).alias("template"))
+        whole.withColumn("least", least)
+        .filter(F.col("least") >= min_documents)
+        .select("own", F.md5(F.concat_ws(" ", F.col("leaf").cast("string"), fields)).alias("template"))
     )
 
 
@@ -82,7 +88,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     stored = materialize(lines.select("doc_id", "line_no", "leaf", "own"), "template-lines")
     # Copies of a line within one document count once; rows are combined before they move.
     leaves = (
-        stored.groupBy("leaf", "own")
+        stored.filter(F.col("leaf").isNotNull())
+        .groupBy("leaf", "own")
         .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("leaf")
         .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("spellings"))
@@ -91,7 +98,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     )
     # Once stored, their size is known: few leaves are broadcast, and other lines are not moved.
     leaves = materialize(leaves, "template-leaves")
-    general = materialize(_generalised(lines, leaves), "template-general")
+    general = materialize(_generalised(lines, leaves, min_documents), "template-general")
     placed = stored.join(general, "own", "left").select("doc_id", "line_no", F.coalesce("template", "own").alias("template"))
     placed = materialize(placed, "template-places")
     recurring = (
