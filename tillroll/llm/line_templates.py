@@ -18,8 +18,9 @@ from tillroll.staging import materialize
 DEPTH = 3
 #: Documents that must share a template before it counts as recurring.
 MIN_DOCUMENTS = 5
-#: Lines with fewer tokens are too short to tell boilerplate from text.
-MIN_TOKENS = 3
+#: Lines with fewer tokens recur by chance more easily: they have no variable fields, and
+#: ``SHORT_FACTOR`` times as many documents must share them.
+SHORT, SHORT_FACTOR = 3, 2
 #: One in this many of a line's tokens may be variable besides those with digits.
 TOKENS_PER_FIELD = 5
 
@@ -41,19 +42,25 @@ def token_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, masked, tokens, leaf)`` for each line that is long enough to judge."""
+def documents_needed(tokens: Column, min_documents: int) -> Column:
+    """How many documents must share a template of so many tokens."""
+    return F.when(tokens < SHORT, SHORT_FACTOR * min_documents).otherwise(min_documents)
+
+
+def _lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``(doc_id, line_no, masked, tokens, needed, leaf)`` for each line that is not blank."""
     exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # Short lines go before the steps below: a filter after them would be pushed down and repeat them all.
-    long_enough = exploded.filter(F.col("line").rlike(rf"^\s*+(?:\S++\s++){{{MIN_TOKENS - 1}}}\S"))
+    # Blank lines go before the steps below: a filter after them would be pushed down and repeat them all.
+    written = exploded.filter(F.col("line").rlike(r"\S"))
     # Each step is a projection of its own, so that no expression is computed more than once.
-    spaced = long_enough.select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"\s\s+|[^\S ]", " ")).alias("spaced"))
-    masked = spaced.select("doc_id", "line_no", masked_line(F.col("spaced")).alias("masked"))
-    count = token_count(F.col("masked"))
+    spaced = written.select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"\s\s+|[^\S ]", " ")).alias("spaced"))
+    counted = spaced.withColumn("tokens", token_count(F.col("spaced")))
+    masked = F.when(F.col("tokens") < SHORT, F.col("spaced")).otherwise(masked_line(F.col("spaced")))
+    lines = counted.select("doc_id", "line_no", "tokens", masked.alias("masked"))
+    # Lines in which no token may vary are in no leaf. It is 0, as a filter on NULL would be pushed down too.
     lead = F.substring_index("masked", " ", DEPTH)
-    # Lines in which no token may vary are in no leaf.
-    leaf = F.when(count >= TOKENS_PER_FIELD, F.xxhash64(count, lead))
-    return masked.select("*", count.alias("tokens"), leaf.alias("leaf"))
+    leaf = F.when(F.col("tokens") >= TOKENS_PER_FIELD, F.xxhash64("tokens", lead)).otherwise(F.lit(0))
+    return lines.select("*", documents_needed(F.col("tokens"), min_documents).alias("needed"), leaf.alias("leaf"))
 
 
 def _generalised(lines: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
@@ -84,11 +91,11 @@ def _generalised(lines: DataFrame, leaves: DataFrame, min_documents: int) -> Dat
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, line_no)`` of each line to drop: all of a recurring template but those of its first document."""
-    lines = _lines(docs).withColumn("own", F.md5("masked"))
-    stored = materialize(lines.select("doc_id", "line_no", "leaf", "own"), "template-lines")
+    lines = _lines(docs, min_documents).withColumn("own", F.md5("masked"))
+    stored = materialize(lines.select("doc_id", "line_no", "needed", "leaf", "own"), "template-lines")
     # Copies of a line within one document count once; rows are combined before they move.
     leaves = (
-        stored.filter(F.col("leaf").isNotNull())
+        stored.filter(F.col("leaf") != 0)
         .groupBy("leaf", "own")
         .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("leaf")
@@ -99,14 +106,16 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     # Once stored, their size is known: few leaves are broadcast, and other lines are not moved.
     leaves = materialize(leaves, "template-leaves")
     general = materialize(_generalised(lines, leaves, min_documents), "template-general")
-    placed = stored.join(general, "own", "left").select("doc_id", "line_no", F.coalesce("template", "own").alias("template"))
+    placed = stored.join(general, "own", "left").select(
+        "doc_id", "line_no", "needed", F.coalesce("template", "own").alias("template")
+    )
     placed = materialize(placed, "template-places")
     recurring = (
         placed.groupBy("template", "doc_id")
-        .agg(F.lit(1).alias("one"))
+        .agg(F.first("needed").alias("needed"))
         .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"))
-        .filter(F.col("documents") >= min_documents)
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"), F.first("needed").alias("needed"))
+        .filter(F.col("documents") >= F.col("needed"))
     )
     recurring = materialize(recurring, "template-recurring")
     return placed.join(recurring, "template").filter(F.col("doc_id") != F.col("first_id")).select("doc_id", "line_no")
