@@ -21,6 +21,8 @@ MIN_DOCUMENTS = 5
 #: Lines with fewer tokens recur by chance more easily: they have no variable fields, and
 #: ``SHORT_FACTOR`` times as many documents must share them.
 SHORT, SHORT_FACTOR = 3, 2
+#: Lines with more tokens don't recur by chance, so ``LONG_DOCUMENTS`` are enough.
+LONG, LONG_DOCUMENTS = 50, 2
 #: One in this many of a line's tokens may be variable besides those with digits.
 TOKENS_PER_FIELD = 5
 
@@ -44,7 +46,8 @@ def token_count(line: Column) -> Column:
 
 def documents_needed(tokens: Column, min_documents: int) -> Column:
     """How many documents must share a template of so many tokens."""
-    return F.when(tokens < SHORT, SHORT_FACTOR * min_documents).otherwise(min_documents)
+    few = min(LONG_DOCUMENTS, min_documents)
+    return F.when(tokens < SHORT, SHORT_FACTOR * min_documents).when(tokens > LONG, few).otherwise(min_documents)
 
 
 def _lines(docs: DataFrame, min_documents: int) -> DataFrame:
@@ -63,28 +66,29 @@ def _lines(docs: DataFrame, min_documents: int) -> DataFrame:
     return lines.select("*", documents_needed(F.col("tokens"), min_documents).alias("needed"), leaf.alias("leaf"))
 
 
-def _generalised(lines: DataFrame, leaves: DataFrame, min_documents: int) -> DataFrame:
+def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(own, template)`` for lines that agree with others of their leaf but for a few positions."""
     # The leading tokens are the same in all lines of a leaf.
     rest = F.slice(F.split("masked", " "), DEPTH + 1, F.col("tokens"))
     tokens = (
         lines.join(leaves, "leaf", "left_semi")
-        .groupBy("leaf", "own", "masked", "tokens")
+        .groupBy("leaf", "own", "masked", "tokens", "needed")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select("leaf", "own", "tokens", "rows", F.posexplode(rest).alias("place", "token"))
+        .select("leaf", "own", "tokens", "needed", "rows", F.posexplode(rest).alias("place", "token"))
     )
     tokens = materialize(tokens, "template-tokens")
-    shared = tokens.groupBy("leaf", "place", "token").agg(F.sum("rows").alias("seen")).filter(F.col("seen") >= min_documents)
+    held = tokens.groupBy("leaf", "place", "token").agg(F.sum("rows").alias("seen"), F.first("needed").alias("needed"))
+    shared = held.filter(F.col("seen") >= F.col("needed")).drop("needed")
     marked = tokens.join(shared, ["leaf", "place", "token"], "left")
     path = F.array_sort(F.collect_list(F.struct("place", "token", F.coalesce("seen", F.lit(0)).alias("seen"))))
-    whole = marked.groupBy("leaf", "own", "tokens").agg(path.alias("path"))
+    whole = marked.groupBy("leaf", "own", "tokens", "needed").agg(path.alias("path"))
     # As many lines hold the rarest of the tokens that must be fixed.
     must = F.col("tokens") - F.floor(F.col("tokens") / TOKENS_PER_FIELD) - DEPTH
     least = F.element_at(F.sort_array("path.seen", asc=False), must.cast("int"))
     fields = F.transform("path", lambda t: F.when(t.seen < F.col("least"), F.lit(FIELD)).otherwise(t.token))
     return (
         whole.withColumn("least", least)
-        .filter(F.col("least") >= min_documents)
+        .filter(F.col("least") >= F.col("needed"))
         .select("own", F.md5(F.concat_ws(" ", F.col("leaf").cast("string"), fields)).alias("template"))
     )
 
@@ -96,16 +100,16 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     # Copies of a line within one document count once; rows are combined before they move.
     leaves = (
         stored.filter(F.col("leaf") != 0)
-        .groupBy("leaf", "own")
+        .groupBy("leaf", "own", "needed")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .groupBy("leaf")
+        .groupBy("leaf", "needed")
         .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("spellings"))
-        .filter((F.col("rows") >= min_documents) & (F.col("spellings") > 1))
+        .filter((F.col("rows") >= F.col("needed")) & (F.col("spellings") > 1))
         .select("leaf")
     )
     # Once stored, their size is known: few leaves are broadcast, and other lines are not moved.
     leaves = materialize(leaves, "template-leaves")
-    general = materialize(_generalised(lines, leaves, min_documents), "template-general")
+    general = materialize(_generalised(lines, leaves), "template-general")
     placed = stored.join(general, "own", "left").select(
         "doc_id", "line_no", "needed", F.coalesce("template", "own").alias("template")
     )
