@@ -19,8 +19,6 @@ from pyspark.sql.window import Window
 
 #: Bytes of a window.
 WINDOW = 512
-#: Bytes from one place where the filters are applied to the next.
-STRIDE = 2
 #: Windows that pass through the network together.
 BATCH = 64
 #: Rows classified together.
@@ -62,7 +60,7 @@ class ByteConvNet:
         embedded = self.embed[windows]
         n, length, size = embedded.shape
         row, byte, value = embedded.strides
-        shape, steps = (n, (length - width) // STRIDE + 1, width * size), (row, STRIDE * byte, value)
+        shape, steps = (n, length - width + 1, width * size), (row, byte, value)
         return np.lib.stride_tricks.as_strided(embedded, shape, steps).reshape(-1, width * size)
 
     def _response(self, windows: np.ndarray, width: int) -> np.ndarray:
@@ -99,7 +97,7 @@ class ByteConvNet:
         for i, (width, (_, at)) in enumerate(pools.items()):
             count = at.shape[1]
             own = back[:, i * count : (i + 1) * count]
-            places = STRIDE * at[:, :, None] + np.arange(width)
+            places = at[:, :, None] + np.arange(width)
             chosen = windows[np.arange(len(windows))[:, None, None], places]  # window, filter, byte of its best run
             runs = self.embed[chosen].reshape(len(windows), count, -1)
             filters.append(np.einsum("nf,nfk->kf", own, runs))
