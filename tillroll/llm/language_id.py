@@ -25,7 +25,7 @@ BATCH = 64
 ROWS = 512
 #: Most labelled texts per language that the network is fitted on; the rest only gets predictions.
 TRAIN_TEXTS = 300
-#: Most characters taken from one of them, from a place that its hash chooses.
+#: Most characters taken from one of them, from a place that a second hash of its id chooses.
 TRAIN_CHARS = 2_000
 
 UNKNOWN = "und"
@@ -151,7 +151,9 @@ def learnable(docs: DataFrame, per_label: int = TRAIN_TEXTS, chars: int = TRAIN_
         return usable.select("label", "text").limit(0)
     share = F.create_map(*[F.lit(x) for label, n in sorted(rows.items()) for x in (label, 2.0 * per_label / n)])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    start = (draw * F.greatest(F.length("text") - chars, F.lit(0))).cast("int") + 1
+    # Drawn texts all have small values of ``draw``, so the place comes from a hash of its own.
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("place"), "doc_id"), 11) / float(1 << 53)
+    start = (place * F.greatest(F.length("text") - chars, F.lit(0))).cast("int") + 1
     drawn = usable.filter(draw < F.element_at(share, F.col("label"))).select(
         "label", draw.alias("draw"), F.substr("text", start, F.lit(chars)).alias("text")
     )
