@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import jaccard_join, language_id, line_templates, mixing, sentencepiece
+from tillroll.llm.letter_pairs import learn_pairs
 from tillroll.llm.queries import LEVELS, WEIGHTS, piece_model, with_domain
 from tillroll.staging import materialize
 
-#: Texts whose most likely language is less certain than this are in none of the known ones.
-MIN_LANGUAGE_SCORE = 0.3
-
 
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language, and fill in languages that are missing."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("label"))
-    net = language_id.train(language_id.learnable(labelled).toPandas())
-    found = language_id.predict_languages(docs, net, keep_text=True)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.filter(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    sample = language_id.learnable(labelled).toPandas()
+    net, known = language_id.train(sample), learn_pairs(sample)
+    found = language_id.predict_languages(docs, net, keep_text=True, known=known)
+    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

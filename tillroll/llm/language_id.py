@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.llm.letter_pairs import LetterPairs
+
 #: Bytes of a window.
 WINDOW = 512
 #: Windows that pass through the network together.
@@ -205,9 +207,12 @@ def _predict(net: ByteConvNet, texts: list[bytes]) -> tuple[list[str], list[floa
     return [net.labels[i] for i in mean.argmax(axis=1)], mean.max(axis=1).tolist()
 
 
-def predict_languages(texts: DataFrame, net: ByteConvNet | None, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+def predict_languages(
+    texts: DataFrame, net: ByteConvNet | None, text_col: str = "text", keep_text: bool = False, known: LetterPairs | None = None
+) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to rows; ``und`` with score 0 where there is no letter.
 
+    With ``known``, texts in none of its languages get ``und`` and score 0 too.
     The text itself is only handed on if ``keep_text`` is set.
     """
     kept = [f for f in texts.schema.fields if keep_text or f.name != text_col]
@@ -218,6 +223,8 @@ def predict_languages(texts: DataFrame, net: ByteConvNet | None, text_col: str =
             out = batch[[f.name for f in kept]]
             readable = batch["has_letter"].to_numpy(bool) & (net is not None)
             lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            if known is not None:
+                readable[readable] = [known.covers(t.encode()) for t in batch.loc[readable, text_col]]
             if readable.any():
                 lang[readable], score[readable] = _predict(net, [t.encode() for t in batch.loc[readable, text_col]])
             yield out.assign(lang_pred=lang, score=score)
