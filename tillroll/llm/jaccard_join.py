@@ -1,8 +1,8 @@
-"""Link documents whose word shingles are similar, by rare-first prefix filtering.
+"""Link documents whose word shingles are similar, by prefix filtering.
 
 Two sets with a Jaccard similarity of at least t share k shingles among the first
 ``n - ceil(t n) + k`` of each, in any order common to all. The order here puts frequent
-shingles last, so prefixes hold rare ones. Documents whose prefixes share enough are
+shingles last, so prefixes seldom hold them; the others are ordered by hash. Documents whose prefixes share enough are
 candidates if their lengths and the shingles' positions allow the similarity; each pair
 of candidates is verified once.
 
