@@ -18,6 +18,8 @@ UNSEEN = 0.01
 DOUBT = 100
 #: Share of the held-out texts on either side that the threshold may ignore, such as mislabelled ones.
 STRAY = 0.05
+#: Pairs of a passage; a text may change its language from one to the next.
+PASSAGE = 100
 #: Bytes looked up together.
 BLOCK = 1 << 20
 
@@ -50,9 +52,15 @@ class LetterPairs:
         return total / max(count, 1), count
 
     def covers(self, data: bytes) -> bool:
-        """Whether the text may be in one of the languages."""
-        means, count = self.means(data)
-        return (means.max() * count + self.usual * DOUBT) / (count + DOUBT) >= self.least
+        """Whether the text may be in one of the languages, or in several by turns."""
+        total, count = self.usual * DOUBT, DOUBT
+        for start in range(0, len(data), BLOCK):
+            pairs = _pairs(data[start : start + BLOCK + 1])
+            if len(pairs):
+                passages = np.add.reduceat(self.likelihood[:, pairs], np.arange(0, len(pairs), PASSAGE), axis=1)
+                total += passages.max(axis=0).sum()
+                count += len(pairs)
+        return total / count >= self.least
 
 
 def learn_pairs(sample: pd.DataFrame) -> LetterPairs | None:
