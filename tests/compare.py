@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-VIEW_TABLES = ("customers_data", "products_data", "sales_data", "stores_data", "campaigns_data")
+VIEW_TABLES = ("customers_data", "products_data", "sales_data", "stores_data", "campaigns_data", "returns_data", "slips_data")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,12 +1,11 @@
 """Ready-to-run jobs over a folder of raw tables.
 
 Each public function takes ``(spark, data_dir)``, where ``data_dir`` holds one
-Parquet table per name (``customers_data.parquet``, ``sales_data.parquet``...),
-and returns a DataFrame. Jobs that read prepared tables or the warehouse share
-one build per session and state of the raw files: each feed is prepared once, the
-warehouse is loaded once, and every report reads those written tables. Reports on
-customers or products alone prepare only their own feed. Builds
-and other outputs go under the session's checkpoint folder
+Parquet table per name (``customers_data.parquet``, ``sales_data.parquet``...; the feeds may
+be headed CSV instead, ``sales_data.csv``), and returns a DataFrame. Jobs share their work per
+session and state of the raw files: each feed is prepared once, the sale fact is built once
+from the prepared sales, and the warehouse is loaded once. A report prepares only the
+feeds that it reads. These tables and other outputs go under the session's checkpoint folder
 (``spark.checkpoint.dir``), which must be on shared storage.
 """
 
@@ -25,10 +24,11 @@ from tillroll.functions.missing import is_missing_text
 from tillroll.functions.numbers import extract_first_decimal, plain_decimal, strip_to_number
 from tillroll.functions.text import lookup, normalize_case, title_case_runs, trim_space
 from tillroll.operators import checks, dedup, filters, profile, repairs
+from tillroll.operators.history import record_versions
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.synth import randomize_dates
 from tillroll.plans import customers as customer_plan
-from tillroll.plans import enrichment, reports
+from tillroll.plans import analysis, enrichment, forecast, reports
 from tillroll.plans import products as product_plan
 from tillroll.plans import sales as sales_plan
 from tillroll.plans import warehouse_load
@@ -40,12 +40,15 @@ from tillroll.sources.feeds import (
     KEYS,
     ORDER,
     PRODUCTS,
+    RETURNS,
     SALES,
     SCHEMAS,
+    SLIPS,
     STORES,
     dimension,
     feed,
-    table_path,
+    feed_format,
+    feed_path,
 )
 from tillroll.sources.warehouse import SALE, Warehouse
 from tillroll.streaming import ingest
@@ -53,35 +56,30 @@ from tillroll.streaming import ingest
 
 @dataclass
 class Build:
-    """Locations written by one preparation-and-load run."""
+    """Locations of the prepared feeds and the warehouse loaded from them."""
 
-    root: str
     customers: str
     products: str
     sales: str
-    quarantine: str
-    audit: str
-    sales_staged: DataFrame
     warehouse: Warehouse
-    audits: dict[str, str]
-
-    def audit_path(self, feed_name: str) -> str:
-        """Audit table of one preparation run (customers, products or sales)."""
-        return self.audits[feed_name]
 
 
 @dataclass
 class PreparedFeed:
-    """Locations of one feed's prepared rows and of the run's audit."""
+    """Locations of one feed's prepared rows and of the run's audit; for sales, of the rejected rows too."""
 
     rows: str
     audit: str
+    rejects: str | None = None
+    staged: DataFrame | None = None
 
 
 _BUILDS: dict[tuple, Build] = {}
 _FEEDS: dict[tuple, PreparedFeed] = {}
+_FACTS: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
-_FEED_LOCKS = {CUSTOMERS: threading.Lock(), PRODUCTS: threading.Lock()}
+_FACT_LOCK = threading.Lock()
+_FEED_LOCKS = {name: threading.Lock() for name in (CUSTOMERS, PRODUCTS, SALES)}
 
 
 def _version(spark: SparkSession, data_dir: str, *tables: str) -> tuple:
@@ -89,7 +87,7 @@ def _version(spark: SparkSession, data_dir: str, *tables: str) -> tuple:
     conf, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm
     files = []
     for table in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        path = jvm.org.apache.hadoop.fs.Path(feed_path(spark, data_dir, table))
         found = path.getFileSystem(conf).listFiles(path, True)
         while found.hasNext():
             status = found.next()
@@ -98,76 +96,67 @@ def _version(spark: SparkSession, data_dir: str, *tables: str) -> tuple:
 
 
 def _prepared_feed(spark: SparkSession, data_dir: str, name: str) -> PreparedFeed:
-    """Prepare the customer or product feed, once for each state of its files; reads no other table."""
-    run = {CUSTOMERS: customer_plan.run_customer_preparation, PRODUCTS: product_plan.run_product_preparation}[name]
+    """Prepare one feed, once for each state of its files; reads no other table."""
     with _FEED_LOCKS[name]:
         key = _version(spark, data_dir, name)
         if key not in _FEEDS:
-            root = scratch_path(spark, f"prepared-{name}")
-            out = PreparedFeed(os.path.join(root, "rows"), os.path.join(root, "audit"))
-            done = run(feed(spark, data_dir, name, snake_case=True))
-            done.prepared(keep_order=True).write.parquet(out.rows)
-            done.audit.write.parquet(out.audit)
-            _FEEDS[key] = out
+            prepare = _prepare_sales_feed if name == SALES else _prepare_dimension_feed
+            _FEEDS[key] = prepare(spark, data_dir, name)
         return _FEEDS[key]
 
 
+def _prepare_dimension_feed(spark: SparkSession, data_dir: str, name: str) -> PreparedFeed:
+    run = {CUSTOMERS: customer_plan.run_customer_preparation, PRODUCTS: product_plan.run_product_preparation}[name]
+    root = scratch_path(spark, f"prepared-{name}")
+    out = PreparedFeed(os.path.join(root, "rows"), os.path.join(root, "audit"))
+    done = run(feed(spark, data_dir, name, snake_case=True))
+    done.prepared(keep_order=True).write.parquet(out.rows)
+    done.audit.write.parquet(out.audit)
+    return out
+
+
+def _prepare_sales_feed(spark: SparkSession, data_dir: str, name: str) -> PreparedFeed:
+    root = scratch_path(spark, f"prepared-{name}")
+    done = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, feed_path(spark, data_dir, name)))
+    if done.prepared.isEmpty():
+        raise ValueError("sales preparation left no rows; nothing written")
+    out = PreparedFeed(*(os.path.join(root, part) for part in ("rows", "audit", "rejects")), done.staged)
+    tables = ((done.prepared, out.rows), (done.audit, out.audit), (done.quarantine, out.rejects))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for written in [pool.submit(table.write.parquet, path) for table, path in tables]:
+            written.result()
+    return out
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
 def build(spark: SparkSession, data_dir: str) -> Build:
-    """Prepare the three feeds and load the warehouse once per session and folder."""
+    """Prepare the three feeds, as concurrent jobs, and load the warehouse; once per session and state of the files."""
     with _LOCK:
         key = _version(spark, data_dir, CUSTOMERS, PRODUCTS, SALES, STORES, CAMPAIGNS)
-        if key in _BUILDS:
-            return _BUILDS[key]
-        root = scratch_path(spark, "tillroll-build")
-        prepared_sales = os.path.join(root, "prepared", "sales")
-        quarantine = os.path.join(root, "quarantine", "sales")
-        audit = os.path.join(root, "audit", "sales")
-
-        def sales():
-            run = sales_plan.run_sales_preparation(sales_plan.read_raw_sales(spark, table_path(data_dir, SALES)))
-            prepared = run.prepared
-            if prepared.isEmpty():
-                raise ValueError("sales preparation left no rows; nothing written")
-            prepared.write.mode("overwrite").parquet(prepared_sales)
-            return run
-
-        def rejects(run) -> None:
-            run.quarantine.write.mode("overwrite").parquet(quarantine)
-            run.audit.write.mode("overwrite").parquet(audit)
-
-        # The three feeds are independent: prepare them as concurrent Spark jobs;
-        # the quarantine and audit are written while the warehouse loads.
-        pool = ThreadPoolExecutor(max_workers=3)
-        try:
-            futures = [pool.submit(_prepared_feed, spark, data_dir, n) for n in (CUSTOMERS, PRODUCTS)] + [pool.submit(sales)]
-            run = futures[2].result()
-            customers, products = (f.result() for f in futures[:2])
-            side = pool.submit(rejects, run)
-            staged = run.staged
-            wh = Warehouse(spark, os.path.join(root, "warehouse"))
-            warehouse_load.load_star_warehouse(
-                wh,
-                _read(spark, customers.rows),
-                _read(spark, products.rows),
-                _read(spark, prepared_sales),
-                dimension(spark, data_dir, STORES),
-                dimension(spark, data_dir, CAMPAIGNS),
-            )
-            side.result()
-        finally:
-            pool.shutdown(wait=True)
-        audits = {"customers": customers.audit, "products": products.audit, "sales": audit}
-        b = Build(root, customers.rows, products.rows, prepared_sales, quarantine, audit, staged, wh, audits)
-        _BUILDS[key] = b
-        return b
+        if key not in _BUILDS:
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                names = (CUSTOMERS, PRODUCTS, SALES)
+                rows = [f.rows for f in pool.map(lambda name: _prepared_feed(spark, data_dir, name), names)]
+            warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+            tables = [_read(spark, path) for path in rows]
+            warehouse_load.load_star_warehouse(warehouse, *tables, _stores(spark, data_dir), _campaigns(spark, data_dir))
+            _BUILDS[key] = Build(*rows, warehouse)
+            _FACTS.setdefault(_version(spark, data_dir, SALES), warehouse)
+        return _BUILDS[key]
 
 
 def _fact(spark, data_dir) -> DataFrame:
-    return build(spark, data_dir).warehouse.table(SALE)
+    """The sale fact, built from the prepared sales alone."""
+    with _FACT_LOCK:
+        key = _version(spark, data_dir, SALES)
+        if key not in _FACTS:
+            warehouse = Warehouse(spark, scratch_path(spark, "sale-fact"))
+            warehouse.overwrite(SALE, warehouse_load.sale_fact(_prepared_sales(spark, data_dir, keep_order=True)))
+            _FACTS[key] = warehouse
+        return _FACTS[key].table(SALE)
 
 
 def _prepared_customers(spark, data_dir) -> DataFrame:
@@ -179,7 +168,7 @@ def _prepared_products(spark, data_dir) -> DataFrame:
 
 
 def _prepared_sales(spark, data_dir, keep_order: bool = False) -> DataFrame:
-    df = _read(spark, build(spark, data_dir).sales)
+    df = _read(spark, _prepared_feed(spark, data_dir, SALES).rows)
     return df if keep_order else df.drop(ORDER)
 
 
@@ -205,19 +194,19 @@ def _raw_products_nulled(spark, data_dir) -> DataFrame:
 def prepare_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run customer preparation into a fresh location and return its rows."""
     out = scratch_path(spark, "prepared-customers")
-    return customer_plan.prepare_customers(spark, table_path(data_dir, CUSTOMERS), out)
+    return customer_plan.prepare_customers(spark, feed_path(spark, data_dir, CUSTOMERS), out)
 
 
 def prepare_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run product preparation into a fresh location and return its rows."""
     out = scratch_path(spark, "prepared-products")
-    return product_plan.prepare_products(spark, table_path(data_dir, PRODUCTS), out)
+    return product_plan.prepare_products(spark, feed_path(spark, data_dir, PRODUCTS), out)
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run sales preparation into a fresh location and return its rows."""
     out = scratch_path(spark, "prepared-sales")
-    return sales_plan.prepare_sales(spark, table_path(data_dir, SALES), out)
+    return sales_plan.prepare_sales(spark, feed_path(spark, data_dir, SALES), out)
 
 
 def clean_product_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,12 +216,12 @@ def clean_product_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sale the sales preparation rejected, with the first rule it failed."""
-    return _read(spark, build(spark, data_dir).quarantine)
+    return _read(spark, _prepared_feed(spark, data_dir, SALES).rejects)
 
 
 def sales_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, removed, repaired and written at each step of the sales preparation run."""
-    return _read(spark, build(spark, data_dir).audit)
+    return _read(spark, _prepared_feed(spark, data_dir, SALES).audit)
 
 
 def customer_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +236,7 @@ def product_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payment spellings reaching the payment rule, their label and row counts."""
-    staged = build(spark, data_dir).sales_staged
+    staged = _prepared_feed(spark, data_dir, SALES).staged
     reached = staged.where(
         ~F.col("_missing") & F.col("_discount_ok") & ~F.coalesce(F.col("_reason") == sales_plan.BAD_AMOUNT, F.lit(False))
     )
@@ -257,10 +246,9 @@ def payment_method_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and kept by each preparation, from the runs' own audits."""
-    b = build(spark, data_dir)
     parts = []
-    for name, audit in ((CUSTOMERS, "customers"), (PRODUCTS, "products"), (SALES, "sales")):
-        steps = _read(spark, b.audit_path(audit))
+    for name in (CUSTOMERS, PRODUCTS, SALES):
+        steps = _read(spark, _prepared_feed(spark, data_dir, name).audit)
         parts.append(
             steps.agg(
                 F.max(F.when(F.col("step") == "read", F.col("rows_affected"))).alias("raw_rows"),
@@ -276,18 +264,15 @@ def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale fact of the star warehouse loaded from the prepared feeds."""
-    return _fact(spark, data_dir)
+    return build(spark, data_dir).warehouse.table(SALE)
 
 
 def rerun_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice into one warehouse, the second run stopped after the product
     table and restarted, and return the row count each table holds."""
-    b = build(spark, data_dir)
     wh = Warehouse(spark, scratch_path(spark, "warehouse-rerun"))
     args = (
-        _read(spark, b.customers),
-        _read(spark, b.products),
-        _read(spark, b.sales),
+        *(_read(spark, _prepared_feed(spark, data_dir, name).rows) for name in (CUSTOMERS, PRODUCTS, SALES)),
         _stores(spark, data_dir),
         _campaigns(spark, data_dir),
     )
@@ -311,12 +296,8 @@ def recreate_sale_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_mapped_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild plural tables from the prepared files; one row per table written
     with its columns and row count."""
-    b = build(spark, data_dir)
-    sources = {
-        "customers": _read(spark, b.customers),
-        "products": _read(spark, b.products),
-        "sales": _read(spark, b.sales),
-    }
+    names = {"customers": CUSTOMERS, "products": PRODUCTS, "sales": SALES}
+    sources = {table: _read(spark, _prepared_feed(spark, data_dir, name).rows) for table, name in names.items()}
     tables = warehouse_load.load_mapped_tables(spark, scratch_path(spark, "warehouse-mapped"), sources)
     parts = [
         t.agg(F.count("*").cast("bigint").alias("row_count")).select(
@@ -572,7 +553,8 @@ def stock_by_supplier_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_customers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer feed, or an empty table when it cannot be read."""
-    return csv_io.scan_lenient(spark, table_path(data_dir, CUSTOMERS), SCHEMAS[CUSTOMERS])
+    path = feed_path(spark, data_dir, CUSTOMERS)
+    return csv_io.scan_lenient(spark, path, SCHEMAS[CUSTOMERS], feed_format(path))
 
 
 def region_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -716,32 +698,32 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The customer feed with seeded dirty loyalty points and engagement styles."""
-    return enrichment.enrich_feed(spark, table_path(data_dir, CUSTOMERS), CUSTOMERS, seed)
+    return enrichment.enrich_feed(spark, feed_path(spark, data_dir, CUSTOMERS), CUSTOMERS, seed)
 
 
 def enrich_products(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The product feed with seeded dirty stock levels and supplier tiers."""
-    return enrichment.enrich_feed(spark, table_path(data_dir, PRODUCTS), PRODUCTS, seed)
+    return enrichment.enrich_feed(spark, feed_path(spark, data_dir, PRODUCTS), PRODUCTS, seed)
 
 
 def enrich_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The sales feed with seeded dirty discounts and payment methods."""
-    return enrichment.enrich_feed(spark, table_path(data_dir, SALES), SALES, seed)
+    return enrichment.enrich_feed(spark, feed_path(spark, data_dir, SALES), SALES, seed)
 
 
 def restore_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed's base columns, written to a new location."""
-    return enrichment.restore_feed(spark, table_path(data_dir, CUSTOMERS), CUSTOMERS, scratch_path(spark, "restored-customers"))
+    return enrichment.restore_feed(spark, feed_path(spark, data_dir, CUSTOMERS), CUSTOMERS, scratch_path(spark, "restored-customers"))
 
 
 def restore_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product feed's base columns, written to a new location."""
-    return enrichment.restore_feed(spark, table_path(data_dir, PRODUCTS), PRODUCTS, scratch_path(spark, "restored-products"))
+    return enrichment.restore_feed(spark, feed_path(spark, data_dir, PRODUCTS), PRODUCTS, scratch_path(spark, "restored-products"))
 
 
 def restore_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales feed's base columns, written to a new location."""
-    return enrichment.restore_feed(spark, table_path(data_dir, SALES), SALES, scratch_path(spark, "restored-sales"))
+    return enrichment.restore_feed(spark, feed_path(spark, data_dir, SALES), SALES, scratch_path(spark, "restored-sales"))
 
 
 # -------------------------------------------------------------- streaming
@@ -810,3 +792,49 @@ def recoverable_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_uplift_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily sales per campaign and store, inside the campaign's window against outside it."""
     return reports.campaign_uplift_by_store(_fact(spark, data_dir), _campaigns(spark, data_dir))
+
+
+# ------------------------------------------------------------------ analyses
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by store region, product category and month in every combination, with all subtotals."""
+    return analysis.sales_cube(_fact(spark, data_dir), _prepared_products(spark, data_dir), _stores(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record in the raw feed, the current one marked."""
+    return record_versions(_raw(spark, data_dir, CUSTOMERS, snake_case=True), "customer_id", ORDER)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer buys."""
+    return analysis.customer_rfm_scores(_fact(spark, data_dir))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their share of sales."""
+    return analysis.product_abc_classes(_fact(spark, data_dir))
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse table of every day of the sales, with calendar fields and the campaigns running."""
+    warehouse = Warehouse(spark, scratch_path(spark, "calendar-warehouse"))
+    return analysis.load_date_dimension(warehouse, _fact(spark, data_dir), _campaigns(spark, data_dir))
+
+
+def refunds_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, refunds and what remains per store; refunds that match no sale go to a table of their own."""
+    unmatched = scratch_path(spark, "unmatched-refunds")
+    return analysis.refunds_by_store(_fact(spark, data_dir), _raw(spark, data_dir, RETURNS, null_missing=False), unmatched)
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales forecasts per store for the last four weeks on record, next to the actual sales."""
+    return forecast.store_sales_forecast(_fact(spark, data_dir))
+
+
+def sale_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-written sales whose amount is far from the product's unit price times the quantity."""
+    slips = _raw(spark, data_dir, SLIPS, with_order=False, null_missing=False)
+    return analysis.sale_price_check(slips, _raw(spark, data_dir, PRODUCTS, null_missing=False))

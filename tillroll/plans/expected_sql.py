@@ -2,7 +2,7 @@
 
 Each constant states, in plain SQL over views named like the raw tables
 (``customers_data``, ``products_data``, ``sales_data``, ``stores_data``,
-``campaigns_data``), what one job returns. The test suite runs these in DuckDB
+``campaigns_data``, ``returns_data``, ``slips_data``), what one job returns. The test suite runs these in DuckDB
 and compares them with the Spark jobs, so the Spark plans are checked against an
 independent, single-node formulation of the same rules. File order is the scan
 order of a table (each table is one Parquet file).
@@ -759,6 +759,96 @@ SELECT step, CAST(rows_affected AS BIGINT) AS rows_affected FROM c
 UNPIVOT (rows_affected FOR step IN (read, duplicates_dropped, stock_filled, infinite_repaired, stock_dropped,
                                     tiers_standard, written))"""
 
+SALES_CUBE = WITH_FACT_PRODUCTS + f"""
+, placed AS (
+  SELECT s.region, p.category, CAST(date_trunc('month', f.sale_date) AS DATE) AS month, f.sale_amount
+  FROM fact f LEFT JOIN stores_data s ON f.store_id = s.store_id LEFT JOIN prepared_products p ON f.product_id = p.product_id
+)
+SELECT region, category, month, grouping(region) = 1 AS all_regions, grouping(category) = 1 AS all_categories,
+       grouping(month) = 1 AS all_months, count(*) AS sales, {_cents('sale_amount')} AS total_sales
+FROM placed GROUP BY CUBE (region, category, month)"""
+
+CUSTOMER_HISTORY = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS pos, CustomerID AS customer_id, {_text('Name')} AS name, {_text('Region')} AS region,
+         {_text('JoinDate')} AS join_date, {_num('LoyaltyPoints')} AS loyalty_points, {_text('EngagementStyle')} AS engagement_style
+  FROM customers_data
+),
+compared AS (
+  SELECT *, row_number() OVER w = 1
+         OR name IS DISTINCT FROM lag(name) OVER w OR region IS DISTINCT FROM lag(region) OVER w
+         OR join_date IS DISTINCT FROM lag(join_date) OVER w OR loyalty_points IS DISTINCT FROM lag(loyalty_points) OVER w
+         OR engagement_style IS DISTINCT FROM lag(engagement_style) OVER w AS begins
+  FROM rows WINDOW w AS (PARTITION BY customer_id ORDER BY pos)
+)
+SELECT customer_id, name, region, join_date, loyalty_points, engagement_style,
+       row_number() OVER (PARTITION BY customer_id ORDER BY pos) AS version,
+       lead(pos) OVER (PARTITION BY customer_id ORDER BY pos) IS NULL AS is_current
+FROM compared WHERE begins"""
+
+CUSTOMER_RFM_SCORES = WITH_FACT + f"""
+, measures AS (
+  SELECT customer_id, date_diff('day', max(sale_date), (SELECT max(sale_date) FROM fact WHERE customer_id IS NOT NULL)) AS recency_days,
+         count(*) AS sales, {_cents('sale_amount')} AS total_sales
+  FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+worse AS (
+  SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency_days DESC) - 1 AS r,
+         rank() OVER (ORDER BY sales) - 1 AS f, rank() OVER (ORDER BY total_sales) - 1 AS m
+  FROM measures
+)
+SELECT customer_id, recency_days, sales, total_sales, 1 + 5 * r // n AS recency_score, 1 + 5 * f // n AS frequency_score,
+       1 + 5 * m // n AS money_score
+FROM worse"""
+
+PRODUCT_ABC_CLASSES = WITH_FACT + """
+, totals AS (
+  SELECT product_id, CAST(round(sum(CAST(sale_amount AS DECIMAL(38,6))) * 100) AS BIGINT) AS cents
+  FROM fact WHERE product_id IS NOT NULL GROUP BY product_id
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS rank, sum(cents) OVER w AS upto, sum(cents) OVER () AS whole
+  FROM totals WINDOW w AS (ORDER BY cents DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT product_id, cents / 100 AS total_sales, rank, CASE WHEN whole > 0 THEN upto / whole END AS cumulative_share,
+       CASE WHEN 100 * (upto - cents) < 80 * whole THEN 'A' WHEN 100 * (upto - cents) < 95 * whole THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+
+DATE_DIMENSION = WITH_FACT + """
+, days AS (
+  SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS day FROM fact
+)
+SELECT day, strftime(day, '%Y-%m-%d') AS iso_date, year(day) AS year, quarter(day) AS quarter, month(day) AS month,
+       isodow(day) AS day_of_week,
+       (SELECT count(*) FROM campaigns_data c WHERE day BETWEEN c.start_date AND c.end_date) AS campaigns
+FROM days"""
+
+REFUNDS_BY_STORE = WITH_FACT + f"""
+, valid AS (
+  SELECT *, row_number() OVER (PARTITION BY ReturnID ORDER BY pos) AS nth
+  FROM (SELECT row_number() OVER () AS pos, * FROM returns_data) WHERE RefundAmount > 0 AND isfinite(RefundAmount)
+),
+per_sale AS (
+  SELECT TransactionID, count(*) AS refunds, sum(CAST(RefundAmount AS DECIMAL(38,6))) AS refunded FROM valid WHERE nth = 1 GROUP BY 1
+)
+SELECT store_id, count(*) AS sales, {_cents('sale_amount')} AS total_sales, count(refunds) AS refunded_sales,
+       CAST(coalesce(sum(refunds), 0) AS BIGINT) AS refunds, CAST(round(coalesce(sum(refunded), 0), 2) AS DOUBLE) AS total_refunded,
+       CAST(round(sum(CAST(sale_amount AS DECIMAL(38,6))) - coalesce(sum(refunded), 0), 2) AS DOUBLE) AS net_sales
+FROM fact LEFT JOIN per_sale ON sale_id = TransactionID GROUP BY store_id"""
+
+SALE_PRICE_CHECK = """
+WITH prices AS (
+  SELECT ProductID, UnitPrice FROM (SELECT row_number() OVER () AS pos, * FROM products_data)
+  QUALIFY row_number() OVER (PARTITION BY ProductID ORDER BY pos) = 1
+),
+priced AS (
+  SELECT s.*, p.UnitPrice, CAST(s.SaleAmount AS DECIMAL(18,4)) AS amount, CAST(p.UnitPrice AS DECIMAL(18,4)) * CAST(s.Quantity AS DECIMAL(9,0)) AS expected
+  FROM slips_data s JOIN (SELECT * FROM prices WHERE UnitPrice > 0 AND isfinite(UnitPrice)) p USING (ProductID)
+  WHERE isfinite(s.SaleAmount) AND s.Quantity >= 1
+)
+SELECT SlipID, SaleDate, StoreID, ProductID, Quantity, SaleAmount, UnitPrice, SaleAmount / (UnitPrice * Quantity) AS ratio
+FROM priced WHERE amount > 2 * expected OR 2 * amount < expected"""
+
 # Job name -> SQL stating its expected result.
 EXPECTED_SQL: dict[str, str] = {
     "prepare_customers": PREPARE_CUSTOMERS,
@@ -826,4 +916,11 @@ EXPECTED_SQL: dict[str, str] = {
     "supplier_tier_mapping_report": SUPPLIER_TIER_MAPPING_REPORT,
     "customer_preparation_audit": CUSTOMER_PREPARATION_AUDIT,
     "product_preparation_audit": PRODUCT_PREPARATION_AUDIT,
+    "sales_cube": SALES_CUBE,
+    "customer_history": CUSTOMER_HISTORY,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "product_abc_classes": PRODUCT_ABC_CLASSES,
+    "date_dimension": DATE_DIMENSION,
+    "refunds_by_store": REFUNDS_BY_STORE,
+    "sale_price_check": SALE_PRICE_CHECK,
 }

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.missing import nulls_for_missing
+from tillroll.operators.joins import sized_broadcast
 from tillroll.sources.feeds import ORDER, with_file_order
 from tillroll.staging import materialize
 
@@ -45,22 +46,63 @@ READ_OPTIONS = {
 }
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of headed CSV files as text, with ``_ord``, their place in file order.
+
+    Files are read in blocks by many tasks. A quoted field may hold line breaks, so a line
+    starts a record only where the quotes before it in the file are even in number: they are counted
+    per block first, and each block then continues from the count of the blocks before it.
+    Only the lines of records with line breaks are gathered.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    lines = with_file_order(
+        text.withColumns({"block": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()}), F.lit(0)
+    ).withColumn("quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    block = [ORDER, "block"]
+    earlier = Window.partitionBy(ORDER).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = lines.groupBy(*block).agg(F.sum("quotes").alias("n")).select(*block, F.sum("n").over(earlier).alias("opened"))
+
+    here = Window.partitionBy(*block).orderBy("line")
+    before = F.coalesce(F.sum("quotes").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blank = F.col("value").isin("", "\r")
+    starts = ((F.coalesce("opened", F.lit(0)) + before) % 2 == 0).alias("starts")
+    marked = lines.join(sized_broadcast(opened), block).select(*block, "line", "value", "quotes", starts)
+    marked = marked.filter(~(F.col("starts") & blank))
+    numbered = marked.withColumn("record", F.sum(F.col("starts").cast("long")).over(here))
+    stored = materialize(numbered, "csv-lines")
+
+    first = stored.groupBy(*block).agg(F.max("record").alias("n")).select(*block, F.sum("n").over(earlier).alias("first"))
+    placed = stored.join(sized_broadcast(first), block).withColumn("record", F.col("record") + F.coalesce("first", F.lit(0)))
+    whole = F.col("starts") & (F.col("quotes") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    broken = placed.filter(~whole).groupBy(ORDER, "record").agg(F.array_join(in_order["value"], "\n").alias("value"))
+    records = placed.filter(whole).select(ORDER, "record", "value").unionByName(broken)
+    return records.filter("record > 1").select(  # the first record is the header
+        F.regexp_replace("value", r"\r\z", "").alias("value"), (F.col(ORDER) + F.col("record") - 2).alias(ORDER)
+    )
+
+
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header."""
+    return spark.read.options(**READ_OPTIONS).csv(path).columns
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: T.StructType, null_missing: bool = True, with_order: bool = True
 ) -> DataFrame:
-    """Read a headed CSV with a declared schema.
+    """Read headed CSV files with a declared schema, each file by as many tasks as it has blocks.
 
-    Missing tokens become NULL; padding is kept. ``_ord`` records file order as for
-    Parquet: a file is read by one task, whose running row number gives the position.
+    Columns go by position. Missing tokens become NULL; padding is kept. ``_ord`` records file
+    order as for Parquet. A field that holds a quote must be quoted. A value that does not fit
+    its column's type becomes NULL, as feeds are read leniently.
     """
-    # Feeds are read leniently: a value that does not fit its column's type
-    # becomes NULL instead of failing the whole job.
-    df = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(schema).csv(path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE"}
+    parsed = _records(spark, path).select(F.from_csv("value", ddl, options).alias("row"), ORDER)
+    df = parsed.select("row.*", ORDER)
     if null_missing:
         df = nulls_for_missing(df)
-    if with_order:
-        df = with_file_order(df, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    return df
+    return df if with_order else df.drop(ORDER)
 
 
 #: Parts of Spark's messages about files that are absent or cannot be decoded.
@@ -83,7 +125,7 @@ def scan_lenient(
     """
     try:
         if fmt == "csv":
-            df = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).schema(schema).csv(path)
+            df = csv_scan(spark, path, schema, null_missing=False, with_order=False)
         else:
             df = spark.read.option("ignoreCorruptFiles", "false").schema(schema).parquet(path)
         return materialize(nulls_for_missing(df), "lenient-scan")

@@ -25,6 +25,8 @@ ORDER = "_ord"
 CUSTOMERS = "customers_data"
 PRODUCTS = "products_data"
 SALES = "sales_data"
+RETURNS = "returns_data"
+SLIPS = "slips_data"
 STORES = "stores_data"
 CAMPAIGNS = "campaigns_data"
 
@@ -62,6 +64,25 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("PaymentMethod", T.StringType()),
         ]
     ),
+    RETURNS: T.StructType(
+        [
+            T.StructField("ReturnID", T.LongType()),
+            T.StructField("TransactionID", T.LongType()),
+            T.StructField("ReturnDate", T.StringType()),
+            T.StructField("RefundAmount", T.DoubleType()),
+            T.StructField("Reason", T.StringType()),
+        ]
+    ),
+    SLIPS: T.StructType(
+        [
+            T.StructField("SlipID", T.LongType()),
+            T.StructField("SaleDate", T.StringType()),
+            T.StructField("StoreID", T.LongType()),
+            T.StructField("ProductID", T.LongType()),
+            T.StructField("Quantity", T.LongType()),
+            T.StructField("SaleAmount", T.DoubleType()),
+        ]
+    ),
     STORES: T.StructType(
         [
             T.StructField("store_id", T.LongType()),
@@ -84,6 +105,8 @@ KEYS: dict[str, str] = {
     CUSTOMERS: "CustomerID",
     PRODUCTS: "ProductID",
     SALES: "TransactionID",
+    RETURNS: "ReturnID",
+    SLIPS: "SlipID",
     STORES: "store_id",
     CAMPAIGNS: "campaign_id",
 }
@@ -94,6 +117,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def feed_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies under ``data_dir``: in ``name.csv`` if that exists, else in ``name.parquet``."""
+    path = os.path.join(data_dir, f"{name}.csv")
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    return path if exists else table_path(data_dir, name)
+
+
 ROW_BITS = 40
 # Beyond this many files the name-to-rank lookup is a broadcast join rather
 # than a literal map in the plan.
@@ -196,7 +227,7 @@ def read_dimension(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def feed(spark: SparkSession, data_dir: str, name: str, **kwargs) -> DataFrame:
     """``read_feed`` for the table ``name`` under ``data_dir``."""
-    return read_feed(spark, table_path(data_dir, name), name, **kwargs)
+    return read_feed(spark, feed_path(spark, data_dir, name), name, **kwargs)
 
 
 def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
