@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each run of bytes that are no white space."""
     edges = np.diff(np.concatenate([[True], SPACE[data], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
@@ -43,7 +43,7 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
     data = np.frombuffer(b"".join(parts), np.uint8)
     if not len(data):
         return [np.empty(0, np.uint64) for _ in texts]
-    hashes, starts = _word_hashes(data)
+    hashes, starts = word_hashes(data)
     ends = np.searchsorted(starts, np.cumsum([len(p) for p in parts]))
     weights = _powers(np.uint64(0xD1342543DE82EF95), words + 1)
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
