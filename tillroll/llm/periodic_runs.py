@@ -145,18 +145,29 @@ def by_size(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFra
         yield from (rows for _, rows in batch.groupby(part, sort=False))
 
 
+def stitched(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row for fragments of the same text and period that overlap or touch."""
+    parts = parts.sort_values(["text", "period", "begin"], ignore_index=True)
+    group = parts.groupby(["text", "period"], sort=False).ngroup().to_numpy() * (int(parts["end"].max()) + 1)
+    reached = np.maximum.accumulate(parts["end"].to_numpy() + group)
+    first = np.concatenate([[True], parts["begin"].to_numpy()[1:] + group[1:] > reached[:-1]])
+    last = np.concatenate([first[1:], [True]])
+    return parts[first].assign(end=(reached - group)[last])
+
+
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in by_size(batches, "text"):
         words, ends, parts = _encoded(batch["text"].tolist())
         found = pd.DataFrame(fragments(words, ends), columns=["text", "period", "begin", "end"], dtype=np.int64)
         if len(found):
+            found = stitched(found)
             names = {i: md5(parts[i]).digest() for i in found["text"].unique()}
-            yield found.assign(digest=found["text"].map(names))[["digest", "period", "begin", "end"]].drop_duplicates()
+            yield found.assign(digest=found["text"].map(names))[["digest", "period", "begin", "end"]]
 
 
 def runs_by_text(texts: DataFrame) -> DataFrame:
     """``(digest, runs)`` for the texts of the column ``text`` that have runs, each run by start, then period."""
-    # Copies of a text give the same fragments, which combine before they move.
+    # Copies of a text give the same parts, which combine before they move.
     parts = texts.mapInPandas(_find, "digest binary, period bigint, begin bigint, `end` bigint").distinct()
     order = Window.partitionBy("digest", "period").orderBy("begin", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
