@@ -21,6 +21,7 @@ from tillroll.llm import (
     repeated_bytes,
     secrets,
     sentencepiece,
+    stable_hashing,
     warc,
 )
 
@@ -51,6 +52,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ball_tree.exact_top_k(whole, F.col("vec_id") % 100 == 0)
 
 
+def neighbour_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty vectors with the largest inner product for every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return stable_hashing.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a third of the documents is held out from learning."""
     docs = _table(spark, data_dir, "documents")
