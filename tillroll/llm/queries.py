@@ -16,6 +16,7 @@ from tillroll.llm import (
     exact_dedup,
     jaccard_join,
     language_id,
+    lexical_search,
     line_templates,
     mixing,
     repeated_bytes,
@@ -66,6 +67,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as vocabulary pieces, with a check that decoding returns its text."""
     return sentencepiece.encode_documents(_table(spark, data_dir, "documents"), piece_model())

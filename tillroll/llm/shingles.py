@@ -26,9 +26,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of each run of bytes that are no white space."""
-    edges = np.diff(np.concatenate([[True], SPACE[data], [True]]).astype(np.int8))
+def word_hashes(data: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of each run of bytes not marked in ``between``, by default those that are no white space."""
+    edges = np.diff(np.concatenate([[True], between[data], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _powers(_FACTOR, len(data)), dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]), starts
