@@ -1,14 +1,17 @@
 """Link documents whose word shingles are similar, by prefix filtering.
 
 Two sets with a Jaccard similarity of at least t share k shingles among the first
-``n - ceil(t n) + k`` of each, in any order common to all. The order here puts frequent
-shingles last, so prefixes seldom hold them; the others are ordered by hash. Documents whose prefixes share enough are
+``n - ceil(t n) + k`` of each, in any order common to all. The order here is rare-first:
+shingles that only few documents hold are ordered by hash, the others follow from the rarest
+to the most frequent, so prefixes seldom hold them. Documents whose prefixes share enough are
 candidates if their lengths and the shingles' positions allow the similarity; each pair
 of candidates is verified once.
 
 Equal sets count as one. Where many documents share a shingle, they are first compared with
-one of them. Only those that this leaves in different components are compared pairwise,
-so a large group of near copies costs a few comparisons per document.
+the one among them that shares most with others, as the original of a group of near copies does.
+Only those that this leaves in different components are compared pairwise. There a suffix filter goes first: the
+shingles of a set are counted by ranges of their hashes, and where the counts of two sets differ by
+more than the similarity allows, the pair is dropped in the task that found it.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.shingles import shingle_sets
+from tillroll.llm.shingles import by_size, shingle_sets
 from tillroll.staging import materialize
 
 #: Similarity as a fraction of whole numbers, so that the test is exact.
@@ -31,19 +34,18 @@ SHARED, OF_UNION = 75, 100
 #: ``2 * mean shingles per document / FREQUENT`` are, which bounds what tasks are sent.
 FREQUENT = 1 / 2000
 #: Shingles that a task counts together.
-BLOCK = 8_000_000
+BLOCK = 4_000_000
 #: Postings of a bucket, which one task joins, and the fewest buckets.
-BUCKET_ROWS, MIN_BUCKETS = 1_000_000, 64
+BUCKET_ROWS, MIN_BUCKETS = 250_000, 64
 #: Sets that share a shingle are paired at once up to this number; longer lists are first
 #: compared with one of their sets. Pairs are made in parts of ``PAIRS``.
-LONG, PAIRS = 16, 2_000_000
+LONG, PAIRS = 16, 500_000
+#: Ranges of hashes by which the shingles of a set are counted.
+RANGES = 128
 #: Most common shingles that prefixes are long enough to demand.
 COMMON = 8
-#: Texts hashed together.
-ROWS = 512
-
 #: Columns of a document's profile; rows of frequent shingles fill the last two only.
-PROFILE = ["doc_id", "n", "key", "shingle", "seen"]
+PROFILE = ["doc_id", "n", "key", "ranges", "shingle", "seen"]
 JOINED = ["a", "b", "shingle", "place", "n"]
 
 
@@ -57,10 +59,15 @@ def shared_prefix(n: np.ndarray) -> np.ndarray:
     return np.clip(-(-SHARED * n // OF_UNION) // 4, 1, COMMON)
 
 
-def _sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), ROWS):
-            yield batch[i : i + ROWS]
+def most_different(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Most shingles that only one of two linked sets of n and m may hold."""
+    return n + m - 2 * needed_overlap(n, m)
+
+
+def range_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each of ``RANGES`` equal ranges of hashes, up to 255."""
+    counts = np.bincount((shingles >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64), minlength=RANGES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -78,10 +85,15 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame({"shingle": shingles[often].view(np.int64), "seen": seen[often]}).reindex(columns=PROFILE)
 
     size = 0
-    for batch in _sliced(batches):
+    for batch in by_size(batches, "text"):
         sets = shingle_sets(batch["text"].tolist())
         yield pd.DataFrame(
-            {"doc_id": batch["doc_id"].array, "n": [len(s) for s in sets], "key": [set_key(s) for s in sets]}
+            {
+                "doc_id": batch["doc_id"].array,
+                "n": [len(s) for s in sets],
+                "key": [set_key(s) for s in sets],
+                "ranges": [range_counts(s) for s in sets],
+            }
         ).reindex(columns=PROFILE)
         held += sets
         size += sum(map(len, sets))
@@ -92,12 +104,15 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frequent()
 
 
-def _postings(frequent: np.ndarray, buckets: int):
-    """Prefix shingles of each set, packed by bucket so that they move as few large rows."""
+def _postings(frequent: np.ndarray, rank: np.ndarray, buckets: int):
+    """Prefix shingles of each set, packed by bucket so that they move as few large rows.
+
+    ``frequent`` holds the shingles that come last, sorted by hash, and ``rank`` their order.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()
-        for batch in _sliced(batches):
+        for batch in by_size(batches, "text"):
             columns: list[tuple] = []
             for own in shingle_sets(batch["text"].tolist()):
                 key, n = set_key(own), len(own)
@@ -107,7 +122,7 @@ def _postings(frequent: np.ndarray, buckets: int):
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     last = frequent[at] == own
-                    own = np.concatenate([own[~last], own[last]])
+                    own = np.concatenate([own[~last], own[last][np.argsort(rank[at[last]])]])
                 prefix = own[: n - -(-SHARED * n // OF_UNION) + int(shared_prefix(n))]
                 size = len(prefix)
                 columns.append((prefix, np.full(size, key), np.arange(size, dtype=np.int32), np.full(size, n, np.int32)))
@@ -136,11 +151,12 @@ def _unpacked(packed: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["shingle", "n", "key"], ignore_index=True)
 
 
-def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndarray, roots: np.ndarray | None = None) -> pd.DataFrame:
+def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndarray, roots: np.ndarray | None = None, ranges: np.ndarray | None = None) -> pd.DataFrame:
     """How many shingles each possible pair shares, pairing row ``one[i]`` with rows ``low[i]`` to ``high[i]``.
 
     A pair is possible if its sizes and the shingle's two places leave room for enough
-    common shingles. With ``roots``, pairs within one component are left out.
+    common shingles. With ``roots``, pairs within one component are left out, and with ``ranges`` those
+    whose counts by range differ too much.
     """
     key, place, n = (rows[c].to_numpy(np.int64) for c in ("key", "place", "n"))
     counts = np.maximum(high - low, 0)
@@ -155,6 +171,9 @@ def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndar
         if roots is not None:
             keep &= roots[i] != roots[j]
         i, j = i[keep], j[keep]
+        if ranges is not None:
+            like = np.abs(ranges[i].astype(np.int16) - ranges[j]).sum(axis=1) <= most_different(n[i], n[j])
+            i, j = i[like], j[like]
         pairs = _pairs(key[i], key[j]).assign(need=np.minimum(shared_prefix(n[i]), shared_prefix(n[j])))
         found.append(pairs.groupby(["a", "b", "need"], as_index=False).size())
     out = pd.concat(found).groupby(["a", "b", "need"], as_index=False)["size"].sum() if found else _pairs(*[np.empty(0)] * 2).assign(need=0, size=0)
@@ -166,31 +185,33 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
 
 
 def _join_bucket(packed: pd.DataFrame) -> pd.DataFrame:
-    """Counted pairs of short lists; for long ones, pairs with the first set of like size, and the lists.
-
-    Pairs of short lists have place -1, those with a first set -2; a member of a long list has its
-    key in both ``a`` and ``b``.
-    """
+    """Counted pairs of short lists, at place -1, and the members of long lists, with their key in both ``a`` and ``b``."""
     rows = _unpacked(packed)
     size = rows.groupby("shingle")["key"].transform("size").to_numpy()
     short = rows[size <= LONG].reset_index(drop=True)
     at = np.arange(len(short))
     last = short.groupby("shingle")["key"].transform("size").to_numpy() - short.groupby("shingle").cumcount().to_numpy()
     counted = _counted(short, at, at + 1, at + last)
-    long = rows[size > LONG].copy()
-    # Sets that can be linked lie in the same size class or in neighbouring ones.
-    long["level"] = np.floor(np.log(long["n"]) / np.log(OF_UNION / SHARED) + 1e-9).astype(np.int64)
-    firsts = long.drop_duplicates(["shingle", "level"])[["shingle", "level", "key"]]
-    near = [long.merge(firsts.assign(level=firsts["level"] + up), on=["shingle", "level"], suffixes=("", "_first")) for up in (0, 1)]
-    starred = pd.concat([_pairs(x["key"].to_numpy(), x["key_first"].to_numpy()) for x in near]).drop_duplicates()
-    parts = (
-        counted.assign(shingle=counted["common"], n=counted["need"], place=-1),
-        starred[starred["a"] != starred["b"]].assign(shingle=0, n=0, place=-2),
-        long.assign(a=long["key"], b=long["key"]),
-    )
+    long = rows[size > LONG]
+    parts = (counted.assign(shingle=counted["common"], n=counted["need"], place=-1), long.assign(a=long["key"], b=long["key"]))
     return pd.concat([part[JOINED].astype(np.int64) for part in parts])
 
 
+def _first_pairs(lists: DataFrame) -> DataFrame:
+    """Each member of a long list with the list's most connected set of like size: ``(a, b)``.
+
+    Sets that can be linked lie in the same size class or in neighbouring ones.
+    """
+    level = F.floor(F.log(F.col("n")) / np.log(OF_UNION / SHARED) + 1e-9)
+    known = lists.groupBy("key").agg(F.count("*").alias("lists"))
+    rows = lists.join(known, "key").withColumn("level", level)
+    centres = rows.groupBy("shingle", "level").agg(F.max(F.struct("lists", "key", "n")).alias("centre"))
+    near = centres.select("shingle", F.explode(F.array(*(F.col("level") + up for up in (-1, 0, 1)))).alias("level"), "centre.key", "centre.n")
+    near = near.toDF("shingle", "level", "centre", "centre_n")
+    pairs = rows.join(near, ["shingle", "level"]).filter(OF_UNION * F.least("n", "centre_n") >= SHARED * F.greatest("n", "centre_n"))
+    return pairs.filter("key <> centre").select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+
+
 def _rest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Counted pairs of the long lists' sets that lie in different components.
 
@@ -205,11 +226,12 @@ def _rest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     other = ~rows["large"].to_numpy()
     ends = np.arange(len(rows)) - rows.groupby("shingle").cumcount().to_numpy() + rows.groupby("shingle")["key"].transform("size").to_numpy()
     one = np.flatnonzero(other)
-    return _counted(rows, one, one + 1, ends[one], rows["root"].to_numpy())
+    ranges = np.frombuffer(b"".join(rows["ranges"]), np.uint8).reshape(len(rows), RANGES)
+    return _counted(rows, one, one + 1, ends[one], rows["root"].to_numpy(), ranges)
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in _sliced(batches):
+    for batch in by_size(batches, "text_a"):
         left, right = shingle_sets(batch["text_a"].tolist()), shingle_sets(batch["text_b"].tolist())
         common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
         linked = [OF_UNION * c >= SHARED * (len(x) + len(y) - c) for c, x, y in zip(common, left, right, strict=True)]
@@ -239,11 +261,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     profile = materialize(
-        rows.mapInPandas(_profile, f"doc_id {kind}, n long, key long, shingle long, seen long"), "shingle-profile"
+        rows.mapInPandas(_profile, f"doc_id {kind}, n long, key long, ranges binary, shingle long, seen long"), "shingle-profile"
     )
-    sets = profile.filter(F.col("shingle").isNull()).select("doc_id", "n", "key")
+    sets = profile.filter(F.col("shingle").isNull()).select("doc_id", "n", "key", "ranges")
     known = sets.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-    by_key = materialize(known.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n")), "shingle-sets")
+    by_key = materialize(known.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("ranges").alias("ranges")), "shingle-sets")
     totals = by_key.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
     documents = sets.count()
     frequent = (
@@ -251,22 +273,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("shingle")
         .agg(F.sum("seen").alias("seen"))
         .filter(F.col("seen") >= max(2.0, FREQUENT * documents / 2))
-        .select("shingle")
-        .toPandas()["shingle"]
-        .to_numpy(np.int64)
+        .toPandas()
     )
+    hashes, seen = frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["seen"].to_numpy()
+    rank = np.argsort(np.lexsort((hashes, seen)))  # rare ones first
+    by_hash = np.argsort(hashes)
     buckets = max(MIN_BUCKETS, int(totals[0]) // (4 * BUCKET_ROWS))
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.view(np.uint64)))
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[by_hash], rank[by_hash]))
     packed = rows.filter(F.col("doc_id").isNotNull()).mapInPandas(
-        lambda batches: _postings(shared.value, buckets)(batches),
+        lambda batches: _postings(*shared.value, buckets)(batches),
         "bucket int, shingle binary, key binary, place binary, n binary",
     )
     joined = materialize(
         packed.groupBy("bucket").applyInPandas(_join_bucket, "a long, b long, shingle long, place long, n long"), "shingle-pairs"
     )
-    starred = materialize(joined.filter("place = -2").select("a", "b").distinct(), "near-first-pairs")
     counted = joined.filter("place = -1").select("a", "b", F.col("shingle").alias("common"), F.col("n").alias("need"))
     lists = joined.filter("place >= 0").select(F.col("a").alias("key"), "shingle", "place", "n")
+    starred = materialize(_first_pairs(lists), "near-first-pairs")
 
     links = materialize(_links(starred, _texts(rows, by_key, starred)), "near-links")
     roots = materialize(connected_components(links), "near-roots")
@@ -277,6 +300,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     mixed = placed.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("mixed")).filter("mixed").select("shingle")
     across = (
         placed.join(mixed, "shingle", "left_semi")
+        .join(by_key.select("key", "ranges"), "key")
         .groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket"))
         .applyInPandas(_rest_pairs, "a long, b long, common long, need long")
     )

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.shingles import word_hashes
+from tillroll.llm.shingles import by_size, word_hashes
 from tillroll.staging import materialize
 
 #: ASCII bytes other than letters and digits separate words.
@@ -28,8 +28,6 @@ BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BLOCK = 64
 #: Entries (a word of a document) of a shard, and search texts that share one pass over the documents.
 SHARD_ENTRIES, TEXTS = 2_000_000, 4096
-#: Characters of the texts that are split together.
-BATCH = 4_000_000
 #: Numbers that describe a document when lists are clustered.
 SKETCH = 16
 
@@ -66,18 +64,17 @@ def _forward(texts: SearchTexts):
     """Length of each document in words and its counts of the search texts' words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, rows in batch.groupby(batch["text"].str.len().cumsum() // BATCH, sort=False):
-                hashes, ends = split_words(rows["text"].tolist())
-                lengths = np.diff(ends, prepend=0)
-                at = np.minimum(np.searchsorted(texts.words, hashes), len(texts.words) - 1)
-                known = texts.words[at] == hashes
-                entry = np.repeat(np.arange(len(rows)), lengths)[known] * len(texts.words) + at[known]
-                entry, counts = np.unique(entry, return_counts=True)
-                cuts = np.searchsorted(entry // len(texts.words), np.arange(1, len(rows)))
-                words = (entry % len(texts.words)).astype(np.int32)
-                packed = [[part.tobytes() for part in np.split(values, cuts)] for values in (words, counts.astype(np.int32))]
-                yield pd.DataFrame({"doc_id": rows["doc_id"].array, "n": lengths, "words": packed[0], "counts": packed[1]})
+        for rows in by_size(batches, "text"):
+            hashes, ends = split_words(rows["text"].tolist())
+            lengths = np.diff(ends, prepend=0)
+            at = np.minimum(np.searchsorted(texts.words, hashes), len(texts.words) - 1)
+            known = texts.words[at] == hashes
+            entry = np.repeat(np.arange(len(rows)), lengths)[known] * len(texts.words) + at[known]
+            entry, counts = np.unique(entry, return_counts=True)
+            cuts = np.searchsorted(entry // len(texts.words), np.arange(1, len(rows)))
+            words = (entry % len(texts.words)).astype(np.int32)
+            packed = [[part.tobytes() for part in np.split(values, cuts)] for values in (words, counts.astype(np.int32))]
+            yield pd.DataFrame({"doc_id": rows["doc_id"].array, "n": lengths, "words": packed[0], "counts": packed[1]})
 
     return run
 

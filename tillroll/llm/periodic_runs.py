@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.shingles import mix, word_hashes
+from tillroll.llm.shingles import by_size, mix, word_hashes
 from tillroll.operators.joins import sized_broadcast
 from tillroll.staging import materialize
 
@@ -28,8 +28,8 @@ LEAST = 12
 SEED = 4
 #: The first octave holds the periods below this number.
 FIRST = 8
-#: Characters of the texts searched together, and comparisons made at once.
-BATCH, CELLS = 4_000_000, 4_000_000
+#: Comparisons made at once.
+CELLS = 4_000_000
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -138,13 +138,6 @@ def _encoded(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     return hashes, np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts])), parts
 
 
-def by_size(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
-    """The rows in parts of about ``BATCH`` characters of text."""
-    for batch in batches:
-        part = batch[column].str.len().fillna(0).cumsum() // BATCH
-        yield from (rows for _, rows in batch.groupby(part, sort=False))
-
-
 def stitched(parts: pd.DataFrame) -> pd.DataFrame:
     """One row for fragments of the same text and period that overlap or touch."""
     parts = parts.sort_values(["text", "period", "begin"], ignore_index=True)

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
 WORDS = 5
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
+#: Characters of the texts hashed together, which bound a task's memory.
+BATCH = 4_000_000
+
 _RNG = np.random.default_rng(20_240_229)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
 
 
+def by_size(batches: Iterator[pd.DataFrame], column: str, size: int = BATCH) -> Iterator[pd.DataFrame]:
+    """The rows in parts of about ``size`` characters of text."""
+    for batch in batches:
+        part = batch[column].str.len().fillna(0).cumsum() // size
+        yield from (rows for _, rows in batch.groupby(part, sort=False))
+
+
 def _powers(factor: np.uint64, count: int) -> np.ndarray:
     out = np.full(count, factor, np.uint64)
     out[0] = 1
