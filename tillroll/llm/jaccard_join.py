@@ -2,8 +2,8 @@
 
 Two sets with a Jaccard similarity of at least t share k shingles among the first
 ``n - ceil(t n) + k`` of each, in any order common to all. The order here is rare-first:
-shingles that only few documents hold are ordered by hash, the others follow from the rarest
-to the most frequent, so prefixes seldom hold them. Documents whose prefixes share enough are
+shingles that only few documents hold are ordered by hash, and those that many hold follow, from the
+rarest to the most frequent, so prefixes seldom hold them. Documents whose prefixes share enough are
 candidates if their lengths and the shingles' positions allow the similarity; each pair
 of candidates is verified once.
 
@@ -30,11 +30,8 @@ from tillroll.staging import materialize
 
 #: Similarity as a fraction of whole numbers, so that the test is exact.
 SHARED, OF_UNION = 75, 100
-#: A shingle in this share of the documents is surely ordered last. At most
-#: ``2 * mean shingles per document / FREQUENT`` are, which bounds what tasks are sent.
-FREQUENT = 1 / 2000
-#: Shingles that a task counts together.
-BLOCK = 4_000_000
+#: How many shingles tasks are sent to be ordered by frequency: the most frequent ones.
+FREQUENT = 2_000_000
 #: Postings of a bucket, which one task joins, and the fewest buckets.
 BUCKET_ROWS, MIN_BUCKETS = 250_000, 64
 #: Sets that share a shingle are paired at once up to this number; longer lists are first
@@ -44,8 +41,6 @@ LONG, PAIRS = 16, 500_000
 RANGES = 128
 #: Most common shingles that prefixes are long enough to demand.
 COMMON = 8
-#: Columns of a document's profile; rows of frequent shingles fill the last two only.
-PROFILE = ["doc_id", "n", "key", "ranges", "shingle", "seen"]
 JOINED = ["a", "b", "shingle", "place", "n"]
 
 
@@ -76,32 +71,33 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size and key of each document's set, and the shingles frequent within a block of documents."""
-    held: list[np.ndarray] = []
-
-    def frequent() -> pd.DataFrame:
-        shingles, seen = np.unique(np.concatenate(held), return_counts=True)
-        often = seen >= max(2, FREQUENT * len(held) / 2)
-        return pd.DataFrame({"shingle": shingles[often].view(np.int64), "seen": seen[often]}).reindex(columns=PROFILE)
-
-    size = 0
+    """Size, key and counts by range of each document's set."""
     for batch in by_size(batches, "text"):
         sets = shingle_sets(batch["text"].tolist())
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"].array,
-                "n": [len(s) for s in sets],
-                "key": [set_key(s) for s in sets],
-                "ranges": [range_counts(s) for s in sets],
-            }
-        ).reindex(columns=PROFILE)
-        held += sets
-        size += sum(map(len, sets))
-        if size >= BLOCK:
-            yield frequent()
-            held, size = [], 0
-    if held:
-        yield frequent()
+        parts = {"n": map(len, sets), "key": map(set_key, sets), "ranges": map(range_counts, sets)}
+        yield pd.DataFrame({"doc_id": batch["doc_id"].array, **{name: list(values) for name, values in parts.items()}})
+
+
+def _early_shingles(buckets: int):
+    """The lower half of all hashes, packed by bucket. Prefixes begin with the smallest, so others seldom get there."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in by_size(batches, "text"):
+            shingles = np.concatenate(shingle_sets(batch["text"].tolist()))
+            shingles = shingles[shingles < np.uint64(2**63)]
+            bucket = (shingles % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            names, first = np.unique(bucket[order], return_index=True)
+            parts = np.split(shingles[order], first[1:]) if len(names) else []
+            yield pd.DataFrame({"bucket": names, "shingle": [part.tobytes() for part in parts]})
+
+    return run
+
+
+def _frequent(packed: pd.DataFrame) -> pd.DataFrame:
+    """The shingles of a bucket that more than ``LONG`` documents hold."""
+    shingles, seen = np.unique(np.frombuffer(b"".join(packed["shingle"]), np.int64), return_counts=True)
+    return pd.DataFrame({"shingle": shingles[seen > LONG], "seen": seen[seen > LONG]})
 
 
 def _postings(frequent: np.ndarray, rank: np.ndarray, buckets: int):
@@ -260,25 +256,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    profile = materialize(
-        rows.mapInPandas(_profile, f"doc_id {kind}, n long, key long, ranges binary, shingle long, seen long"), "shingle-profile"
-    )
-    sets = profile.filter(F.col("shingle").isNull()).select("doc_id", "n", "key", "ranges")
+    sets = materialize(rows.mapInPandas(_profile, f"doc_id {kind}, n long, key long, ranges binary"), "shingle-profile")
     known = sets.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     by_key = materialize(known.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("ranges").alias("ranges")), "shingle-sets")
     totals = by_key.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
-    documents = sets.count()
-    frequent = (
-        profile.filter(F.col("shingle").isNotNull())
-        .groupBy("shingle")
-        .agg(F.sum("seen").alias("seen"))
-        .filter(F.col("seen") >= max(2.0, FREQUENT * documents / 2))
-        .toPandas()
-    )
+    buckets = max(MIN_BUCKETS, int(totals[0]) // (4 * BUCKET_ROWS))
+    early = rows.filter(F.col("doc_id").isNotNull()).mapInPandas(_early_shingles(buckets), "bucket int, shingle binary")
+    counts = early.groupBy("bucket").applyInPandas(_frequent, "shingle long, seen long")
+    frequent = counts.orderBy(F.desc("seen"), "shingle").limit(FREQUENT).toPandas()
     hashes, seen = frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["seen"].to_numpy()
     rank = np.argsort(np.lexsort((hashes, seen)))  # rare ones first
     by_hash = np.argsort(hashes)
-    buckets = max(MIN_BUCKETS, int(totals[0]) // (4 * BUCKET_ROWS))
     shared = docs.sparkSession.sparkContext.broadcast((hashes[by_hash], rank[by_hash]))
     packed = rows.filter(F.col("doc_id").isNotNull()).mapInPandas(
         lambda batches: _postings(*shared.value, buckets)(batches),
