@@ -96,7 +96,9 @@ def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, line_no)`` of each line to drop: all of a recurring template but those of its first document."""
     lines = _lines(docs, min_documents).withColumn("own", F.md5("masked"))
-    stored = materialize(lines.select("doc_id", "line_no", "needed", "leaf", "own"), "template-lines")
+    # Only lines of a leaf are compared word by word, so only their words are kept.
+    words = F.when(F.col("leaf") != 0, F.col("masked")).alias("masked")
+    stored = materialize(lines.select("doc_id", "line_no", "needed", "leaf", "own", "tokens", words), "template-lines")
     # Copies of a line within one document count once; rows are combined before they move.
     leaves = (
         stored.filter(F.col("leaf") != 0)
@@ -109,7 +111,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     )
     # Once stored, their size is known: few leaves are broadcast, and other lines are not moved.
     leaves = materialize(leaves, "template-leaves")
-    general = materialize(_generalised(lines, leaves), "template-general")
+    general = materialize(_generalised(stored, leaves), "template-general")
     placed = stored.join(general, "own", "left").select(
         "doc_id", "line_no", "needed", F.coalesce("template", "own").alias("template")
     )

@@ -20,6 +20,8 @@ from tillroll.staging import materialize
 #: High bits of the order hash that form a bin; a leaf's prefix ends inside one bin.
 BIN_BITS = 14
 UNKNOWN = "unknown"
+#: Names the weight of all values that have none of their own.
+OTHERS = "*"
 
 
 def word_count(text: Column) -> Column:
@@ -28,8 +30,9 @@ def word_count(text: Column) -> Column:
 
 
 def _weight(level: str, weights: Mapping[str, float]) -> Column:
-    out = F.lit(1.0)
-    for value, weight in sorted(weights.items()):
+    named = {value: weight for value, weight in weights.items() if value != OTHERS}
+    out = F.lit(float(weights.get(OTHERS, min(named.values(), default=1.0))))
+    for value, weight in sorted(named.items()):
         out = F.when(F.col(level) == value, float(weight)).otherwise(out)
     return out
 
@@ -39,7 +42,8 @@ def leaf_budgets(
 ) -> DataFrame:
     """Add ``budget`` to leaves with ``tokens``: what each may spend, at most ``max_epochs`` passes.
 
-    Values without a weight weigh 1. A leaf's weight counts among its siblings only.
+    Values without a weight weigh as much as ``OTHERS``, by default as the smallest weight given for their
+    level, or 1 where the level has none. A leaf's weight counts among its siblings only.
     """
     granted = leaves.agg(F.lit(float(budget)).alias("budget"))
     for depth in range(1, len(levels) + 1):
@@ -77,7 +81,7 @@ def mix_sources(
     A document appears once per epoch in which it is used. NULL in a level counts as
     ``unknown``. A leaf never exceeds its budget: its last prefix ends before the document that
     would. Leaves without tokens and documents without an id are left out, and rows that repeat
-    an id are used together.
+    an id are used together. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.coalesce("tokens", F.lit(0)).alias("tokens"), *[F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in levels]

@@ -26,10 +26,10 @@ from tillroll.llm import (
     warc,
 )
 
-#: The largest feed is a crawl; the other sources are curated.
+#: The feed that is a crawl; the other sources are curated.
 CRAWL = "src0"
 LEVELS = ("domain", "lang", "source")
-WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.55, "de": 0.14, "fr": 0.14, "es": 0.14, "*": 0.03}}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -39,7 +39,8 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", base=False),
+    # Bounded, as Java matches a repeated group by recursion: a long text would overflow the stack.
+    Rule("private_key", r"-----BEGIN (?:[A-Z]{1,20} ){0,4}PRIVATE KEY-----", base=False),
     Rule("repo_token", r"gh[pousr]_[A-Za-z0-9]{36,}", base=False),
 )
 
@@ -108,7 +109,8 @@ def find_secrets(
 
     Matches are leftmost and do not overlap within a rule. NULL texts count as empty and
     have no spans. Rows without an id are scanned in full, and repeated ids share their
-    candidates, so neither loses a match. Other columns are ignored.
+    candidates, so neither loses a match. Texts of any length are searched whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     joined = texts.join(candidates(texts, rules), "doc_id", "left")
