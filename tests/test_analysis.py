@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.operators.history import record_versions
-from tillroll.plans import analysis, forecast
+from tillroll.plans import analysis, forecast, reports
+from tillroll.plans.products import clean_product_values
 from tillroll.sources.csv import csv_scan
 from tillroll.sources.feeds import ORDER
 from tillroll.sources.warehouse import STAR_SCHEMAS, SALE, Warehouse
@@ -95,6 +96,14 @@ def test_forecast_ignores_the_test_days(spark):
     assert all(abs(r.forecast - r.actual) < 0.2 for r in weekly.values())
 
 
+def test_totals_of_zero_and_infinite_stock(spark):
+    stores = spark.createDataFrame([("East", 1, 0.0), ("East", 2, 0.0), ("West", 3, 5.0)], "region string, store_id long, total_sales double")
+    shares = {r.store_id: (r["rank"], r.share) for r in reports.store_rank_within_region(stores).collect()}
+    assert shares == {1: (1, None), 2: (1, None), 3: (1, 1.0)}
+    stock = spark.createDataFrame([(float("inf"),), (float("nan"),), (None,), (-1.0,), (2.7,)], "stock_level double")
+    assert [r.stock_level for r in clean_product_values(stock).collect()] == [2]
+
+
 def test_large_csv_is_read_in_blocks(spark, scratch):
     texts = ['plain', 'a "quoted" word', "two\nlines", '"\n\n"', " padded ", "", None, "comma, here", "x" * 300, "r\r\nn"]
     rows = [(i, texts[i % len(texts)]) for i in range(500)]

@@ -256,7 +256,7 @@ def preparation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), "raw_rows", "prepared_rows")
         )
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.withColumn("kept_share", F.col("prepared_rows") / F.col("raw_rows"))
+    return out.withColumn("kept_share", F.try_divide("prepared_rows", "raw_rows"))
 
 
 # --------------------------------------------------------------- warehouse

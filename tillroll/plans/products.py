@@ -126,7 +126,7 @@ def prepare_products(spark: SparkSession, input_path: str, output_path: str | No
 def clean_product_values(products: DataFrame) -> DataFrame:
     """Product value rules on a snake_case product table (missing already NULL).
 
-    Drops rows whose stock is missing or negative and truncates stock toward
+    Drops rows whose stock is missing, negative or infinite and truncates stock toward
     zero. ``supplier_tier`` is trimmed and title-cased per letter run
     (``UnknownTier`` gives ``Unknowntier``); ``Unknown`` becomes Standard and
     anything outside the four known tiers, missing included, becomes Standard.
@@ -135,7 +135,7 @@ def clean_product_values(products: DataFrame) -> DataFrame:
     df = products
     if "stock_level" in df.columns:
         s = F.col("stock_level").cast("double")
-        df = df.where(s.isNotNull() & ~F.isnan(s) & (s >= 0)).withColumn(
+        df = df.where(s.isNotNull() & (s >= 0) & (s < float("inf"))).withColumn(
             "stock_level", truncate_toward_zero(s).cast("bigint")
         )
     if "supplier_tier" in df.columns:

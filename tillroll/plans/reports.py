@@ -50,14 +50,14 @@ def sales_by_region_campaign(fact: DataFrame, stores: DataFrame, campaigns: Data
 
 def store_rank_within_region(by_store: DataFrame) -> DataFrame:
     """Rank of each store within its region by total (ties share a rank) and its
-    share of the region's total. Input: the rows of ``sales_by_store``."""
+    share of the region's total (NULL if that is 0). Input: the rows of ``sales_by_store``."""
     w = Window.partitionBy("region")
     return by_store.select(
         "region",
         "store_id",
         "total_sales",
         F.rank().over(w.orderBy(F.desc("total_sales"))).cast("bigint").alias("rank"),
-        (F.col("total_sales") / F.sum("total_sales").over(w)).alias("share"),
+        F.try_divide("total_sales", F.sum("total_sales").over(w)).alias("share"),
     )
 
 
