@@ -28,7 +28,7 @@ from tillroll.operators.history import record_versions
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.synth import randomize_dates
 from tillroll.plans import customers as customer_plan
-from tillroll.plans import analysis, enrichment, forecast, reports
+from tillroll.plans import analysis, baskets, enrichment, forecast, maintenance, reports
 from tillroll.plans import products as product_plan
 from tillroll.plans import sales as sales_plan
 from tillroll.plans import warehouse_load
@@ -50,8 +50,8 @@ from tillroll.sources.feeds import (
     feed_format,
     feed_path,
 )
-from tillroll.sources.warehouse import SALE, Warehouse
-from tillroll.streaming import ingest
+from tillroll.sources.warehouse import CUSTOMER, SALE, Warehouse
+from tillroll.streaming import ingest, refunds
 
 
 @dataclass
@@ -755,6 +755,14 @@ def stream_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.store_totals)
 
 
+def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund that takes its sale's refunds above the sale's amount, flagged while refunds stream in."""
+    root = scratch_path(spark, "refund-alerts")
+    paths = refunds.RefundPaths(data_dir, *(os.path.join(root, part) for part in ("matched", "alerts", "checkpoints")), pattern=f"{RETURNS}.parquet")
+    refunds.watch_refunds(spark, paths, _fact(spark, data_dir))
+    return spark.read.parquet(paths.alerts)
+
+
 # ------------------------------------------------------- warehouse for analysts
 
 STYLE_AND_CATEGORY = """
@@ -780,6 +788,21 @@ def append_sales_batch(spark: SparkSession, data_dir: str, since: str = "2025-07
     return warehouse_load.append_batch(warehouse, fact.filter(~loaded))
 
 
+def apply_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale table after the sales that were sent again have replaced their first versions."""
+    warehouse = Warehouse(spark, scratch_path(spark, "corrected-warehouse"))
+    warehouse.overwrite(SALE, _fact(spark, data_dir))
+    return maintenance.apply_corrections(warehouse, maintenance.resent_sales(_prepared_sales(spark, data_dir, keep_order=True)))
+
+
+def forget_inactive_customers(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """The sale table without the ids of customers inactive for over ``days``, who leave the customer table."""
+    warehouse = Warehouse(spark, scratch_path(spark, "forgetting-warehouse"))
+    warehouse.overwrite(SALE, _fact(spark, data_dir))
+    warehouse.overwrite(CUSTOMER, warehouse_load.customer_dimension(_prepared_customers(spark, data_dir)))
+    return maintenance.forget_inactive(warehouse, days)
+
+
 def recoverable_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw amounts that preparation cannot read but that become numbers without their symbols."""
     raw = _raw(spark, data_dir, SALES, with_order=False)
@@ -838,3 +861,8 @@ def sale_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-written sales whose amount is far from the product's unit price times the quantity."""
     slips = _raw(spark, data_dir, SLIPS, with_order=False, null_missing=False)
     return analysis.sale_price_check(slips, _raw(spark, data_dir, PRODUCTS, null_missing=False))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the ten products whose buyers are most like its own."""
+    return baskets.products_bought_together(_fact(spark, data_dir))

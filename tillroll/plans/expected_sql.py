@@ -849,6 +849,52 @@ priced AS (
 SELECT SlipID, SaleDate, StoreID, ProductID, Quantity, SaleAmount, UnitPrice, SaleAmount / (UnitPrice * Quantity) AS ratio
 FROM priced WHERE amount > 2 * expected OR 2 * amount < expected"""
 
+_SALE = "sale_id, customer_id, product_id, store_id, campaign_id, sale_amount, sale_date, discount_percent"
+
+APPLY_SALES_CORRECTIONS = WITH_SALES + f"""
+SELECT {_SALE} FROM (SELECT transaction_id AS sale_id, * FROM prepared_sales)
+QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY pos DESC) = 1"""
+
+FORGET_INACTIVE_CUSTOMERS = WITH_FACT_CUSTOMERS + """
+, activity AS (
+  SELECT customer_id, sale_date AS day FROM fact
+  UNION ALL
+  SELECT customer_id, CASE WHEN regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           THEN CAST(try_strptime(join_date, '%Y-%m-%d') AS DATE) END FROM prepared_customers
+),
+inactive AS (
+  SELECT customer_id FROM activity GROUP BY customer_id HAVING max(day) < (SELECT max(sale_date) FROM fact) - 365
+)
+SELECT sale_id, CASE WHEN customer_id NOT IN (SELECT customer_id FROM inactive WHERE customer_id IS NOT NULL) THEN customer_id END AS customer_id,
+       product_id, store_id, campaign_id, sale_amount, sale_date, discount_percent
+FROM fact"""
+
+STREAM_REFUND_ALERTS = WITH_FACT + """
+, counting AS (
+  SELECT * FROM (SELECT row_number() OVER () AS pos, * FROM returns_data) WHERE RefundAmount > 0 AND isfinite(RefundAmount)
+  QUALIFY row_number() OVER (PARTITION BY ReturnID ORDER BY pos) = 1
+),
+summed AS (
+  SELECT ReturnID AS return_id, sale_id, store_id, RefundAmount AS refund_amount, sale_amount,
+         round(sum(CAST(RefundAmount AS DECIMAL(38,6))) OVER (PARTITION BY sale_id ORDER BY counting.pos), 2) AS refunded
+  FROM counting JOIN fact ON sale_id = TransactionID
+)
+SELECT return_id, sale_id, store_id, refund_amount, CAST(refunded AS DOUBLE) AS refunded_so_far, sale_amount
+FROM summed WHERE refunded > round(CAST(sale_amount AS DECIMAL(38,6)), 2)"""
+
+PRODUCTS_BOUGHT_TOGETHER = WITH_FACT + """
+, bought AS (SELECT DISTINCT customer_id, product_id FROM fact WHERE product_id IS NOT NULL AND customer_id <> 100000),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS common
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2
+)
+SELECT p.product_id, companion_id,
+       row_number() OVER (PARTITION BY p.product_id ORDER BY common * common / o.n DESC, companion_id) AS rank,
+       common AS common_buyers, common / sqrt(t.n * o.n) AS similarity
+FROM pairs p JOIN buyers t ON t.product_id = p.product_id JOIN buyers o ON o.product_id = companion_id
+QUALIFY rank <= 10"""
+
 # Job name -> SQL stating its expected result.
 EXPECTED_SQL: dict[str, str] = {
     "prepare_customers": PREPARE_CUSTOMERS,
@@ -923,4 +969,8 @@ EXPECTED_SQL: dict[str, str] = {
     "date_dimension": DATE_DIMENSION,
     "refunds_by_store": REFUNDS_BY_STORE,
     "sale_price_check": SALE_PRICE_CHECK,
+    "apply_sales_corrections": APPLY_SALES_CORRECTIONS,
+    "forget_inactive_customers": FORGET_INACTIVE_CUSTOMERS,
+    "stream_refund_alerts": STREAM_REFUND_ALERTS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
 }

@@ -4,12 +4,14 @@ Tables live at ``<root>/<table>`` on shared storage, so any cluster node can
 read them and no metastore is needed; ``register_views`` exposes them to
 ``spark.sql``. Writes go through ``conform``, which casts every column of the
 target schema by name, adds NULL for absent ones and rejects extra columns.
-Overwrite replaces a whole table, so rerunning a load never duplicates rows.
+Overwrite replaces a whole table, so rerunning a load never duplicates rows. The new rows
+are written beside the table and then take its place, so a stopped write leaves the old rows readable.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +89,18 @@ class Warehouse:
         return os.path.join(self.root, table)
 
     def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._file_system(path)
         return bool(fs.exists(hpath))
 
+    def _file_system(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _rename(self, source: str, target: str) -> None:
+        fs, path = self._file_system(source)
+        if not fs.rename(path, self._file_system(target)[1]):
+            raise RuntimeError(f"could not rename {source} to {target}")
+
     def exists(self, table: str) -> bool:
         """True when the table's folder exists (with or without commit markers)."""
         return self._fs_exists(self.path(table))
@@ -112,8 +121,24 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace all rows of ``table``; its schema is kept."""
-        conform(df, self.schemas[table]).write.mode("overwrite").parquet(self.path(table))
+        """Replace all rows of ``table``; its schema is kept. ``df`` may read the table itself."""
+        self._replace(table, conform(df, self.schemas[table]))
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` beside the table, then let them take its place by renaming.
+
+        The former rows are overwritten with none, so that nothing that was removed stays on
+        storage. After a stop between the two renames they lie whole in ``_former-<table>-...``.
+        """
+        run = uuid.uuid4().hex[:12]
+        fresh, former = (os.path.join(self.root, f"_{state}-{table}-{run}") for state in ("next", "former"))
+        rows.write.parquet(fresh)
+        replaced = self.exists(table)
+        if replaced:
+            self._rename(self.path(table), former)
+        self._rename(fresh, self.path(table))
+        if replaced:
+            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(former)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows by column name; omitted columns become NULL."""
@@ -121,8 +146,8 @@ class Warehouse:
 
     def recreate(self, table: str, schema: T.StructType, df: DataFrame) -> None:
         """Drop ``table`` and write it again with a new schema."""
+        self._replace(table, conform(df, schema))
         self.schemas[table] = schema
-        conform(df, schema).write.mode("overwrite").parquet(self.path(table))
 
     def seed(self, table: str, rows: list[tuple]) -> DataFrame:
         """Replace ``table`` with literal rows, e.g. a fixed list of stores."""
