@@ -9,7 +9,8 @@ of candidates is verified once.
 
 Equal sets count as one. Where many documents share a shingle, they are first compared with
 the one among them that shares most with others, as the original of a group of near copies does.
-Only those that this leaves in different components are compared pairwise. There a suffix filter goes first: the
+Only those that this leaves in different components are compared pairwise. Pairs whose distances to the original
+differ by more than two linked sets can be apart are left out, as Jaccard distances obey the triangle inequality. Then a suffix filter: the
 shingles of a set are counted by ranges of their hashes, and where the counts of two sets differ by
 more than the similarity allows, the pair is dropped in the task that found it.
 """
@@ -36,9 +37,9 @@ FREQUENT = 2_000_000
 BUCKET_ROWS, MIN_BUCKETS = 250_000, 64
 #: Sets that share a shingle are paired at once up to this number; longer lists are first
 #: compared with one of their sets. Pairs are made in parts of ``PAIRS``.
-LONG, PAIRS = 16, 500_000
+LONG, PAIRS = 16, 125_000
 #: Ranges of hashes by which the shingles of a set are counted.
-RANGES = 128
+RANGES = 512
 #: Most common shingles that prefixes are long enough to demand.
 COMMON = 8
 JOINED = ["a", "b", "shingle", "place", "n"]
@@ -147,12 +148,12 @@ def _unpacked(packed: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["shingle", "n", "key"], ignore_index=True)
 
 
-def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndarray, roots: np.ndarray | None = None, ranges: np.ndarray | None = None) -> pd.DataFrame:
+def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndarray, roots: np.ndarray | None = None, ranges: np.ndarray | None = None, apart: np.ndarray | None = None) -> pd.DataFrame:
     """How many shingles each possible pair shares, pairing row ``one[i]`` with rows ``low[i]`` to ``high[i]``.
 
     A pair is possible if its sizes and the shingle's two places leave room for enough
-    common shingles. With ``roots``, pairs within one component are left out, and with ``ranges`` those
-    whose counts by range differ too much.
+    common shingles. With ``roots``, pairs within one component are left out, with ``ranges`` those
+    whose counts by range differ too much, and with ``apart`` those whose distances to a third set do.
     """
     key, place, n = (rows[c].to_numpy(np.int64) for c in ("key", "place", "n"))
     counts = np.maximum(high - low, 0)
@@ -166,6 +167,8 @@ def _counted(rows: pd.DataFrame, one: np.ndarray, low: np.ndarray, high: np.ndar
         keep = (most >= needed_overlap(n[i], n[j])) & (key[i] != key[j])
         if roots is not None:
             keep &= roots[i] != roots[j]
+        if apart is not None:  # NaN, an unknown distance, rules nothing out
+            keep &= ~(np.abs(apart[i] - apart[j]) > 1 - SHARED / OF_UNION + 1e-9)
         i, j = i[keep], j[keep]
         if ranges is not None:
             like = np.abs(ranges[i].astype(np.int16) - ranges[j]).sum(axis=1) <= most_different(n[i], n[j])
@@ -223,21 +226,36 @@ def _rest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     ends = np.arange(len(rows)) - rows.groupby("shingle").cumcount().to_numpy() + rows.groupby("shingle")["key"].transform("size").to_numpy()
     one = np.flatnonzero(other)
     ranges = np.frombuffer(b"".join(rows["ranges"]), np.uint8).reshape(len(rows), RANGES)
-    return _counted(rows, one, one + 1, ends[one], rows["root"].to_numpy(), ranges)
+    return _counted(rows, one, one + 1, ends[one], rows["root"].to_numpy(), ranges, rows["apart"].to_numpy(float))
 
 
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The Jaccard distance of each pair, and whether it is linked."""
     for batch in by_size(batches, "text_a"):
         left, right = shingle_sets(batch["text_a"].tolist()), shingle_sets(batch["text_b"].tolist())
-        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
-        linked = [OF_UNION * c >= SHARED * (len(x) + len(y) - c) for c, x, y in zip(common, left, right, strict=True)]
-        yield batch.loc[linked, ["a", "b"]]
+        common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)])
+        union = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)]) - common
+        yield batch[["a", "b"]].assign(apart=1 - common / union, linked=OF_UNION * common >= SHARED * union)
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts are similar enough; each is compared once."""
+def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """How far the texts of each pair are apart; each pair is compared once."""
     a, b = (texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(_verified, "a long, b long")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInPandas(_compared, "a long, b long, apart double, linked boolean")
+
+
+def _from_centre(lists: DataFrame, distances: DataFrame) -> DataFrame:
+    """Add ``apart``, each set's distance to the set of its list that was compared most often; NULL if unknown.
+
+    Two sets are at least as far apart as their distances to a third one differ.
+    """
+    both = F.array(F.struct(F.col("a").alias("key"), F.col("b").alias("centre")), F.struct(F.col("b").alias("key"), F.col("a").alias("centre")))
+    known = distances.select(F.inline(both), "apart")
+    met = known.groupBy("key").agg(F.count("*").alias("met"))
+    centres = lists.join(met, "key").groupBy("shingle").agg(F.max(F.struct("met", "key")).alias("centre")).select("shingle", "centre.key")
+    placed = lists.join(centres.toDF("shingle", "centre"), "shingle", "left").join(known, ["key", "centre"], "left")
+    return placed.withColumn("apart", F.when(F.col("key") == F.col("centre"), 0.0).otherwise(F.col("apart"))).drop("centre")
 
 
 def _texts(rows: DataFrame, by_key: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -279,7 +297,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lists = joined.filter("place >= 0").select(F.col("a").alias("key"), "shingle", "place", "n")
     starred = materialize(_first_pairs(lists), "near-first-pairs")
 
-    links = materialize(_links(starred, _texts(rows, by_key, starred)), "near-links")
+    distances = materialize(_distances(starred, _texts(rows, by_key, starred)), "near-distances")
+    links = distances.filter("linked").select("a", "b")
     roots = materialize(connected_components(links), "near-roots")
     placed = lists.join(roots, F.col("key") == F.col("node"), "left").select(
         "key", "shingle", "place", "n", F.coalesce("root", "key").alias("root")
@@ -287,7 +306,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = materialize(placed, "near-lists")
     mixed = placed.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("mixed")).filter("mixed").select("shingle")
     across = (
-        placed.join(mixed, "shingle", "left_semi")
+        _from_centre(placed.join(mixed, "shingle", "left_semi"), distances)
         .join(by_key.select("key", "ranges"), "key")
         .groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket"))
         .applyInPandas(_rest_pairs, "a long, b long, common long, need long")
@@ -301,7 +320,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("a", "b")
     )
     rest = materialize(rest, "near-rest")
-    more = materialize(_links(rest, _texts(rows, by_key, rest)), "near-more-links")
+    more = materialize(_distances(rest, _texts(rows, by_key, rest)).filter("linked").select("a", "b"), "near-more-links")
     if not more.isEmpty():
         roots = materialize(connected_components(links.unionByName(more)), "near-all-roots")
 
