@@ -45,17 +45,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and continue from it.
 
     Cuts the lineage, so later passes (quantile brackets, counts, the final
     write) read the stored rows instead of recomputing them, and a lost
     executor does not force a rerun from the raw input. Parquet keeps column
-    statistics and lets each later pass read only the columns it needs.
+    statistics and lets each later pass read only the columns it needs. Tables
+    of very large values take less memory with small row groups.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    writer.parquet(path)
     created = _CREATED.get()
     if created is not None:
         created.append(path)
