@@ -7,8 +7,10 @@ their starts. So only strings that hold a shared sample can repeat, and only the
 in full, one range at a time. Whatever the size of the corpus, the strings of one range are
 all that is on disk together.
 
-Strings are sorted by 128-bit names, since ties end after ``LENGTH`` bytes. A range reports one
-bit per name, and each chunk of documents turns its bits back into positions.
+Strings are sorted by 128-bit names, since ties end after ``LENGTH`` bytes. The place that sorts a
+name tells its first bits, so 96 others are sent there. Samples need only 32 of them: one that is
+taken for another by chance opens a few strings more, which are then compared in full. A range reports
+one bit per name, and each chunk of documents turns its bits back into positions.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ CHUNK_BYTES = 1 << 20
 BLOCK = 1 << 16
 #: Bytes of chunks that a Python worker is sent at once.
 BATCH_BYTES = 8 << 20
+#: Bytes of a row group of stored chunks. Spark reads and writes a row group as a whole.
+ROW_GROUP_BYTES = 16 << 20
 #: Text bytes for each task that sorts a range, and the fewest tasks.
 TASK_BYTES, MIN_TASKS = 4_000_000, 48
 
@@ -73,15 +77,20 @@ def _half_names(half: int, data: np.ndarray, length: int, starts: np.ndarray) ->
 
 
 @contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send workers a few chunks at a time: several copies of a batch are in memory together."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, BATCH_BYTES)
+def _small_footprint(spark: SparkSession) -> Iterator[None]:
+    """Send workers a few chunks at a time, and drop the files of an exchange once its table is written."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _inside(sizes: np.ndarray, length: int) -> np.ndarray:
@@ -124,7 +133,8 @@ class Strings:
         if (first, last) != (0, _SPAN - 1):
             held = (high >= np.uint64(first)) & (high <= np.uint64(last))
             starts, high = starts[held], high[held]
-        low = _half_names(1, whole, length, starts)
+        # Samples only rule strings out, so half a name is enough for them.
+        low = high if open_bits is None else _half_names(1, whole, length, starts)
         order, new = _ordered(high, low)
         self.starts, self.which = starts[order], np.cumsum(new) - 1
         self.high, self.low = high[order][new], low[order][new]
@@ -170,21 +180,25 @@ def _names(first: int, last: int, width: int):
                 strings = Strings(np.asarray(sizes), data, bits, first, last)
                 if not len(strings.high):
                     continue
-                places, at = np.unique(strings.high // np.uint64(width), return_index=True)
-                names = np.stack([strings.high, strings.low], axis=1)
-                packed = [part.tobytes() for part in np.split(names, at[1:])]
-                yield pd.DataFrame({"place": places.astype(np.int64), "chunk": chunk, "names": packed})
+                place, within = np.divmod(strings.high, np.uint64(width))
+                places, at = np.unique(place, return_index=True)
+                near = (within >> np.uint64(max(width.bit_length() - 32, 0))).astype(np.uint32)
+                rest = strings.low if bits is not None else strings.low[:0]
+                packed = {"names": near, "rests": rest}
+                parts = {name: [part.tobytes() for part in np.split(half, at[1:])] for name, half in packed.items()}
+                yield pd.DataFrame({"place": places.astype(np.int64), "chunk": chunk, **parts})
 
     return run
 
 
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     """One bit for each name of each chunk: whether another chunk has it too."""
-    names = np.frombuffer(b"".join(rows["names"]), np.uint64).reshape(-1, 2)
-    order, new = _ordered(names[:, 0], names[:, 1])
+    names = np.frombuffer(b"".join(rows["names"]), np.uint32)
+    rests = np.frombuffer(b"".join(rows["rests"]), np.uint64)
+    order, new = _ordered(names, rests if len(rests) else names)
     again = np.empty(len(names), bool)
     again[order] = ~(new & np.append(new[1:], True))
-    ends = np.cumsum(rows["names"].str.len().to_numpy() // 16)
+    ends = np.cumsum(rows["names"].str.len().to_numpy() // names.itemsize)
     bits = [np.packbits(part).tobytes() for part in np.split(again, ends[:-1])]
     return pd.DataFrame({"r_chunk": rows["chunk"], "place": rows["place"], "bits": bits})
 
@@ -196,13 +210,10 @@ def _shared_names(chunks: DataFrame, ranges: int, tasks: int, label: str) -> Dat
     for part in range(ranges):
         first, last = part * tasks * width, min((part + 1) * tasks * width, _SPAN) - 1
         names = chunks.select("chunk", "sizes", "data", "open").mapInPandas(
-            _names(first, last, width), "place long, chunk long, names binary"
+            _names(first, last, width), "place long, chunk long, names binary, rests binary"
         )
         bits = materialize(names.groupBy("place").applyInPandas(_shared, "r_chunk long, place long, bits binary"), label)
         found = bits if found is None else found.unionByName(bits)
-        # Spark drops a finished exchange's files when its driver collects garbage.
-        del names
-        chunks.sparkSession.sparkContext._jvm.System.gc()
     return found
 
 
@@ -258,14 +269,14 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     packed = rows.mapInPandas(_chunks, "ids array<string>, sizes array<long>, data binary")
-    with _small_batches(docs.sparkSession):
-        chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+    with _small_footprint(docs.sparkSession):
+        chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks", ROW_GROUP_BYTES)
         total = chunks.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()[0]
         tasks = max(MIN_TASKS, -(-total // (RANGES * TASK_BYTES)))
         sample_width, width = (-(-_SPAN // (ranges * tasks)) for ranges in (1, RANGES))
         samples = _shared_names(chunks.withColumn("open", F.lit(None).cast("binary")), 1, tasks, "shared-samples")
         opened = chunks.groupBy("chunk").cogroup(samples.groupBy("r_chunk")).applyInPandas(_opened(sample_width), f"{CHUNK}, open binary")
-        opened = materialize(opened, "opened-chunks")
+        opened = materialize(opened, "opened-chunks", ROW_GROUP_BYTES)
         strings = _shared_names(opened, RANGES, tasks, "shared-strings")
     cut = opened.groupBy("chunk").cogroup(strings.groupBy("r_chunk")).applyInPandas(_cut(width), REPORT)
     return cut.withColumn("doc_id", F.col("doc_id").cast(kind))
