@@ -125,3 +125,30 @@ def test_large_csv_is_read_in_blocks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted((r[ORDER], r.id, r.text) for r in found) == [(i, i, t) for i, t in rows]
+
+
+def test_campaign_uplift_equals_sums_over_days(spark):
+    def day(n):
+        return date(2024, 3, 1) + timedelta(days=n)
+
+    sales = [(1, day(0), 10.0), (1, day(0), 2.5), (1, day(4), 7.0), (1, day(9), 1.0), (2, day(3), 4.0), (2, day(5), None)]
+    sales += [(499, day(6), 0.0), (None, day(12), 3.0), (3, None, 8.0)]
+    windows = {1: (-5, 3), 2: (4, 4), 3: (5, 8), 4: (0, 12), 5: (20, 30), 6: (7, 2), 7: (-9, -1), 8: (9, 40)}
+    fact = spark.createDataFrame(sales, "store_id long, sale_date date, sale_amount double")
+    campaigns = spark.createDataFrame(
+        [(c, "Spring", day(a), day(b)) for c, (a, b) in windows.items()],
+        "campaign_id long, campaign_name string, start_date date, end_date date",
+    )
+    want = {}
+    for campaign, (first, last) in windows.items():
+        inside = {day(n) for n in range(13) if first <= n <= last}
+        for store in (1, 2, 499):
+            own = [(d, a or 0) for s, d, a in sales if s == store]
+            mean_in = sum(a for d, a in own if d in inside) / len(inside) if inside else None
+            mean_out = sum(a for d, a in own if d not in inside) / (13 - len(inside)) if len(inside) < 13 else None
+            uplift = mean_in / mean_out if mean_in is not None and mean_out else None
+            want[campaign, store] = (len(inside), 13 - len(inside), mean_in, mean_out, uplift)
+    rows = reports.campaign_uplift_by_store(fact, campaigns).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        assert tuple(r[3:]) == pytest.approx(want[r.campaign_id, r.store_id])

@@ -330,26 +330,44 @@ def late_arriving_sales(raw_sales: DataFrame, days: int = LATE_DAYS) -> DataFram
 def campaign_uplift_by_store(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Mean daily sales of each store inside and outside each campaign's window.
 
-    The period is that of the whole fact; days without sales count as 0. Sales are summed
-    per store and day first, so the campaigns meet a few rows per store.
+    The period is that of the whole fact; days without sales count as 0. A window's sales are
+    the difference of the store's running totals at its two ends, so days never meet all campaigns.
     """
-    daily = fact.groupBy("store_id", "sale_date").agg(F.sum(F.col("sale_amount").cast("decimal(20,6)")).alias("amount"))
+    by_day = Window.partitionBy("store_id").orderBy("sale_date")
+    daily = (
+        fact.filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+        .groupBy("store_id", "sale_date")
+        .agg(F.sum(F.col("sale_amount").cast("decimal(20,6)")).alias("amount"))
+    )
     period = fact.agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
     begin, end = F.greatest("start_date", "first_day"), F.least("end_date", "last_day")
     windows = campaigns.join(period, F.lit(True)).select(
         "campaign_id",
         "campaign_name",
-        begin.alias("begin"),
+        F.date_sub(begin, 1).alias("before"),
         end.alias("end"),
         F.greatest(F.datediff(end, begin) + 1, F.lit(0)).cast("bigint").alias("inside_days"),
         (F.datediff("last_day", "first_day") + 1).cast("bigint").alias("days"),
     )
-    inside = F.coalesce(F.col("sale_date").between(F.col("begin"), F.col("end")), F.lit(False))
+    # A total holds until the day before the store's next sales.
+    until = F.coalesce(F.date_sub(F.lead("sale_date").over(by_day), 1), F.col("last_day"))
+    totals = (
+        daily.join(period, F.lit(True))
+        .select("store_id", "sale_date", F.sum(F.coalesce("amount", F.lit(0))).over(by_day).alias("total"), until.alias("until"))
+        .select("store_id", "total", F.explode(F.sequence("sale_date", "until")).alias("day"))
+    )
+    at_end = totals.withColumnsRenamed({"day": "end", "total": "total_at_end"})
+    at_begin = totals.withColumnsRenamed({"day": "before", "total": "total_before"})
+    within = F.when(F.col("inside_days") > 0, F.coalesce("total_at_end", F.lit(0)) - F.coalesce("total_before", F.lit(0))).otherwise(0)
+    # Each store has a row for each campaign, which is the size of the report.
+    stores = daily.groupBy("store_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("total"))
     sums = (
-        daily.filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
-        .join(F.broadcast(windows), F.lit(True))
-        .groupBy("campaign_id", "campaign_name", "store_id", "inside_days", (F.col("days") - F.col("inside_days")).alias("outside_days"))
-        .agg(F.sum(F.when(inside, F.col("amount")).otherwise(0)).alias("within"), F.sum(F.when(~inside, F.col("amount")).otherwise(0)).alias("without"))
+        stores.join(windows, F.lit(True))
+        .join(at_end, ["store_id", "end"], "left")
+        .join(at_begin, ["store_id", "before"], "left")
+        .withColumn("within", within)
+        .withColumn("without", F.col("total") - F.col("within"))
+        .withColumn("outside_days", F.col("days") - F.col("inside_days"))
     )
     means = sums.select(
         "campaign_id",
