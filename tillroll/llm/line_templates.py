@@ -72,8 +72,9 @@ def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
     rest = F.slice(F.split("masked", " "), DEPTH + 1, F.col("tokens"))
     tokens = (
         lines.join(leaves, "leaf", "left_semi")
-        .groupBy("leaf", "own", "masked", "tokens", "needed")
+        .groupBy("leaf", "masked", "tokens", "needed")
         .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("own", F.md5("masked"))
         .select("leaf", "own", "tokens", "needed", "rows", F.posexplode(rest).alias("place", "token"))
     )
     tokens = materialize(tokens, "template-tokens")
@@ -95,8 +96,8 @@ def _generalised(lines: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, line_no)`` of each line to drop: all of a recurring template but those of its first document."""
-    lines = _lines(docs, min_documents).withColumn("own", F.md5("masked"))
-    stored = materialize(lines.select("doc_id", "line_no", "needed", "leaf", "own"), "template-lines")
+    lines = _lines(docs, min_documents)
+    stored = materialize(lines.select("doc_id", "line_no", "needed", "leaf", F.md5("masked").alias("own")), "template-lines")
     # Copies of a line within one document count once; rows are combined before they move.
     leaves = (
         stored.filter(F.col("leaf") != 0)
