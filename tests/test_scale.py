@@ -5,13 +5,16 @@ import os
 import shutil
 import time
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.plans import reports
 from tillroll.plans.enrichment import enrich_feed, restore_feed
 from tillroll.plans.sales import run_sales_preparation
 from tillroll.sources.csv import csv_sink
-from tillroll.sources.feeds import CUSTOMERS, ORDER, SALES, SCHEMAS, STORES, dimension, feed, read_feed, table_path
+from tillroll.sources.feeds import CUSTOMERS, ORDER, RETURNS, SALES, SCHEMAS, STORES, dimension, feed, read_feed, table_path
 from tillroll.streaming import ingest
 
 
@@ -92,3 +95,19 @@ def test_totals_change_while_the_ingest_runs(spark, data_root, scratch):
         for query in (*running, totals):
             query.stop()
     assert 0 < seen[0] < seen[1] == ingest.read_sale_table(spark, paths.sale_table).count()
+
+
+@pytest.mark.parametrize("job", ["stream_refund_alerts"])
+def test_tables_of_several_files_stream_in_file_order(spark, data_root, scratch, job):
+    sf = os.path.join(data_root, "sf0.001")
+    shutil.copy(table_path(sf, STORES), scratch)
+    for name in (SALES, RETURNS):
+        os.makedirs(table_path(scratch, name))
+        rows = pq.read_table(table_path(sf, name))
+        for i in range(5):
+            part = os.path.join(table_path(scratch, name), f"part-{i}.parquet")
+            pq.write_table(rows.slice(i * (len(rows) // 5), len(rows) // 5 if i < 4 else None), part)
+            os.utime(part, (1_700_000_000 - i * 60,) * 2)  # the last part was written first
+    got, want = (getattr(jobs, job)(spark, folder) for folder in (scratch, sf))
+    assert want.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
