@@ -97,7 +97,7 @@ def test_totals_change_while_the_ingest_runs(spark, data_root, scratch):
     assert 0 < seen[0] < seen[1] == ingest.read_sale_table(spark, paths.sale_table).count()
 
 
-@pytest.mark.parametrize("job", ["stream_refund_alerts", "stream_sales_by_store"])
+@pytest.mark.parametrize("job", ["stream_refund_alerts", "stream_sales_by_store", "stream_sales_ingest"])
 def test_tables_of_several_files_stream_in_file_order(spark, data_root, scratch, job):
     sf = os.path.join(data_root, "sf0.001")
     shutil.copy(table_path(sf, STORES), scratch)
