@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import jobs
 from tillroll.plans import reports
 from tillroll.plans.enrichment import enrich_feed, restore_feed
-from tillroll.plans.sales import run_sales_preparation
+from tillroll.plans.sales import distinct_rows, run_sales_preparation
 from tillroll.sources.csv import csv_sink
 from tillroll.sources.feeds import CUSTOMERS, ORDER, RETURNS, SALES, SCHEMAS, STORES, dimension, feed, read_feed, table_path
 from tillroll.streaming import ingest
@@ -111,3 +111,12 @@ def test_tables_of_several_files_stream_in_file_order(spark, data_root, scratch,
     got, want = (getattr(jobs, job)(spark, folder) for folder in (scratch, sf))
     assert want.count() > 0
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_copies_of_a_sale_meet_before_they_are_combined(spark, data_root):
+    raw = feed(spark, os.path.join(data_root, "sf0.001"), SALES, snake_case=True, null_missing=False)
+    copied = raw.unionByName(raw.withColumn(ORDER, F.col(ORDER) + 10**6))
+    # One exchange deals out the plain rows; only those of frequent transactions are combined on both sides of one.
+    exchanges = [line for line in _plan(distinct_rows(copied)).splitlines() if "Exchange hashpartitioning(transaction_id" in line]
+    assert ["REPARTITION_BY_COL" in line for line in exchanges] == [True, False]
+    assert distinct_rows(copied).agg(F.sum("_copies"), F.max(ORDER)).first() == (copied.count(), raw.agg(F.max(ORDER)).first()[0])

@@ -21,7 +21,7 @@ One aggregate over the nine stored columns does the duplicate removal and
 keeps, per distinct row, its copy count and the file position of its first
 copy. Every later rule runs on that aggregate, which
 is materialised once; the quantile passes, the prepared rows, the quarantine
-and the audit counts are all read from it, so the raw feed is scanned once.
+and the audit counts are all read from it, not from the raw feed.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from tillroll.functions.numbers import plain_decimal
 from tillroll.functions.text import lookup
 from tillroll.operators.categories import without_spaces_lower
 from tillroll.operators.filters import quantile_cap
+from tillroll.operators.joins import hot_keys
 from tillroll.sources.feeds import ORDER, SALES, SCHEMAS, read_feed
 from tillroll.staging import materialize, staging_scope
 
@@ -117,6 +118,23 @@ def row_rules(stored: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row with ``_copies`` and the ``_ord`` of its first copy.
+
+    Copies share their transaction_id. Rows are dealt out by it before they are compared, so that a
+    task holds only its share of the distinct rows. Rows of frequent ids are combined before they
+    move, so a row repeated a million times moves once per task.
+    """
+    key = F.col("transaction_id")
+    frequent = key.isNull() | key.isin([k for (k,) in hot_keys(raw, ["transaction_id"])])
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SNAKE_COLUMNS).agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
+
+    rest = raw.where(~frequent).repartition("transaction_id")
+    return combined(rest).unionByName(combined(raw.where(frequent)))
+
+
 @dataclass
 class SalesPreparation:
     """Everything one preparation run produces."""
@@ -198,9 +216,7 @@ class SalesPreparation:
 def run_sales_preparation(raw: DataFrame) -> SalesPreparation:
     """Apply the rules to a raw sales feed read with snake_case names, stored
     values (missing tokens not yet nulled) and ``_ord``."""
-    # Copies are counted before the shuffle, so a row repeated a million times moves once per task.
-    stored = raw.groupBy(*SNAKE_COLUMNS).agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
-    flagged = materialize(row_rules(stored))
+    flagged = materialize(row_rules(distinct_rows(raw)))
     reaches_6 = ~F.col("_missing") & F.col("_discount_ok")
     candidates = flagged.where(reaches_6 & F.col("_amount").isNotNull())
     _, cap = quantile_cap(candidates, "_amount", AMOUNT_QUANTILE, 0.0)
