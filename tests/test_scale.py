@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.operators import checks
 from tillroll.plans import reports
+from tillroll.plans import sales as sales_plan
 from tillroll.plans.enrichment import enrich_feed, restore_feed
-from tillroll.plans.sales import distinct_rows, run_sales_preparation
+from tillroll.plans.sales import RESENT, distinct_rows, run_sales_preparation
+from tillroll.plans.warehouse_load import load_star_warehouse, sale_fact
 from tillroll.sources.csv import csv_sink
 from tillroll.sources.feeds import CUSTOMERS, ORDER, RETURNS, SALES, SCHEMAS, STORES, dimension, feed, read_feed, table_path
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import ingest
 
 
@@ -120,3 +124,16 @@ def test_copies_of_a_sale_meet_before_they_are_combined(spark, data_root):
     exchanges = [line for line in _plan(distinct_rows(copied)).splitlines() if "Exchange hashpartitioning(transaction_id" in line]
     assert ["REPARTITION_BY_COL" in line for line in exchanges] == [True, False]
     assert distinct_rows(copied).agg(F.sum("_copies"), F.max(ORDER)).first() == (copied.count(), raw.agg(F.max(ORDER)).first()[0])
+
+
+def _raw_sales(spark, data_root):
+    return feed(spark, os.path.join(data_root, "sf0.001"), SALES, snake_case=True, null_missing=False)
+
+
+def test_more_sales_are_compared_by_more_tasks(spark, data_root, monkeypatch):
+    raw = _raw_sales(spark, data_root)
+    want = distinct_rows(raw)
+    monkeypatch.setattr(sales_plan, "ROWS_PER_TASK", 100)
+    got = distinct_rows(raw)
+    assert "Exchange hashpartitioning(transaction_id" in _plan(got) and f", {raw.count() // 100 + 1})" in _plan(got)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

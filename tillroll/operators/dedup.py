@@ -23,6 +23,16 @@ def _keys(subset: Sequence[str] | str) -> list[str]:
     return [subset] if isinstance(subset, str) else list(subset)
 
 
+def deal_by_key(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """``df`` dealt out by ``key`` to one task for each ``rows_per_task`` rows; fewer rows are dealt out as Spark sees fit.
+
+    Grouping by the key needs no other shuffle then. For keys that hardly repeat this takes less memory than
+    combining rows before the shuffle, where a task would hold all keys of the files that it reads.
+    """
+    tasks = df.count() // rows_per_task + 1
+    return df.repartition(tasks, col(key)) if tasks > 1 else df.repartition(col(key))
+
+
 def dedup_rows(df: DataFrame, order_col: str | None = None) -> DataFrame:
     """Remove whole-row duplicates (NULL equals NULL).
 

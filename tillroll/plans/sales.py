@@ -18,8 +18,8 @@ Rules, in order (a row leaves at the first rule it fails):
 8. ``campaign_id`` becomes a whole number.
 
 One aggregate over the nine stored columns does the duplicate removal and
-keeps, per distinct row, its copy count and the file position of its first
-copy. Every later rule runs on that aggregate, which
+keeps, per distinct row, its copy count, the file position of its first
+copy and whether its transaction has other rows. Every later rule runs on that aggregate, which
 is materialised once; the quantile passes, the prepared rows, the quarantine
 and the audit counts are all read from it, not from the raw feed.
 """
@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import DEFAULT_FALLBACK_FORMATS, parse_date
@@ -36,6 +36,7 @@ from tillroll.functions.missing import is_missing
 from tillroll.functions.numbers import plain_decimal
 from tillroll.functions.text import lookup
 from tillroll.operators.categories import without_spaces_lower
+from tillroll.operators.dedup import deal_by_key
 from tillroll.operators.filters import quantile_cap
 from tillroll.operators.joins import hot_keys
 from tillroll.sources.feeds import ORDER, SALES, SCHEMAS, read_feed
@@ -45,9 +46,14 @@ from tillroll.staging import materialize, staging_scope
 PAYMENT_METHODS = {"creditcard": "Credit Card", "paypal": "PayPal", "giftcard": "GiftCard"}
 FALLBACK_DATE = "2025-05-04"
 COPY_BLOCK = 10_000
+# Raw rows that one task compares with each other, which bounds its memory.
+ROWS_PER_TASK = 300_000
 AMOUNT_QUANTILE = 0.99
 DISCOUNT_RANGE = (0.0, 100.0)
 
+# True for a row whose transaction may have other rows that differ from it.
+RESENT = "_resent"
+
 RAW_COLUMNS = [f.name for f in SCHEMAS[SALES].fields]
 SNAKE_COLUMNS = [
     "transaction_id",
@@ -94,7 +100,7 @@ def sale_date(c: Column) -> Column:
 def row_rules(stored: DataFrame) -> DataFrame:
     """Rules 1 to 5 and 7 to 8 for each distinct stored row, as flag columns.
 
-    Input: the nine stored columns in snake_case plus ``_copies`` and ``_ord``.
+    Input: the nine stored columns in snake_case plus ``_copies``, ``_ord`` and ``_resent``.
     """
     schema = stored.schema
     missing = F.lit(False)
@@ -107,6 +113,7 @@ def row_rules(stored: DataFrame) -> DataFrame:
         *SNAKE_COLUMNS,
         "_copies",
         ORDER,
+        RESENT,
         missing.alias("_missing"),
         parse_date(F.col("sale_date"), DEFAULT_FALLBACK_FORMATS).isNull().alias("_date_defaulted"),
         sale_date(F.col("sale_date")).alias("_sale_date"),
@@ -119,10 +126,11 @@ def row_rules(stored: DataFrame) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct raw row with ``_copies`` and the ``_ord`` of its first copy.
+    """Each distinct raw row with ``_copies``, the ``_ord`` of its first copy and ``_resent``.
 
-    Copies share their transaction_id. Rows are dealt out by it before they are compared, so that a
-    task holds only its share of the distinct rows. Rows of frequent ids are combined before they
+    Copies share their transaction_id. Rows are dealt out by it before they are compared, to more tasks
+    the more rows there are, so that the memory of a task stays the same. The rows of a transaction are
+    then together, and those that are alone are told apart here, where it costs no shuffle. Rows of frequent ids are combined before they
     move, so a row repeated a million times moves once per task.
     """
     key = F.col("transaction_id")
@@ -131,8 +139,9 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     def combined(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SNAKE_COLUMNS).agg(F.count("*").cast("bigint").alias("_copies"), F.min(ORDER).alias(ORDER))
 
-    rest = raw.where(~frequent).repartition("transaction_id")
-    return combined(rest).unionByName(combined(raw.where(frequent)))
+    rest = combined(deal_by_key(raw, "transaction_id", ROWS_PER_TASK).where(~frequent))
+    rest = rest.withColumn(RESENT, F.count("*").over(Window.partitionBy("transaction_id")) > 1)
+    return rest.unionByName(combined(raw.where(frequent)).withColumn(RESENT, F.lit(True)))
 
 
 @dataclass
@@ -145,6 +154,11 @@ class SalesPreparation:
     @property
     def prepared(self) -> DataFrame:
         """Prepared sales with ``_ord`` (file position of the row's first copy)."""
+        return self.marked.drop(RESENT)
+
+    @property
+    def marked(self) -> DataFrame:
+        """Prepared sales with ``_ord`` and ``_resent``, from which the sale fact is built without moving every row."""
         s = self.staged.where(F.col("_reason").isNull())
         return s.select(
             F.col("transaction_id"),
@@ -157,6 +171,7 @@ class SalesPreparation:
             F.col("_discount").alias("discount_percent"),
             F.col("_payment").alias("payment_method"),
             F.col(ORDER),
+            F.col(RESENT),
         )
 
     @property
