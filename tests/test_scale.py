@@ -137,3 +137,11 @@ def test_more_sales_are_compared_by_more_tasks(spark, data_root, monkeypatch):
     got = distinct_rows(raw)
     assert "Exchange hashpartitioning(transaction_id" in _plan(got) and f", {raw.count() // 100 + 1})" in _plan(got)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 100)
+    keys = spark.range(1000).selectExpr("nullif(id, 7) AS id").union(spark.range(3))
+    found = checks.repeated_keys(keys, "id")
+    assert ", 11)" in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {(None, 1), (0, 2), (1, 2), (2, 2)}

@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.columns import col, require_columns
+from tillroll.operators.dedup import deal_by_key
 from tillroll.operators.joins import lookup_join
 
+# Keys that one task counts, which bounds its memory.
+KEYS_PER_TASK = 1_000_000
+
 
 class KeyViolation(ValueError):
     """A primary key repeats or is NULL."""
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys that repeat or are NULL, with their ``row_count``."""
+    keys = df.select(col(key).alias(key))
+    counts = deal_by_key(keys, key, KEYS_PER_TASK).groupBy(col(key)).agg(F.count("*").cast("bigint").alias("row_count"))
+    return counts.where(col(key).isNull() | (F.col("row_count") > 1))
+
+
 def primary_key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """One row per repeated key value, plus one row for NULL keys if any.
 
     Columns: table_name, key_value (BIGINT), row_count.
     """
     require_columns(df, [key])
-    counts = df.groupBy(col(key).alias("key_value")).count()
-    bad = counts.where(F.col("key_value").isNull() | (F.col("count") > 1))
-    return bad.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("key_value").cast("bigint").alias("key_value"),
-        F.col("count").cast("bigint").alias("row_count"),
+    return repeated_keys(df, key).select(
+        F.lit(table_name).alias("table_name"), col(key).cast("bigint").alias("key_value"), "row_count"
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_iso_date
-from tillroll.operators.checks import KeyViolation, primary_key_violations
+from tillroll.operators.checks import KeyViolation, primary_key_violations, repeated_keys
 from tillroll.operators.columns import drop_if_present, rename_columns, select_if_present
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
@@ -189,8 +189,7 @@ def recreate_sale_table(warehouse: Warehouse, prepared_sales: DataFrame, table:
     the table holds exactly the prepared sales rows and the result is empty.
     """
     rows = conform(prepared_sales, SALE_WITH_PAYMENT_SCHEMA, allow_extra=True)
-    counts = rows.groupBy("transaction_id").agg(F.count("*").cast("bigint").alias("row_count"))
-    bad = counts.where(F.col("transaction_id").isNull() | (F.col("row_count") > 1))
+    bad = repeated_keys(rows, "transaction_id")
     if not bad.isEmpty():
         raise KeyViolation(f"transaction_id repeats or is NULL; {table} left unchanged")
     warehouse.recreate(table, SALE_WITH_PAYMENT_SCHEMA, rows)
@@ -199,8 +198,7 @@ def recreate_sale_table(warehouse: Warehouse, prepared_sales: DataFrame, table:
 
 def transaction_id_repeats(prepared_sales: DataFrame) -> DataFrame:
     """Transaction ids carried by more than one prepared row, with their counts."""
-    counts = prepared_sales.groupBy("transaction_id").agg(F.count("*").cast("bigint").alias("row_count"))
-    return counts.where(F.col("transaction_id").isNull() | (F.col("row_count") > 1))
+    return repeated_keys(prepared_sales, "transaction_id")
 
 
 @dataclass(frozen=True)
