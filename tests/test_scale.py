@@ -145,3 +145,11 @@ def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
     found = checks.repeated_keys(keys, "id")
     assert ", 11)" in _plan(found)
     assert {tuple(r) for r in found.collect()} == {(None, 1), (0, 2), (1, 2), (2, 2)}
+
+
+def test_sale_fact_compares_only_sales_that_were_sent_again(spark, data_root):
+    run = run_sales_preparation(_raw_sales(spark, data_root))
+    alone = run.marked.where(~F.col(RESENT))
+    assert alone.count() == alone.select("transaction_id").distinct().count() > 0.9 * run.prepared.count()
+    got, want = sale_fact(run.marked), sale_fact(run.prepared)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

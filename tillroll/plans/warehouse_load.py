@@ -23,6 +23,7 @@ from tillroll.operators.checks import KeyViolation, primary_key_violations, repe
 from tillroll.operators.columns import drop_if_present, rename_columns, select_if_present
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.synth import randomize_dates
+from tillroll.plans.sales import RESENT
 from tillroll.sources.feeds import ORDER, with_file_order
 from tillroll.staging import materialize, scratch_path, staging_scope
 from tillroll.sources.warehouse import (
@@ -50,8 +51,15 @@ def with_order(df: DataFrame) -> DataFrame:
 
 def sale_fact(prepared_sales: DataFrame) -> DataFrame:
     """Sale fact: prepared sales, first row per transaction in raw file order,
-    ``transaction_id`` renamed ``sale_id``, payment method dropped."""
-    first = dedup_keep_first(with_order(prepared_sales), "transaction_id", ORDER)
+    ``transaction_id`` renamed ``sale_id``, payment method dropped.
+
+    Where the preparation has marked the rows of transactions that were sent again, only these are compared."""
+    rows = with_order(prepared_sales)
+    if RESENT in rows.columns:
+        resent = dedup_keep_first(rows.where(RESENT), "transaction_id", ORDER)
+        first = rows.where(~F.col(RESENT)).unionByName(resent)
+    else:
+        first = dedup_keep_first(rows, "transaction_id", ORDER)
     return conform(first.withColumnRenamed("transaction_id", "sale_id"), STAR_SCHEMAS[SALE], allow_extra=True)
 
 
