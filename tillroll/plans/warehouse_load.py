@@ -179,7 +179,7 @@ def append_batch(warehouse: Warehouse, batch: DataFrame, table: str = SALE, key:
     """
     with staging_scope(warehouse.spark):
         staged = materialize(batch, "batch")
-        repeated = staged.groupBy(key).count().filter((F.col("count") > 1) | F.col(key).isNull()).select(key)
+        repeated = repeated_keys(staged, key).select(key)
         loaded = staged.select(key).join(warehouse.table(table).select(key), key, "left_semi")
         bad = [r[0] for r in repeated.unionByName(loaded).take(20)]
         if bad:
