@@ -153,3 +153,13 @@ def test_sale_fact_compares_only_sales_that_were_sent_again(spark, data_root):
     assert alone.count() == alone.select("transaction_id").distinct().count() > 0.9 * run.prepared.count()
     got, want = sale_fact(run.marked), sale_fact(run.prepared)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_sale_fact_is_written_once_and_removed_if_a_key_is_wrong(spark, data_root, scratch):
+    build = jobs.build(spark, os.path.join(data_root, "sf0.001"))
+    customers, products, sales = (spark.read.parquet(path) for path in (build.customers, build.products, build.sales))
+    stores, campaigns = build.warehouse.table("store"), build.warehouse.table("campaign")
+    warehouse = Warehouse(spark, scratch)
+    with pytest.raises(checks.KeyViolation):
+        load_star_warehouse(warehouse, customers, products, sales, stores.union(stores), campaigns)
+    assert warehouse.table("sale").isEmpty() and not glob.glob(os.path.join(scratch, "_next-*"))

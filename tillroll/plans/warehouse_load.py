@@ -4,8 +4,8 @@
 two lookup dimensions, checks every primary key before writing anything,
 then overwrites each table. Because every table is replaced, not appended to,
 a rerun, or a restart after a stop between writes, leaves exactly one copy of
-each row. The sale fact is materialised once: the key check and the write
-read the stored copy.
+each row. The sale fact is written once, beside its table: the key check reads it
+there, and it takes the table's place when all keys are right.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,9 +147,9 @@ def load_star_warehouse(
     star = build_star(
         prepared_customers, prepared_products, prepared_sales, stores, campaigns, randomize_sale_dates_seed
     )
-    with staging_scope(warehouse.spark):
-        star.sale = materialize(star.sale, "sale-fact")
+    with warehouse.replacement(SALE, star.sale) as (star.sale, publish_sale):
         tables = star.as_dict()
+        writes = {name: partial(warehouse.overwrite, name, tables[name]) for name in TABLES} | {SALE: publish_sale}
         report = scratch_path(warehouse.spark, "key-violations")
         key_violations(tables).write.parquet(report)
         bad = warehouse.spark.read.parquet(report)
@@ -160,11 +161,11 @@ def load_star_warehouse(
         if stop_after is None:
             # The five writes are independent: run them as concurrent jobs.
             with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
-                for f in [pool.submit(warehouse.overwrite, name, tables[name]) for name in TABLES]:
+                for f in [pool.submit(writes[name]) for name in TABLES]:
                     f.result()
         else:
             for name in TABLES:
-                warehouse.overwrite(name, tables[name])
+                writes[name]()
                 if stop_after == name:
                     break
     return warehouse.table(SALE)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,21 +126,44 @@ class Warehouse:
         """Replace all rows of ``table``; its schema is kept. ``df`` may read the table itself."""
         self._replace(table, conform(df, self.schemas[table]))
 
+    @contextmanager
+    def replacement(self, table: str, df: DataFrame) -> Iterator[tuple[DataFrame, Callable[[], None]]]:
+        """New rows of ``table`` as written beside it, and a function that lets them take its place.
+
+        So they can be checked before they replace the old rows, and are written once. Rows
+        that have not taken the table's place when the block ends are removed.
+        """
+        rows = conform(df, self.schemas[table])
+        fresh = self._beside("next", table)
+        try:
+            rows.write.parquet(fresh)
+            yield self.spark.read.schema(rows.schema).parquet(fresh), lambda: self._publish(table, fresh, rows.schema)
+        finally:
+            fs, path = self._file_system(fresh)
+            fs.delete(path, True)
+
+    def _beside(self, state: str, table: str) -> str:
+        return os.path.join(self.root, f"_{state}-{table}-{uuid.uuid4().hex[:12]}")
+
     def _replace(self, table: str, rows: DataFrame) -> None:
-        """Write ``rows`` beside the table, then let them take its place by renaming.
+        """Write ``rows`` beside the table, then let them take its place."""
+        fresh = self._beside("next", table)
+        rows.write.parquet(fresh)
+        self._publish(table, fresh, rows.schema)
+
+    def _publish(self, table: str, fresh: str, schema: T.StructType) -> None:
+        """Let the rows written in ``fresh`` take the place of the table by renaming.
 
         The former rows are overwritten with none, so that nothing that was removed stays on
         storage. After a stop between the two renames they lie whole in ``_former-<table>-...``.
         """
-        run = uuid.uuid4().hex[:12]
-        fresh, former = (os.path.join(self.root, f"_{state}-{table}-{run}") for state in ("next", "former"))
-        rows.write.parquet(fresh)
+        former = self._beside("former", table)
         replaced = self.exists(table)
         if replaced:
             self._rename(self.path(table), former)
         self._rename(fresh, self.path(table))
         if replaced:
-            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(former)
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(former)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows by column name; omitted columns become NULL."""
