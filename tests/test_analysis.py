@@ -10,9 +10,11 @@ from tillroll import jobs
 from tillroll.operators.history import record_versions
 from tillroll.plans import analysis, forecast, reports
 from tillroll.plans.products import clean_product_values
+from tillroll.sources import csv
 from tillroll.sources.csv import csv_scan
 from tillroll.sources.feeds import ORDER
 from tillroll.sources.warehouse import STAR_SCHEMAS, SALE, Warehouse
+from tillroll.staging import staging_scope
 
 FACT = STAR_SCHEMAS[SALE]
 
@@ -127,6 +129,21 @@ def test_large_csv_is_read_in_blocks(spark, scratch):
     assert sorted((r[ORDER], r.id, r.text) for r in found) == [(i, i, t) for i, t in rows]
 
 
+@pytest.mark.parametrize("broken", [(), (150, 151, 290)])
+def test_only_csv_lines_near_line_breaks_are_sorted(spark, scratch, monkeypatch, broken):
+    monkeypatch.setattr(csv, "PIECE_BITS", 3)
+    rows = [(i, "two\nlines" if i in broken else f"text {i}") for i in range(400)]
+    path = os.path.join(scratch, "feed.csv")
+    with open(path, "w", newline="") as out:
+        out.write("id,text\n" + "".join(f'{i},"{t}"\n' for i, t in rows))
+    schema = spark.createDataFrame([], "id long, text string").schema
+    with staging_scope(spark) as stored:
+        found = csv_scan(spark, path, schema, null_missing=False).collect()
+        moved = sum(spark.read.parquet(folder).count() for folder in stored if "csv-lines" in folder)
+    assert sorted((r[ORDER], r.id, r.text) for r in found) == [(i, i, t) for i, t in rows]
+    assert moved <= 16 * len(broken)
+
+
 def test_campaign_uplift_equals_sums_over_days(spark):
     def day(n):
         return date(2024, 3, 1) + timedelta(days=n)

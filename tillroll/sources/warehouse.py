@@ -136,7 +136,7 @@ class Warehouse:
         rows = conform(df, self.schemas[table])
         fresh = self._beside("next", table)
         try:
-            rows.write.parquet(fresh)
+            rows.write.parquet(fresh, compression="zstd")
             yield self.spark.read.schema(rows.schema).parquet(fresh), lambda: self._publish(table, fresh, rows.schema)
         finally:
             fs, path = self._file_system(fresh)
@@ -148,7 +148,7 @@ class Warehouse:
     def _replace(self, table: str, rows: DataFrame) -> None:
         """Write ``rows`` beside the table, then let them take its place."""
         fresh = self._beside("next", table)
-        rows.write.parquet(fresh)
+        rows.write.parquet(fresh, compression="zstd")
         self._publish(table, fresh, rows.schema)
 
     def _publish(self, table: str, fresh: str, schema: T.StructType) -> None:
@@ -167,7 +167,7 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows by column name; omitted columns become NULL."""
-        conform(df, self.schemas[table]).write.mode("append").parquet(self.path(table))
+        conform(df, self.schemas[table]).write.mode("append").parquet(self.path(table), compression="zstd")
 
     def recreate(self, table: str, schema: T.StructType, df: DataFrame) -> None:
         """Drop ``table`` and write it again with a new schema."""
