@@ -163,3 +163,14 @@ def test_sale_fact_is_written_once_and_removed_if_a_key_is_wrong(spark, data_roo
     with pytest.raises(checks.KeyViolation):
         load_star_warehouse(warehouse, customers, products, sales, stores.union(stores), campaigns)
     assert warehouse.table("sale").isEmpty() and not glob.glob(os.path.join(scratch, "_next-*"))
+
+
+@pytest.mark.parametrize("job", ["forget_inactive_customers", "apply_sales_corrections"])
+def test_changed_warehouse_gets_its_sales_straight_from_the_preparation(spark, data_root, scratch, monkeypatch, job):
+    for name in (CUSTOMERS, SALES):
+        shutil.copy(table_path(os.path.join(data_root, "sf0.001"), name), scratch)
+    written = []
+    overwrite = Warehouse.overwrite
+    monkeypatch.setattr(Warehouse, "overwrite", lambda self, table, df: written.append(table) or overwrite(self, table, df))
+    assert getattr(jobs, job)(spark, scratch).count() > 0
+    assert written.count("sale") == 2  # as loaded and as changed

@@ -21,7 +21,7 @@ DEFAULT_FALLBACK_FORMATS: tuple[str, ...] = ("M/d/yyyy",)
 
 def parse_date(c: Column, formats: Sequence[str] = DEFAULT_FALLBACK_FORMATS) -> Column:
     """DATE from ISO text with optional time, else from the given patterns."""
-    iso = F.when(c.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    iso = F.when(c.rlike(ISO_DATE_TIME), F.substring(c, 1, 10).try_cast("date"))
     tries = [iso] + [F.try_to_date(c, fmt) for fmt in formats]
     return F.coalesce(*tries)
 
@@ -29,7 +29,7 @@ def parse_date(c: Column, formats: Sequence[str] = DEFAULT_FALLBACK_FORMATS) ->
 def parse_iso_date(c: Column) -> Column:
     """DATE from ``yyyy-MM-dd`` text; anything else gives NULL."""
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date")
     )
 
 
